@@ -1,7 +1,7 @@
 """Per-key windows: latest row, previous row and row-to-row changes.
 
-Per-key "latest row" questions are answered with ``max_by`` aggregates rather
-than ``row_number`` windows: an aggregate combines partially on the map side,
+Per-key "latest row" questions are answered with ``max`` aggregates over
+structs rather than ``row_number`` windows: an aggregate combines partially on the map side,
 so a key with very many rows never has to be gathered into one task. Windows
 are kept for row-to-row comparisons, partitioned by area code, whose groups
 are bounded by the number of calendar years times the copies of a key.
@@ -19,26 +19,27 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str | Column) -> DataFrame:
-    """The row with the greatest ``order`` of each key; among equal orders, any one.
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
+    """The row with the greatest ``order`` of each key.
 
-    Written as a ``max_by`` aggregate over a struct of the other columns.
+    Written as a ``max`` aggregate over a struct that leads with ``order``, so
+    it combines on the map side. Among rows with equal order the one with the
+    greatest remaining values (in column order, NULL lowest) wins, which makes
+    the choice between differing copies reproducible.
     """
     keys = _keys(key)
-    rest = [c for c in df.columns if c not in keys]
-    order_col = F.col(order) if isinstance(order, str) else order
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order_col).alias("_row"))
+    rest = [c for c in df.columns if c not in keys and c != order]
+    picked = df.groupBy(*keys).agg(F.max(F.struct(F.col(order), *rest)).alias("_row"))
     return picked.where(F.col("_row").isNotNull()).select(
         *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns]
     )
 
 
-def earliest_per_key(df: DataFrame, key: str | Sequence[str], order: str | Column) -> DataFrame:
-    """The row with the least ``order`` of each key; among equal orders, any one."""
+def earliest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
+    """The row with the least ``order`` of each key; ties go to the least remaining values."""
     keys = _keys(key)
-    rest = [c for c in df.columns if c not in keys]
-    order_col = F.col(order) if isinstance(order, str) else order
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order_col).alias("_row"))
+    rest = [c for c in df.columns if c not in keys and c != order]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(F.col(order), *rest)).alias("_row"))
     return picked.where(F.col("_row").isNotNull()).select(
         *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns]
     )
@@ -78,23 +79,25 @@ def ratio_change_from_previous(current: str, previous: str) -> Column:
 def longest_run(
     df: DataFrame,
     partition: str,
-    order: str,
+    order: Sequence[str],
     flag: str,
     length_name: str = "longest_run",
     end_name: str = "run_end",
 ) -> DataFrame:
     """Per partition key: the longest run of consecutive rows with ``flag`` true, and the
-    ``order`` value at the end of the latest such run (NULL, and length 0, without any).
+    first ``order`` column's value at the end of the latest such run (NULL, and length
+    0, without any).
 
     Gaps-and-islands: a running count of rows where the flag is false numbers
     the runs, and one aggregate measures them.
     """
-    w = Window.partitionBy(partition).orderBy(order)
+    order = list(order)
+    w = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     runs = df.withColumn(
         "_run", F.sum(F.when(F.col(flag), F.lit(0)).otherwise(F.lit(1))).over(w)
     ).where(F.col(flag))
     per_run = runs.groupBy(partition, "_run").agg(
-        F.count(F.lit(1)).alias("_len"), F.max(order).alias("_end")
+        F.count(F.lit(1)).alias("_len"), F.max(order[0]).alias("_end")
     )
     best = per_run.groupBy(partition).agg(
         F.max("_len").alias(length_name),

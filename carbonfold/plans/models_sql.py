@@ -121,7 +121,10 @@ dim_country AS (
     gdp_usd, gdp_per_capita_usd, energy_profile, co2_per_unit_energy,
     (SELECT run_ts FROM clock) AS updated_at
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY reference_year DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY reference_year DESC,
+      country_name DESC NULLS LAST, population DESC NULLS LAST, gdp_usd DESC NULLS LAST,
+      gdp_per_capita_usd DESC NULLS LAST, energy_profile DESC NULLS LAST,
+      co2_per_unit_energy DESC NULLS LAST) AS rn
     FROM country_profile
   ) WHERE rn = 1
 )
@@ -133,6 +136,14 @@ def over_panel(select: str) -> str:
     return f"WITH {PANEL_CTES}\n{select}"
 
 
+def with_ctes(extra_ctes: str, select: str) -> str:
+    """A statement over the panel CTEs followed by ``extra_ctes`` (may be empty)."""
+    ctes = PANEL_CTES.rstrip()
+    if extra_ctes.strip():
+        ctes = ctes + ",\n" + extra_ctes.strip()
+    return f"WITH {ctes}\n{select}"
+
+
 RAW_EMISSIONS_SQL = over_panel("SELECT * FROM raw_emissions")
 STG_EMISSIONS_SQL = over_panel("SELECT * FROM stg_emissions")
 STG_INDICATORS_SQL = over_panel("SELECT * FROM stg_indicators")
