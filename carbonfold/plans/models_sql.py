@@ -4,7 +4,8 @@ Each constant states in plain SQL what one model returns, reading the tables
 ``co2_landing`` and ``indicators_landed`` as views. The tests run the Spark
 jobs and these statements on the same files and compare the results. The
 statements share one chain of CTEs, ``PANEL_CTES``; the run stamp is the
-newest landing time, as in the jobs' default clock.
+newest landing time of the landed emissions lines and indicator pages, as in
+the jobs' default clock.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ _MEASURES = ",\n    ".join(_typed(c) for c in EMISSIONS_MEASURES)
 _LOOSE = ",\n    ".join(_loose(c) for c in EMISSIONS_LOOSE_TEXT)
 
 PANEL_CTES = f"""
-clock AS (SELECT max(landed_at) AS run_ts FROM co2_landing),
+clock AS (
+  SELECT greatest((SELECT max(landed_at) FROM co2_landing), (SELECT max(landed_at) FROM indicator_pages)) AS run_ts
+),
 raw_emissions AS (
   SELECT iso_code, country, subdivision,
     CASE WHEN year IS NULL OR year IN ({_TOKENS}) THEN NULL ELSE CAST(CAST(year AS DOUBLE) AS BIGINT) END AS year,

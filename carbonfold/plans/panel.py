@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carbonfold.plans import models
 from carbonfold.session import new_workspace
 from carbonfold.sinks.writers import clustered_table
-from carbonfold.sources.tables import read_indicators_landed, read_landing
+from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,24 @@ class Clock:
         return Clock(run_ts, as_of or run_ts, current_year or run_ts.year)
 
 
+def run_clock(spark: SparkSession, base_dir: str) -> Clock:
+    """The clock of a daily run over ``base_dir``: the newest landing time of its inputs.
+
+    Both landed inputs count, the emissions lines and the indicator pages; one
+    small aggregate over their landing-time columns.
+    """
+    stamps = [read_landing(spark, base_dir).select("landed_at")]
+    try:
+        stamps.append(read_pages(spark, base_dir).select("landed_at"))
+    except Exception as exc:  # a folder without landed pages stamps from the emissions alone
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    both = stamps[0]
+    for s in stamps[1:]:
+        both = both.unionByName(s)
+    return Clock.from_inputs(both, "landed_at")
+
+
 @dataclass
 class Panel:
     """Lazy layers of the panel over one raw emissions frame and one raw indicator frame."""
@@ -73,7 +91,7 @@ class Panel:
         Without a clock the run is stamped with the newest landing time.
         """
         landing = read_landing(spark, base_dir)
-        clock = clock or Clock.from_inputs(landing, "landed_at")
+        clock = clock or run_clock(spark, base_dir)
         raw = models.emissions_rows(landing, clock.run_ts)
         return Panel(raw, read_indicators_landed(spark, base_dir), clock)
 

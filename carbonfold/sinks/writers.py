@@ -98,6 +98,20 @@ def publish_version(
     return version
 
 
+def write_version(df: DataFrame, root: str, writer: Callable[[DataFrame, str], None] = overwrite_table) -> str:
+    """Write ``df`` as a new, not yet current, version under ``root``; returns its name."""
+    version = version_name()
+    writer(df, f"{root}/{version}")
+    return version
+
+
+def make_current(spark: SparkSession, root: str, version: str) -> None:
+    """Point the table at ``root`` to ``version``."""
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{root}/{POINTER}"
+    )
+
+
 def schema_name(layer: str | None, target: str, default_schema: str) -> str:
     """Schema of a published relation: the layer in prod, ``dev_<layer>`` elsewhere,
     the target's default when no layer is given."""
