@@ -15,9 +15,9 @@ uninterrupted run; ``until`` stops a run after a chosen step.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carbonfold.operators.checks import Check, run_checks
@@ -206,37 +206,36 @@ def refresh_marts(
 
 
 class RunLog:
-    """Step log of one run, kept as one small table per step under the warehouse folder."""
+    """Step log of a run: an append-only table of step events under the warehouse folder.
+
+    The latest event of a step is its state. The table is created empty up
+    front, so reading it never depends on a folder existing.
+    """
+
+    DDL = "step string, status string, rows bigint, detail string, at timestamp"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        spark.createDataFrame([], self.DDL).write.mode("append").parquet(root)
 
-    def _path(self, step: str) -> str:
-        return f"{self.root}/{step}"
-
-    def entry(self, step: str):
-        try:
-            rows = self.spark.read.parquet(self._path(step)).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return rows[0] if rows else None
-
-    def done(self, step: str) -> bool:
-        e = self.entry(step)
-        return e is not None and e["status"] == "done"
+    def latest(self) -> dict[str, Row]:
+        events = self.spark.read.schema(self.DDL).parquet(self.root)
+        last = events.groupBy("step").agg(F.max(F.struct("at", "status", "rows", "detail")).alias("e"))
+        return {r["step"]: r["e"] for r in last.collect()}
 
-    def mark(self, step: str, status: str, rows: int | None, detail: str) -> None:
-        self.spark.createDataFrame([(step, status, rows, detail)], "step string, status string, rows bigint, detail string").coalesce(1).write.mode("overwrite").parquet(self._path(step))
+    def mark(self, step: str, status: str, rows: int | None, detail: str | None) -> None:
+        at = datetime.now(timezone.utc)
+        self.spark.createDataFrame([(step, status, rows, detail, at)], self.DDL).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.root)
 
     def clock(self, default: Clock) -> Clock:
-        """The run's clock: recorded on the first run, read back on later ones."""
-        e = self.entry("_clock")
+        """The run's clock: recorded by the first run, read back by later ones."""
+        e = self.latest().get("_clock")
         if e is not None:
             ts = datetime.fromisoformat(e["detail"])
-            return Clock(ts, ts, ts.year) if default.as_of == default.run_ts else Clock(ts, default.as_of, ts.year)
+            return Clock(ts, ts, ts.year)
         self.mark("_clock", "done", None, default.run_ts.isoformat())
         return default
 
@@ -259,10 +258,11 @@ def daily_refresh(
     """
     log = RunLog(spark, f"{wh.root}/_run_log")
     clock = log.clock(clock)
+    before = log.latest()
     results: dict[str, tuple] = {}
     for step in STEPS:
-        if log.done(step):
-            e = log.entry(step)
+        e = before.get(step)
+        if e is not None and e["status"] == "done":
             results[step] = (step, "done", e["rows"], e["detail"], True)
             if step == until:
                 break
@@ -273,7 +273,10 @@ def daily_refresh(
                 rows, detail = res.rows_after, f"read {res.rows_read}, kept {res.rows_kept}"
             elif step == "load_indicators":
                 root = wh.table_root("raw", "raw_indicators")
-                existing = read_current(spark, root) if current_version(spark, root) else seed_indicators
+                # The first load of a warehouse starts from the seed table; an
+                # interrupted attempt is repeated from the seed, which an
+                # upsert makes harmless.
+                existing = seed_indicators
                 res = load_indicators(spark, existing, pages, root, clock.current_year, clock.run_ts)
                 rows, detail = res.rows_after, f"read {res.rows_read}, kept {res.rows_kept}"
             else:
