@@ -17,8 +17,9 @@ Two exact strategies:
   join back is an equi-join that adaptive execution can split when a value
   is hot.
 
-``auto`` measures the largest group first and uses ``window`` below a row
-limit and ``counting`` above it. Top-k questions need neither: a ``rank()``
+``auto`` materializes the input once (``checkpoint`` into the shared
+checkpoint folder), measures the largest group, and uses ``window`` below a
+row limit and ``counting`` above it. Top-k questions need neither: a ``rank()``
 window followed by ``rank <= k`` is planned with a group limit before the
 shuffle, which keeps at most about k rows per group and partition.
 """
@@ -32,8 +33,11 @@ from pyspark.sql import functions as F
 
 # Largest group the window strategy may rank in one task.
 WINDOW_GROUP_ROW_LIMIT = 5_000_000
-# Value buckets per group for the counting strategy.
-COUNTING_BUCKETS = 256
+# Value buckets per group for the counting strategy: at least this many, and
+# enough that a bucket holds about BUCKET_TARGET_VALUES distinct values.
+COUNTING_BUCKETS = 16
+BUCKET_TARGET_VALUES = 1_000_000
+MAX_BUCKETS = 4096
 
 
 def _as_col(c: str | Column) -> Column:
@@ -52,34 +56,41 @@ def rank_desc(
     orderings: Sequence[tuple[str | Column, str]],
     method: str = "auto",
     window_row_limit: int = WINDOW_GROUP_ROW_LIMIT,
-    buckets: int = COUNTING_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Add one long rank column per ``(value, name)`` ordering, highest value first."""
+    """Add one long rank column per ``(value, name)`` ordering, highest value first.
+
+    ``auto`` materializes the input once in the shared checkpoint folder,
+    measures its largest group there, and ranks from the materialized rows,
+    so the input plan runs only once.
+    """
+    largest = None
+    if method in ("auto", "counting"):
+        df = df.checkpoint()
+        largest = largest_group(df, group)
     if method == "auto":
-        method = "window" if largest_group(df, group) <= window_row_limit else "counting"
+        method = "window" if largest <= window_row_limit else "counting"
     if method == "window":
         for value, name in orderings:
             w = Window.partitionBy(group).orderBy(_as_col(value).desc_nulls_last())
             df = df.withColumn(name, F.rank().over(w).cast("long"))
         return df
     if method == "counting":
-        for value, name in orderings:
-            df = _counting_rank(df, group, _as_col(value), name, buckets)
-        return df
+        if buckets is None:
+            buckets = min(max(COUNTING_BUCKETS, largest // BUCKET_TARGET_VALUES + 1), MAX_BUCKETS)
+        return _counting_ranks(df, group, orderings, buckets)
     raise ValueError(f"unknown ranking method {method!r}")
 
 
-def _counting_rank(df: DataFrame, group: str, value: Column, name: str, buckets: int) -> DataFrame:
-    v = f"_{name}_v"
-    base = df.withColumn(v, value.cast("double"))
+def _rank_table(base: DataFrame, group: str, v: str, name: str, buckets: int) -> DataFrame:
+    """Rank of every distinct non-NULL value of ``v`` within its group: (group, v, rank)."""
     counts = base.where(F.col(v).isNotNull()).groupBy(group, v).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets + 1)]
     bounds = counts.groupBy(group).agg(
-        F.percentile_approx(v, probs, max(10_000, 20 * buckets)).alias("_bounds"),
-        F.sum("_n").alias("_total"),
+        F.percentile_approx(v, probs, max(10_000, 20 * buckets)).alias("_bounds")
     )
     # Bucket 0 holds the greatest values; equal values always share a bucket.
-    bucketed = counts.join(bounds.select(group, "_bounds"), group).select(
+    bucketed = counts.join(bounds, group).select(
         group, v, "_n", F.size(F.filter("_bounds", lambda q: q > F.col(v))).alias("_b")
     )
     inside = Window.partitionBy(group, "_b").orderBy(F.col(v).desc())
@@ -87,15 +98,31 @@ def _counting_rank(df: DataFrame, group: str, value: Column, name: str, buckets:
     per_bucket = bucketed.groupBy(group, "_b").agg(F.sum("_n").alias("_bn"))
     across = Window.partitionBy(group).orderBy("_b")
     offsets = per_bucket.withColumn("_off", F.sum("_bn").over(across) - F.col("_bn")).drop("_bn")
-    ranks = local.join(offsets, [group, "_b"]).select(
+    return local.join(offsets, [group, "_b"]).select(
         group, v, (F.lit(1) + F.col("_off") + F.col("_above")).cast("long").alias(name)
     )
-    totals = bounds.select(group, "_total")
-    out = base.join(ranks, [group, v], "left").join(totals, group, "left")
-    rank_col = F.when(
-        F.col(v).isNull(), F.lit(1) + F.coalesce(F.col("_total"), F.lit(0))
-    ).otherwise(F.col(name))
-    return out.withColumn(name, rank_col.cast("long")).select(*df.columns, name)
+
+
+def _counting_ranks(
+    df: DataFrame, group: str, orderings: Sequence[tuple[str | Column, str]], buckets: int
+) -> DataFrame:
+    # ``df`` is already materialized, so the rank tables and the joins back
+    # all read the same rows without recomputing them.
+    values = [(f"_{name}_v", _as_col(value).cast("double"), name) for value, name in orderings]
+    base = df.select("*", *[expr.alias(v) for v, expr, _ in values])
+    totals = base.groupBy(group).agg(*[F.count(v).alias(f"{v}_n") for v, _, _ in values])
+    out = base
+    for v, _, name in values:
+        out = out.join(_rank_table(base, group, v, name, buckets), [group, v], "left")
+    out = out.join(totals, group, "left")
+    ranked = [
+        F.when(F.col(v).isNull(), F.lit(1) + F.coalesce(F.col(f"{v}_n"), F.lit(0)))
+        .otherwise(F.col(name))
+        .cast("long")
+        .alias(name)
+        for v, _, name in values
+    ]
+    return out.select(*df.columns, *ranked)
 
 
 def approx_rank_desc(
@@ -116,7 +143,8 @@ def approx_rank_desc(
     map side, so a large group is never gathered into one task.
     """
     v = f"_{name}_v"
-    base = df.withColumn(v, _as_col(value).cast("double"))
+    # Materialized once: the sketches and the join back read the same rows.
+    base = df.withColumn(v, _as_col(value).cast("double")).checkpoint()
     probs = [i / buckets for i in range(1, buckets + 1)]
     sketch = base.groupBy(group).agg(
         F.count(v).alias("_an"), F.percentile_approx(v, probs, accuracy).alias("_aq")

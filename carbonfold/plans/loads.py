@@ -362,13 +362,13 @@ def load_emissions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full-refresh load of the landed emissions lines; the table after the write."""
     clock = run_clock(spark, base_dir)
     root = f"{new_workspace(spark, 'load_emissions')}/raw_emissions"
-    return load_emissions(spark, read_landing(spark, base_dir), root, clock.run_ts).table
+    return load_emissions(spark, read_landing(spark, base_dir, spread=True), root, clock.run_ts).table
 
 
 def emissions_field_rejects_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failing numeric fields of the landing, written to a quarantine table."""
     path = f"{new_workspace(spark, 'emissions_rejects')}/emissions_field_rejects"
-    return quarantine_field_rejects(read_landing(spark, base_dir), path)
+    return quarantine_field_rejects(read_landing(spark, base_dir, spread=True), path)
 
 
 def indicator_watermark_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,13 +377,13 @@ def indicator_watermark_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def indicator_page_records_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_records(read_pages(spark, base_dir))
+    return page_records(read_pages(spark, base_dir, spread=True))
 
 
 def indicator_batch_table(spark: SparkSession, base_dir: str) -> DataFrame:
     clock = run_clock(spark, base_dir)
     window = load_window(read_indicators_landed(spark, base_dir), clock.current_year)
-    return indicator_batch(read_pages(spark, base_dir), window, clock.run_ts)
+    return indicator_batch(read_pages(spark, base_dir, spread=True), window, clock.run_ts)
 
 
 def _indicator_load(spark: SparkSession, base_dir: str, mode: str) -> LoadResult:
@@ -392,7 +392,7 @@ def _indicator_load(spark: SparkSession, base_dir: str, mode: str) -> LoadResult
     return load_indicators(
         spark,
         read_indicators_landed(spark, base_dir),
-        read_pages(spark, base_dir),
+        read_pages(spark, base_dir, spread=True),
         root,
         clock.current_year,
         clock.run_ts,
@@ -411,17 +411,17 @@ def append_indicators_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_coverage_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_coverage(read_pages(spark, base_dir))
+    return page_coverage(read_pages(spark, base_dir, spread=True))
 
 
 def page_quarantine_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_quarantine(read_pages(spark, base_dir))
+    return page_quarantine(read_pages(spark, base_dir, spread=True))
 
 
 def replay_indicator_loads_table(spark: SparkSession, base_dir: str) -> DataFrame:
     clock = run_clock(spark, base_dir)
     return replay_indicator_loads(
-        spark, read_indicators_landed(spark, base_dir), read_pages(spark, base_dir), clock.current_year
+        spark, read_indicators_landed(spark, base_dir), read_pages(spark, base_dir, spread=True), clock.current_year
     )
 
 
@@ -429,8 +429,8 @@ def load_report_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read, kept and in the table after the write, for both loads."""
     clock = run_clock(spark, base_dir)
     ws = new_workspace(spark, "load_report")
-    emissions = load_emissions(spark, read_landing(spark, base_dir), f"{ws}/raw_emissions", clock.run_ts)
-    existing, pages = read_indicators_landed(spark, base_dir), read_pages(spark, base_dir)
+    emissions = load_emissions(spark, read_landing(spark, base_dir, spread=True), f"{ws}/raw_emissions", clock.run_ts)
+    existing, pages = read_indicators_landed(spark, base_dir), read_pages(spark, base_dir, spread=True)
     try:
         indicators = load_indicators(
             spark, existing, pages, f"{ws}/raw_indicators", clock.current_year, clock.run_ts

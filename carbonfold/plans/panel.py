@@ -90,7 +90,7 @@ class Panel:
 
         Without a clock the run is stamped with the newest landing time.
         """
-        landing = read_landing(spark, base_dir)
+        landing = read_landing(spark, base_dir, spread=True)
         clock = clock or run_clock(spark, base_dir)
         raw = models.emissions_rows(landing, clock.run_ts)
         return Panel(raw, read_indicators_landed(spark, base_dir), clock)

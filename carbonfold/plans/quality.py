@@ -289,4 +289,4 @@ def watermark_laggards_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def indicator_revisions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = Panel.from_tables(spark, base_dir)
     window = load_window(panel.raw_indicators, panel.clock.current_year)
-    return indicator_revisions(panel.stg_indicators, read_pages(spark, base_dir), window)
+    return indicator_revisions(panel.stg_indicators, read_pages(spark, base_dir, spread=True), window)

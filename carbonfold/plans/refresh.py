@@ -312,9 +312,9 @@ def daily_refresh_table(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(new_workspace(spark, "daily_refresh"))
     return daily_refresh(
         spark,
-        read_landing(spark, base_dir),
+        read_landing(spark, base_dir, spread=True),
         read_indicators_landed(spark, base_dir),
-        read_pages(spark, base_dir),
+        read_pages(spark, base_dir, spread=True),
         wh,
         run_clock(spark, base_dir),
     )

@@ -8,6 +8,36 @@ selections of later steps are pushed into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest input that ``spread_small_input`` will redistribute.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread_small_input(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small scan over the cluster before CPU-heavy per-row work.
+
+    A daily download often lands as a handful of files, each a single Parquet
+    row group, which Spark reads in as many tasks as there are files; typing
+    text fields or parsing JSON bodies would then run on a few cores. When the
+    scan has fewer files than the default parallelism and at most
+    ``max_bytes`` in total, it is redistributed round-robin; a large landing,
+    which arrives as many files, is processed where it is read.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files or len(files) >= cores:
+        return df
+    size = (
+        spark.read.format("binaryFile")
+        .load(files)
+        .agg(F.sum("length").alias("bytes"))
+        .collect()[0]["bytes"]
+    )
+    if size is None or size > max_bytes:
+        return df
+    return df.repartition(cores)
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -19,9 +49,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_landing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed emissions lines: one row per data line, fields as text."""
-    return read_table(spark, base_dir, "co2_landing")
+def read_landing(spark: SparkSession, base_dir: str, spread: bool = False) -> DataFrame:
+    """Landed emissions lines: one row per data line, fields as text.
+
+    ``spread`` redistributes a small landing before its fields are typed.
+    """
+    df = read_table(spark, base_dir, "co2_landing")
+    return spread_small_input(df) if spread else df
 
 
 def read_indicators_landed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,6 +63,10 @@ def read_indicators_landed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "indicators_landed")
 
 
-def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed response pages of the indicator feed."""
-    return read_table(spark, base_dir, "indicator_pages")
+def read_pages(spark: SparkSession, base_dir: str, spread: bool = False) -> DataFrame:
+    """Landed response pages of the indicator feed.
+
+    ``spread`` redistributes a small set of pages before their bodies are parsed.
+    """
+    df = read_table(spark, base_dir, "indicator_pages")
+    return spread_small_input(df) if spread else df
