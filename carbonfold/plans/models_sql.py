@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from carbonfold.schemas import EMISSIONS_LOOSE_TEXT, EMISSIONS_MEASURES, MISSING_TOKENS
 
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+# The missing-value tokens as a SQL list.
+TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
 def _typed(col: str) -> str:
-    return f"CASE WHEN {col} IS NULL OR {col} IN ({_TOKENS}) THEN NULL ELSE CAST({col} AS DOUBLE) END AS {col}"
+    return f"CASE WHEN {col} IS NULL OR {col} IN ({TOKENS_SQL}) THEN NULL ELSE CAST({col} AS DOUBLE) END AS {col}"
 
 
 def _loose(col: str) -> str:
-    return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END AS {col}"
+    return f"CASE WHEN {col} IN ({TOKENS_SQL}) THEN NULL ELSE {col} END AS {col}"
 
 
 _MEASURES = ",\n    ".join(_typed(c) for c in EMISSIONS_MEASURES)
@@ -32,12 +33,12 @@ clock AS (
 ),
 raw_emissions AS (
   SELECT iso_code, country, subdivision,
-    CASE WHEN year IS NULL OR year IN ({_TOKENS}) THEN NULL ELSE CAST(CAST(year AS DOUBLE) AS BIGINT) END AS year,
+    CASE WHEN year IS NULL OR year IN ({TOKENS_SQL}) THEN NULL ELSE CAST(CAST(year AS DOUBLE) AS BIGINT) END AS year,
     {_MEASURES},
     {_LOOSE},
     (SELECT run_ts FROM clock) AS _ingested_at
   FROM co2_landing
-  WHERE iso_code IS NOT NULL AND iso_code NOT IN ({_TOKENS})
+  WHERE iso_code IS NOT NULL AND iso_code NOT IN ({TOKENS_SQL})
 ),
 stg_emissions AS (
   SELECT iso_code AS country_code, country AS country_name, year AS reference_year,
