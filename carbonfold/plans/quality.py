@@ -8,7 +8,7 @@ gathers a large group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonfold.operators.checks import (
@@ -230,6 +230,32 @@ def indicator_revisions(stg_i: DataFrame, pages: DataFrame, window: LoadWindow)
     )
 
 
+# Ratio to both neighbouring years above which a CO2 total is taken for a unit
+# error (kilotonnes given as megatonnes is a factor of a thousand).
+SPIKE_RATIO = 300.0
+
+
+def unit_spikes(stg_e: DataFrame, ratio: float = SPIKE_RATIO) -> DataFrame:
+    """Staged CO2 totals at least ``ratio`` times both neighbouring years of the same area.
+
+    An isolated jump of that size is the signature of a total given in
+    kilotonnes as megatonnes. Only positive totals with a positive previous
+    and next year are compared; per-area windows are bounded by its years.
+    """
+    points = stg_e.where(F.col("co2_mt") > 0).select("country_code", "reference_year", "co2_mt").distinct()
+    w = Window.partitionBy("country_code").orderBy("reference_year", "co2_mt")
+    near = points.withColumn("previous_co2_mt", F.lag("co2_mt").over(w)).withColumn(
+        "next_co2_mt", F.lead("co2_mt").over(w)
+    )
+    spike = F.least(F.col("co2_mt") / F.col("previous_co2_mt"), F.col("co2_mt") / F.col("next_co2_mt"))
+    return (
+        near.where(F.col("previous_co2_mt").isNotNull() & F.col("next_co2_mt").isNotNull())
+        .withColumn("spike_ratio", spike)
+        .where(F.col("spike_ratio") >= F.lit(ratio))
+        .select("country_code", "reference_year", "co2_mt", "previous_co2_mt", "next_co2_mt", "spike_ratio")
+    )
+
+
 # Job entry points: (session, folder of input tables) -> report.
 
 
@@ -286,6 +312,10 @@ def watermark_laggards_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return watermark_laggards(read_indicators_landed(spark, base_dir))
 
 
+def unit_spikes_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unit_spikes(Panel.from_tables(spark, base_dir).stg_emissions)
+
+
 def indicator_revisions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = Panel.from_tables(spark, base_dir)
     window = load_window(panel.raw_indicators, panel.clock.current_year)

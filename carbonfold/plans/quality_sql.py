@@ -156,3 +156,19 @@ SELECT country_code, country_name, latest_year, (SELECT min(latest_year) FROM pe
 FROM per WHERE latest_year = (SELECT min(latest_year) FROM per)
 """,
 )
+
+UNIT_SPIKES_SQL = with_ctes(
+    """
+pts AS (SELECT DISTINCT country_code, reference_year, co2_mt FROM stg_emissions WHERE co2_mt > 0),
+near AS (
+  SELECT *, lag(co2_mt) OVER w AS previous_co2_mt, lead(co2_mt) OVER w AS next_co2_mt
+  FROM pts WINDOW w AS (PARTITION BY country_code ORDER BY reference_year, co2_mt)
+)""",
+    """
+SELECT country_code, reference_year, co2_mt, previous_co2_mt, next_co2_mt,
+  least(co2_mt / previous_co2_mt, co2_mt / next_co2_mt) AS spike_ratio
+FROM near
+WHERE previous_co2_mt IS NOT NULL AND next_co2_mt IS NOT NULL
+  AND least(co2_mt / previous_co2_mt, co2_mt / next_co2_mt) >= 300
+""",
+)

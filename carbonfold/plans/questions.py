@@ -377,6 +377,40 @@ def approx_co2_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return per.select("reference_year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def subnational_rollup(stg_e: DataFrame) -> DataFrame:
+    """Per nation and year: its sub-national areas' CO2 summed and set against the nation's row.
+
+    Sub-national codes are ``CCC.n.m_1`` under nation ``CCC``. One nation can
+    hold a large share of all lines; the sums are map-side combined
+    aggregates, and the join is between the two aggregates.
+    """
+    code = F.col("country_code")
+    sub = (
+        stg_e.where(code.contains("."))
+        .withColumn("nation_code", F.substring_index(code, ".", 1))
+        .groupBy("nation_code", "reference_year")
+        .agg(
+            F.count_distinct("country_code").alias("areas"),
+            F.count("co2_mt").alias("reporting_areas"),
+            F.sum("co2_mt").alias("subnational_co2_mt"),
+        )
+    )
+    nation = (
+        stg_e.where(~code.contains("."))
+        .groupBy(F.col("country_code").alias("nation_code"), "reference_year")
+        .agg(F.max("co2_mt").alias("national_co2_mt"))
+    )
+    return sub.join(nation, ["nation_code", "reference_year"], "left").select(
+        "nation_code",
+        "reference_year",
+        "areas",
+        "reporting_areas",
+        "subnational_co2_mt",
+        "national_co2_mt",
+        F.try_divide(F.col("subnational_co2_mt"), F.col("national_co2_mt")).alias("coverage_ratio"),
+    )
+
+
 # Job entry points: (session, folder of input tables) -> report.
 
 
@@ -466,6 +500,10 @@ def emissions_trend_fit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return emissions_trend_fit(Panel.from_tables(spark, base_dir).fct_emissions)
 
 
+def subnational_rollup_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subnational_rollup(Panel.from_tables(spark, base_dir).stg_emissions)
+
+
 def approx_per_capita_rank_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_per_capita_rank(Panel.from_tables(spark, base_dir).fct_emissions)
 

@@ -308,3 +308,22 @@ SELECT country_code, CAST(count(*) AS BIGINT) AS points,
 FROM pts GROUP BY country_code
 """,
 )
+
+SUBNATIONAL_ROLLUP_SQL = _compose(
+    """
+sub AS (
+  SELECT split_part(country_code, '.', 1) AS nation_code, reference_year,
+    count(DISTINCT country_code) AS areas, count(co2_mt) AS reporting_areas, sum(co2_mt) AS subnational_co2_mt
+  FROM stg_emissions WHERE contains(country_code, '.') GROUP BY 1, 2
+),
+nat AS (
+  SELECT country_code AS nation_code, reference_year, max(co2_mt) AS national_co2_mt
+  FROM stg_emissions WHERE NOT contains(country_code, '.') GROUP BY 1, 2
+)""",
+    """
+SELECT s.nation_code, s.reference_year, CAST(s.areas AS BIGINT) AS areas,
+  CAST(s.reporting_areas AS BIGINT) AS reporting_areas, s.subnational_co2_mt, n.national_co2_mt,
+  s.subnational_co2_mt / nullif(n.national_co2_mt, 0) AS coverage_ratio
+FROM sub s LEFT JOIN nat n ON s.nation_code = n.nation_code AND s.reference_year = n.reference_year
+""",
+)

@@ -36,6 +36,7 @@ EXACT = [
     ("country_report", q.country_report_table, sql.COUNTRY_REPORT_SQL),
     ("renewables_progress", q.renewables_progress_report, sql.RENEWABLES_PROGRESS_SQL),
     ("emissions_trend_fit", q.emissions_trend_fit_report, sql.EMISSIONS_TREND_FIT_SQL),
+    ("subnational_rollup", q.subnational_rollup_report, sql.SUBNATIONAL_ROLLUP_SQL),
 ]
 
 

@@ -46,3 +46,15 @@ def test_report_matches_sql(spark, request, which, name, job, statement):
             job(spark, base)
         return
     assert_matches_sql(job(spark, base), statement, base)
+
+
+ADDED = [
+    ("unit_spikes", quality.unit_spikes_table, qsql.UNIT_SPIKES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,statement", ADDED, ids=[c[0] for c in ADDED])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_added_report_matches_sql(spark, request, which, name, job, statement):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), statement, base)
