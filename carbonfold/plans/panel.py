@@ -95,6 +95,12 @@ class Panel:
         raw = models.emissions_rows(landing, clock.run_ts)
         return Panel(raw, read_indicators_landed(spark, base_dir), clock)
 
+    def materialize_fact(self) -> Panel:
+        """Materialize the fact once in the shared checkpoint folder for jobs that read it
+        several times (trend, ranking and reports over both); returns the panel."""
+        self.__dict__["fct_emissions"] = self.fct_emissions.checkpoint()
+        return self
+
     @cached_property
     def stg_emissions(self) -> DataFrame:
         return models.stg_emissions(self.raw_emissions)

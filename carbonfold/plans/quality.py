@@ -269,9 +269,8 @@ def check_intermediate_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_marts_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check the four marts; the fact is materialized once and the others derive from it."""
-    panel = Panel.from_tables(spark, base_dir)
-    fact = panel.fct_emissions.checkpoint()
-    return check_layer(mart_relations(panel, fact), MART_CHECKS)
+    panel = Panel.from_tables(spark, base_dir).materialize_fact()
+    return check_layer(mart_relations(panel), MART_CHECKS)
 
 
 def check_freshness_table(spark: SparkSession, base_dir: str) -> DataFrame:

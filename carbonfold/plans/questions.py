@@ -488,7 +488,7 @@ def trade_gap_leaders_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_report_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = Panel.from_tables(spark, base_dir)
+    p = Panel.from_tables(spark, base_dir).materialize_fact()
     return country_report(p.dim_country, p.fct_ranking, p.trend_rows)
 
 
