@@ -35,7 +35,7 @@ from carbonfold.schemas import (
 )
 from carbonfold.plans.panel import run_clock
 from carbonfold.session import new_workspace
-from carbonfold.sinks.writers import align, publish_version, read_current
+from carbonfold.sinks.writers import align, append_table, overwrite_table, publish_version, read_current
 from carbonfold.sources.pages import invalid_bodies, page_coverage, page_quarantine, page_records
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
@@ -254,8 +254,10 @@ def load_indicators(
     The watermark is computed before the pages are read. Invalid status-200
     bodies refuse the load. When the table is up to date, or no record
     survives, the table is published unchanged. ``mode`` is ``upsert`` (one
-    row per code and year, new rows win) or ``append`` (the batch is added,
-    so reloaded years repeat; a first load replaces the table).
+    row per code and year, new rows win, written as a new version of
+    ``table_root``) or ``append`` (the batch files are added to the Parquet
+    folder ``table_root``, which holds ``existing``, so reloaded years repeat;
+    a first load replaces the folder).
     """
     window = load_window(existing, current_year)
     refuse_invalid_pages(pages)
@@ -272,15 +274,17 @@ def load_indicators(
         )
         batch = align(widen_batch(in_range, run_ts), RAW_INDICATORS_SCHEMA).checkpoint()
         rows_kept = batch.count()
-    if rows_kept == 0:
-        after = align(existing, RAW_INDICATORS_SCHEMA)
-    elif mode == "upsert":
-        after = upsert_indicators(existing, batch)
-    elif mode == "append":
-        after = append_indicators(existing, batch, window.is_first_load)
-    else:
+    if mode == "append":
+        # The raw table at ``table_root`` is a plain Parquet folder: a first
+        # load replaces it, later loads add the batch files to it.
+        if rows_kept:
+            append_table(batch, table_root, RAW_INDICATORS_SCHEMA, window.is_first_load)
+        table = spark.read.schema(RAW_INDICATORS_SCHEMA).parquet(table_root)
+        return LoadResult(table, rows_read, rows_kept, table.count(), None)
+    if mode != "upsert":
         raise ValueError(f"unknown load mode {mode!r}")
-    check = _unique_keys if mode == "upsert" and rows_kept else None
+    after = upsert_indicators(existing, batch) if rows_kept else align(existing, RAW_INDICATORS_SCHEMA)
+    check = _unique_keys if rows_kept else None
     version = publish_version(spark, after, table_root, check=check)
     table = read_current(spark, table_root)
     return LoadResult(table, rows_read, rows_kept, table.count(), version)
@@ -389,9 +393,15 @@ def indicator_batch_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def _indicator_load(spark: SparkSession, base_dir: str, mode: str) -> LoadResult:
     clock = run_clock(spark, base_dir)
     root = f"{new_workspace(spark, f'load_indicators_{mode}')}/raw_indicators"
+    existing = read_indicators_landed(spark, base_dir)
+    if mode == "append":
+        # The raw table as earlier loads left it, copied into the working folder
+        # so the append has a table to add to.
+        overwrite_table(align(existing, RAW_INDICATORS_SCHEMA), root)
+        existing = spark.read.parquet(root)
     return load_indicators(
         spark,
-        read_indicators_landed(spark, base_dir),
+        existing,
         read_pages(spark, base_dir, spread=True),
         root,
         clock.current_year,

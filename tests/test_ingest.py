@@ -173,14 +173,17 @@ def feed_table(spark, keep=lambda r: True, at=RUN - timedelta(days=30)):
 
 def run_load(spark, existing, current_year, mode="upsert"):
     root = os.path.join(scratch(), f"raw-{uuid.uuid4().hex[:6]}")
+    if mode == "append":
+        existing.write.parquet(root)
+        existing = spark.read.parquet(root)
     return loads.load_indicators(spark, existing, feed_pages(spark), root, current_year, RUN, mode)
 
 
 def test_first_load_takes_all_years(spark):
     empty = spark.createDataFrame([], RAW_INDICATORS_SCHEMA)
     assert loads.load_window(empty, 1995).watermark == 1989
-    res = run_load(spark, empty, 1995)
-    assert res.rows_after == 6
+    assert run_load(spark, empty, 1995).rows_after == 6
+    assert run_load(spark, empty, 1995, mode="append").rows_after == 6
 
 
 def test_upsert_is_idempotent(spark):
@@ -197,6 +200,7 @@ def test_upsert_is_idempotent(spark):
 def test_append_repeats_reloaded_years(spark):
     res = run_load(spark, feed_table(spark), 1995, mode="append")
     assert res.rows_after == 9
+    assert res.table.where("year = 1990").count() == 3
     dup = res.table.groupBy("country_code", "year").count().where("count > 1").count()
     assert dup == 3
 
