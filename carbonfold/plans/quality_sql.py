@@ -10,7 +10,7 @@ from carbonfold.plans.models_sql import with_ctes
 from carbonfold.plans.quality import INTERMEDIATE_CHECKS, MART_CHECKS, RANGE_CHECKS, STAGING_CHECKS
 
 
-def _failures(check) -> str:
+def check_failures_sql(check) -> str:
     t, c = check.model, check.column
     if check.kind == "not_null":
         return f"(SELECT count(*) FROM {t} WHERE {c} IS NULL)"
@@ -22,7 +22,7 @@ def _failures(check) -> str:
 def _suite(checks) -> str:
     parts = [
         f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, '{c.kind}' AS check_name, "
-        f"CAST({_failures(c)} AS BIGINT) AS failures"
+        f"CAST({check_failures_sql(c)} AS BIGINT) AS failures"
         for c in checks
     ]
     body = "\nUNION ALL ".join(parts)

@@ -50,12 +50,11 @@ def _kept(rec: Column) -> Column:
     return value.isNotNull() & code.isNotNull() & (code != F.lit(""))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per published observation of a status-200 page.
+def all_page_records(pages: DataFrame) -> DataFrame:
+    """One row per record of every status-200 page whose body holds a record list.
 
-    A record is kept when its value is not NULL and its ISO3 code is neither
-    NULL nor empty; a value of 0 is kept. A page landed twice gives its records
-    twice; later steps choose between versions.
+    Records with NULL values or codes are included; ``page_records`` keeps
+    the observed ones.
     """
     parsed = parse_pages(pages).where(F.col("_records").isNotNull())
     exploded = parsed.select(
@@ -66,7 +65,7 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.explode("_records").alias("_rec"),
     )
     rec = F.col("_rec")
-    out = exploded.select(
+    return exploded.select(
         "page_id",
         "fetch_id",
         "indicator",
@@ -77,6 +76,16 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.try_variant_get(rec, "$.date", "bigint").alias("year"),
         F.try_variant_get(rec, "$.value", "double").alias("value"),
     )
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """One row per published observation of a status-200 page.
+
+    A record is kept when its value is not NULL and its ISO3 code is neither
+    NULL nor empty; a value of 0 is kept. A page landed twice gives its records
+    twice; later steps choose between versions.
+    """
+    out = all_page_records(pages)
     return out.where(
         F.col("value").isNotNull() & F.col("country_code").isNotNull() & (F.col("country_code") != "")
     )
