@@ -16,15 +16,14 @@ from carbonfold.schemas import EMISSIONS_LOOSE_TEXT, EMISSIONS_MEASURES, EMISSIO
 def read_wide_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read CSV files with a header; every field is text, missing columns come back NULL.
 
-    Empty fields are kept as empty text so the load can treat them like the
-    other missing tokens.
+    An unquoted empty field reads as NULL and a quoted empty field (``""``) as
+    empty text; the load treats both as missing in typed columns.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", None)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
