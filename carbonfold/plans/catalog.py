@@ -20,7 +20,7 @@ from carbonfold.plans.panel import Panel, run_clock
 from carbonfold.plans.quality import INTERMEDIATE_CHECKS, MART_CHECKS, STAGING_CHECKS
 from carbonfold.plans.refresh import LAYER_CHECKS
 from carbonfold.session import new_workspace
-from carbonfold.sinks.writers import overwrite_table, publish_view, schema_name
+from carbonfold.sinks.writers import publish_view, schema_name, write_table
 from carbonfold.sources.pages import all_page_records, page_records
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
@@ -54,9 +54,9 @@ def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def overwrite_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full refresh: write the typed emissions rows over a table folder and read them back."""
+    """Full refresh: write the typed emissions rows as a new table folder and read them back."""
     path = f"{new_workspace(spark, 'overwrite_sink')}/raw_emissions"
-    overwrite_table(_panel(spark, base_dir).raw_emissions, path)
+    write_table(_panel(spark, base_dir).raw_emissions, path)
     return spark.read.parquet(path)
 
 

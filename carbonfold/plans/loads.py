@@ -35,7 +35,7 @@ from carbonfold.schemas import (
 )
 from carbonfold.plans.panel import run_clock
 from carbonfold.session import new_workspace
-from carbonfold.sinks.writers import align, append_table, overwrite_table, publish_version, read_current
+from carbonfold.sinks.writers import align, append_table, current_version, publish_version, read_current, write_table
 from carbonfold.sources.pages import invalid_bodies, page_coverage, page_quarantine, page_records
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
@@ -77,7 +77,7 @@ def emissions_field_rejects(landing: DataFrame) -> DataFrame:
 
 def quarantine_field_rejects(landing: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the failing fields of the landing to a quarantine table, apart from the load."""
-    emissions_field_rejects(landing).write.mode("overwrite").parquet(quarantine_path)
+    write_table(emissions_field_rejects(landing), quarantine_path)
     return landing.sparkSession.read.parquet(quarantine_path)
 
 
@@ -255,9 +255,9 @@ def load_indicators(
     bodies refuse the load. When the table is up to date, or no record
     survives, the table is published unchanged. ``mode`` is ``upsert`` (one
     row per code and year, new rows win, written as a new version of
-    ``table_root``) or ``append`` (the batch files are added to the Parquet
-    folder ``table_root``, which holds ``existing``, so reloaded years repeat;
-    a first load replaces the folder).
+    ``table_root``) or ``append`` (the batch files are added to the current
+    version of ``table_root``, which holds ``existing``, so reloaded years
+    repeat; a first load publishes a new version holding the batch alone).
     """
     window = load_window(existing, current_year)
     refuse_invalid_pages(pages)
@@ -275,12 +275,15 @@ def load_indicators(
         batch = align(widen_batch(in_range, run_ts), RAW_INDICATORS_SCHEMA).checkpoint()
         rows_kept = batch.count()
     if mode == "append":
-        # The raw table at ``table_root`` is a plain Parquet folder: a first
-        # load replaces it, later loads add the batch files to it.
-        if rows_kept:
-            append_table(batch, table_root, RAW_INDICATORS_SCHEMA, window.is_first_load)
-        table = spark.read.schema(RAW_INDICATORS_SCHEMA).parquet(table_root)
-        return LoadResult(table, rows_read, rows_kept, table.count(), None)
+        # A first load replaces the table with a new version holding the batch;
+        # later loads add the batch files to the current version.
+        version = current_version(spark, table_root)
+        if rows_kept and (window.is_first_load or version is None):
+            version = publish_version(spark, align(batch, RAW_INDICATORS_SCHEMA), table_root)
+        elif rows_kept:
+            append_table(batch, f"{table_root}/{version}", RAW_INDICATORS_SCHEMA)
+        table = read_current(spark, table_root) if version else align(existing, RAW_INDICATORS_SCHEMA)
+        return LoadResult(table, rows_read, rows_kept, table.count(), version)
     if mode != "upsert":
         raise ValueError(f"unknown load mode {mode!r}")
     after = upsert_indicators(existing, batch) if rows_kept else align(existing, RAW_INDICATORS_SCHEMA)
@@ -397,8 +400,8 @@ def _indicator_load(spark: SparkSession, base_dir: str, mode: str) -> LoadResult
     if mode == "append":
         # The raw table as earlier loads left it, copied into the working folder
         # so the append has a table to add to.
-        overwrite_table(align(existing, RAW_INDICATORS_SCHEMA), root)
-        existing = spark.read.parquet(root)
+        publish_version(spark, align(existing, RAW_INDICATORS_SCHEMA), root)
+        existing = read_current(spark, root)
     return load_indicators(
         spark,
         existing,

@@ -30,7 +30,7 @@ from carbonfold.sinks.writers import (
     clustered_table,
     current_version,
     make_current,
-    overwrite_table,
+    write_table,
     publish_view,
     read_current,
     schema_name,
@@ -73,7 +73,7 @@ def _writer(name: str):
     cols = MART_CLUSTERING.get(name)
     if cols:
         return lambda df, path: clustered_table(df, path, cols)
-    return overwrite_table
+    return write_table
 
 
 def _write_layer(spark: SparkSession, wh: Warehouse, layer: str, frames: dict[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:

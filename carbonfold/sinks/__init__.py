@@ -5,7 +5,7 @@ from carbonfold.sinks.writers import (
     append_table,
     clustered_table,
     current_version,
-    overwrite_table,
+    write_table,
     publish_version,
     publish_view,
     read_current,
@@ -17,7 +17,7 @@ __all__ = [
     "append_table",
     "clustered_table",
     "current_version",
-    "overwrite_table",
+    "write_table",
     "publish_version",
     "publish_view",
     "read_current",

@@ -1,11 +1,12 @@
 """Writers of raw tables, marts and views.
 
-Parquet folders cannot be replaced atomically, and Spark cannot overwrite a
-table it is reading. Tables that are replaced in place are therefore
-versioned: each write goes to a new folder under the table's root, is checked
-there, and only then becomes current by rewriting a one-line pointer. Readers
-follow the pointer, so they see either the old or the new version, never a
-half-written one.
+Nothing here deletes or overwrites a folder. Parquet folders cannot be
+replaced atomically, and Spark cannot overwrite a table it is reading, so a
+table that is refreshed is versioned: each refresh writes a new folder under
+the table's root, is checked there, and only then becomes current by adding a
+pointer file that names it. The newest pointer wins; readers follow it, so
+they see either the old or the new version, never a half-written one. Old
+versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-POINTER = "_current"
+POINTERS = "_pointers"
 
 
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -32,40 +33,45 @@ def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Full refresh: replace the data and the schema."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a new table folder; fails if the folder already exists."""
+    df.write.mode("errorifexists").parquet(path)
 
 
-def append_table(df: DataFrame, path: str, schema: T.StructType, first_load: bool) -> None:
-    """Overwrite on a first load, append afterwards; the batch is aligned to the schema."""
-    align(df, schema).write.mode("overwrite" if first_load else "append").parquet(path)
+def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Add the rows, aligned to the schema, as new files of the table folder."""
+    align(df, schema).write.mode("append").parquet(path)
 
 
 def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
-    """Rewrite a mart sorted by its cluster keys, so Parquet min/max statistics skip files.
+    """Write a mart sorted by its cluster keys, so Parquet min/max statistics skip files.
 
     Range partitioning spreads the keys evenly over tasks; each task writes
     its own sorted files.
     """
     cols = list(cluster_by)
-    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
+
+
+def _stamp() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
 def version_name() -> str:
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"v-{_stamp()}-{uuid.uuid4().hex[:8]}"
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the current version of a versioned table, or None when it has none yet."""
+    """Folder name of the current version of a versioned table, or None before the first."""
     try:
-        rows = spark.read.text(f"{root}/{POINTER}").collect()
-    except Exception as exc:  # a table that was never published has no pointer
+        rows = spark.read.text(f"{root}/{POINTERS}/*").collect()
+    except Exception as exc:  # a table that was never published has no pointers
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return rows[0][0] if rows else None
+    if not rows:
+        return None
+    return max(r[0] for r in rows).split(" ", 1)[1]
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -75,43 +81,40 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{version}")
 
 
+def make_current(spark: SparkSession, root: str, version: str) -> None:
+    """Point the table at ``root`` to ``version`` by adding a newer pointer file."""
+    stamp = _stamp()
+    spark.createDataFrame([(f"{stamp} {version}",)], "value string").coalesce(1).write.mode(
+        "errorifexists"
+    ).text(f"{root}/{POINTERS}/{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def write_version(df: DataFrame, root: str, writer: Callable[[DataFrame, str], None] = write_table) -> str:
+    """Write ``df`` as a new, not yet current, version under ``root``; returns its name."""
+    version = version_name()
+    writer(df, f"{root}/{version}")
+    return version
+
+
 def publish_version(
     spark: SparkSession,
     df: DataFrame,
     root: str,
     check: Callable[[DataFrame], None] | None = None,
-    writer: Callable[[DataFrame, str], None] = overwrite_table,
+    writer: Callable[[DataFrame, str], None] = write_table,
 ) -> str:
     """Write ``df`` as a new version of the table at ``root``, check it, then make it current.
 
     ``check`` receives the written version and raises to refuse it; the
     current version is then left unchanged.
     """
-    version = version_name()
-    path = f"{root}/{version}"
-    writer(df, path)
+    version = write_version(df, root, writer)
     if check is not None:
-        check(spark.read.parquet(path))
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{root}/{POINTER}"
-    )
+        check(spark.read.parquet(f"{root}/{version}"))
+    make_current(spark, root, version)
     return version
 
 
-def write_version(df: DataFrame, root: str, writer: Callable[[DataFrame, str], None] = overwrite_table) -> str:
-    """Write ``df`` as a new, not yet current, version under ``root``; returns its name."""
-    version = version_name()
-    writer(df, f"{root}/{version}")
-    return version
-
-
-def make_current(spark: SparkSession, root: str, version: str) -> None:
-    """Point the table at ``root`` to ``version``."""
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{root}/{POINTER}"
-    )
-
-
 def schema_name(layer: str | None, target: str, default_schema: str) -> str:
     """Schema of a published relation: the layer in prod, ``dev_<layer>`` elsewhere,
     the target's default when no layer is given."""

@@ -2,12 +2,13 @@
 
 Each stream reads a landing folder with the file source, which orders new
 files by modification time and records in its checkpoint which files each
-micro-batch took. A micro-batch writes its rows into its own folder,
-``batch_id=<n>``, replacing whatever an interrupted attempt of the same batch
-left there, so a restart from the checkpoint neither loses nor repeats a
-file. The tables are the union of the batch folders; results that depend on
-all pages together (the newest record per key, page coverage) are computed
-over that union.
+micro-batch took. A micro-batch writes its rows into a fresh attempt folder
+and then adds a commit marker for its batch id; a batch replayed after a
+restart finds its marker and writes nothing, and an attempt that stopped
+before its marker is never read. So a restart from the checkpoint neither
+loses nor repeats a file, and nothing is ever overwritten. The tables are the
+union of the committed attempts; results that depend on all pages together
+(the newest record per key, page coverage) are computed over that union.
 
 ``availableNow`` processes everything landed so far in bounded micro-batches
 and stops; a long-running deployment uses a processing-time trigger instead.
@@ -15,6 +16,7 @@ and stops; a long-running deployment uses a processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -36,11 +38,33 @@ class StreamPaths:
     checkpoint: str
     output: str
 
-    def batch_dir(self, name: str, batch_id: int) -> str:
-        return f"{self.output}/{name}/batch_id={batch_id}"
+    def attempt_dir(self, name: str, batch_id: int) -> str:
+        return f"{self.output}/{name}/batch_id={batch_id}/attempt-{uuid.uuid4().hex[:12]}"
 
-    def table(self, name: str) -> str:
-        return f"{self.output}/{name}"
+    def commit_dir(self, name: str, batch_id: int) -> str:
+        return f"{self.output}/_commits/{name}/batch_id={batch_id}"
+
+    def commits(self, name: str) -> str:
+        return f"{self.output}/_commits/{name}/*"
+
+
+def _committed(spark: SparkSession, path: str) -> list[str]:
+    try:
+        return [r[0] for r in spark.read.text(path).collect()]
+    except Exception as exc:  # nothing committed yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+
+
+def commit_batch(spark: SparkSession, paths: StreamPaths, name: str, batch_id: int, df: DataFrame) -> None:
+    """Write one micro-batch exactly once: a batch that already committed writes nothing."""
+    marker = paths.commit_dir(name, batch_id)
+    if _committed(spark, marker):
+        return
+    attempt = paths.attempt_dir(name, batch_id)
+    df.write.mode("errorifexists").parquet(attempt)
+    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
 
 
 def _file_stream(
@@ -63,13 +87,12 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name or query.id} stopped: {err}")
 
 
-def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Unable to infer schema" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def _read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema) -> DataFrame:
+    """The union of the committed attempts of a stream's output ``name``."""
+    attempts = _committed(spark, paths.commits(name))
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*attempts)
 
 
 def stream_emissions_landing(
@@ -82,8 +105,7 @@ def stream_emissions_landing(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = models.emissions_rows(batch, run_ts)
-        rows.write.mode("overwrite").parquet(paths.batch_dir("raw_emissions", batch_id))
+        commit_batch(spark, paths, "raw_emissions", batch_id, models.emissions_rows(batch, run_ts))
 
     query = (
         _file_stream(spark, paths.landing, LANDING_SCHEMA, max_files=max_files_per_batch)
@@ -98,7 +120,7 @@ def stream_emissions_landing(
 
 def streamed_raw_emissions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The raw emissions table the stream has built so far."""
-    return _read_batches(spark, paths.table("raw_emissions"), RAW_EMISSIONS_SCHEMA)
+    return _read_batches(spark, paths, "raw_emissions", RAW_EMISSIONS_SCHEMA)
 
 
 def stream_indicator_pages(
@@ -118,10 +140,9 @@ def stream_indicator_pages(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         bad = invalid_bodies(batch).select("page_id", "fetch_id", "indicator", "page", "fetched_at", "landed_at")
         if bad.limit(1).count():
-            bad.write.mode("overwrite").parquet(paths.batch_dir("quarantine", batch_id))
+            commit_batch(spark, paths, "quarantine", batch_id, bad)
             raise LoadRefused(f"micro-batch {batch_id} holds status-200 pages with invalid bodies")
-        records = batch_records(batch, window)
-        records.write.mode("overwrite").parquet(paths.batch_dir("records", batch_id))
+        commit_batch(spark, paths, "records", batch_id, batch_records(batch, window))
 
     query = (
         _file_stream(spark, paths.landing, PAGES_SCHEMA, max_files=max_files_per_batch)
@@ -146,7 +167,8 @@ def streamed_indicator_table(
         return align(existing, RAW_INDICATORS_SCHEMA)
     records = _read_batches(
         spark,
-        paths.table("records"),
+        paths,
+        "records",
         "page_id bigint, fetch_id bigint, indicator string, indicator_column string, fetched_at timestamp, "
         "country_code string, country_name string, year bigint, value double",
     )
@@ -159,7 +181,7 @@ def stream_page_facts(spark: SparkSession, paths: StreamPaths, max_files_per_bat
     """Keep one fact row per landed page (usable, declared pages, records kept, ...)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        page_facts(batch).write.mode("overwrite").parquet(paths.batch_dir("page_facts", batch_id))
+        commit_batch(spark, paths, "page_facts", batch_id, page_facts(batch))
 
     query = (
         _file_stream(spark, paths.landing, PAGES_SCHEMA, max_files=max_files_per_batch)
@@ -174,5 +196,5 @@ def stream_page_facts(spark: SparkSession, paths: StreamPaths, max_files_per_bat
 
 def streamed_page_coverage(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The per-fetch coverage report over every page streamed so far."""
-    facts = spark.read.parquet(paths.table("page_facts")).drop("batch_id")
-    return coverage_from_facts(facts)
+    attempts = _committed(spark, paths.commits("page_facts"))
+    return coverage_from_facts(spark.read.parquet(*attempts))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carbonfold.operators.checks import freshness
 from carbonfold.plans import loads
 from carbonfold.plans.models import emissions_rows
+from carbonfold.sinks.writers import publish_version, read_current
 from carbonfold.schemas import INDICATORS, PAGES_SCHEMA, RAW_INDICATORS_SCHEMA
 from carbonfold.sources.csv import read_emissions_csv
 from carbonfold.sources.pages import page_coverage, page_quarantine, page_records
@@ -174,8 +175,8 @@ def feed_table(spark, keep=lambda r: True, at=RUN - timedelta(days=30)):
 def run_load(spark, existing, current_year, mode="upsert"):
     root = os.path.join(scratch(), f"raw-{uuid.uuid4().hex[:6]}")
     if mode == "append":
-        existing.write.parquet(root)
-        existing = spark.read.parquet(root)
+        publish_version(spark, existing, root)
+        existing = read_current(spark, root)
     return loads.load_indicators(spark, existing, feed_pages(spark), root, current_year, RUN, mode)
 
 
