@@ -6,11 +6,12 @@ from carbonfold.plans.loads_sql import over_pages
 from carbonfold.plans.models_sql import TOKENS_SQL, with_ctes
 from carbonfold.plans.quality import INTERMEDIATE_CHECKS, MART_CHECKS, STAGING_CHECKS
 from carbonfold.plans.quality_sql import check_failures_sql
+from carbonfold.schemas import PSEUDO_CODE_PATTERN
 
 TABLE_SCAN_SQL = "SELECT source_file, line_no, iso_code, year, co2 FROM co2_landing"
 DROP_MISSING_CODE_SQL = f"SELECT * FROM co2_landing WHERE iso_code IS NOT NULL AND iso_code NOT IN ({TOKENS_SQL})"
 OVERWRITE_SINK_SQL = with_ctes("", "SELECT * FROM raw_emissions")
-DROP_PSEUDO_CODES_SQL = with_ctes("", "SELECT * FROM raw_emissions WHERE iso_code NOT LIKE 'OWID_%'")
+DROP_PSEUDO_CODES_SQL = with_ctes("", f"SELECT * FROM raw_emissions WHERE iso_code NOT LIKE '{PSEUDO_CODE_PATTERN}'")
 YEAR_FLOOR_SQL = with_ctes("", "SELECT * FROM raw_emissions WHERE year >= 1990")
 POSITIVE_POPULATION_SQL = with_ctes("", "SELECT * FROM stg_emissions WHERE population > 0")
 REPORTED_EMISSIONS_SQL = with_ctes("", "SELECT * FROM stg_emissions WHERE co2_mt IS NOT NULL")

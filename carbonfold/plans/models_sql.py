@@ -10,7 +10,13 @@ the jobs' default clock.
 
 from __future__ import annotations
 
-from carbonfold.schemas import EMISSIONS_LOOSE_TEXT, EMISSIONS_MEASURES, MISSING_TOKENS
+from carbonfold.schemas import (
+    EMISSIONS_LOOSE_TEXT,
+    EMISSIONS_MEASURES,
+    FIRST_STAGED_YEAR,
+    MISSING_TOKENS,
+    PSEUDO_CODE_PATTERN,
+)
 
 # The missing-value tokens as a SQL list.
 TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
@@ -48,7 +54,7 @@ stg_emissions AS (
     consumption_co2 AS consumption_co2_mt, consumption_co2_per_capita AS consumption_co2_per_capita_t,
     trade_co2 AS trade_co2_mt, share_global_co2 AS share_global_co2_pct, co2_per_unit_energy, _ingested_at
   FROM raw_emissions
-  WHERE iso_code NOT LIKE 'OWID_%' AND year >= 1990
+  WHERE iso_code NOT LIKE '{PSEUDO_CODE_PATTERN}' AND year >= {FIRST_STAGED_YEAR}
 ),
 stg_indicators AS (
   SELECT country_code, country_name, year AS reference_year, renewable_energy_pct,
