@@ -31,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonfold.session import materialize
+
 # Largest group the window strategy may rank in one task.
 WINDOW_GROUP_ROW_LIMIT = 5_000_000
 # Value buckets per group for the counting strategy: at least this many, and
@@ -66,7 +68,7 @@ def rank_desc(
     """
     largest = None
     if method in ("auto", "counting"):
-        df = df.checkpoint()
+        df = materialize(df)
         largest = largest_group(df, group)
     if method == "auto":
         method = "window" if largest <= window_row_limit else "counting"
@@ -144,7 +146,7 @@ def approx_rank_desc(
     """
     v = f"_{name}_v"
     # Materialized once: the sketches and the join back read the same rows.
-    base = df.withColumn(v, _as_col(value).cast("double")).checkpoint()
+    base = materialize(df.withColumn(v, _as_col(value).cast("double")))
     probs = [i / buckets for i in range(1, buckets + 1)]
     sketch = base.groupBy(group).agg(
         F.count(v).alias("_an"), F.percentile_approx(v, probs, accuracy).alias("_aq")

@@ -34,7 +34,7 @@ from carbonfold.schemas import (
     RAW_INDICATORS_SCHEMA,
 )
 from carbonfold.plans.panel import run_clock
-from carbonfold.session import new_workspace
+from carbonfold.session import latest_instant, materialize, new_workspace, utc_date
 from carbonfold.sinks.writers import align, append_table, current_version, publish_version, read_current, write_table
 from carbonfold.sources.pages import invalid_bodies, page_coverage, page_quarantine, page_records
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
@@ -263,7 +263,7 @@ def load_indicators(
     refuse_invalid_pages(pages)
     # Parse the pages once: the kept records are materialized in the shared
     # checkpoint folder, and both the counts and the batch read from there.
-    records = page_records(pages).checkpoint()
+    records = materialize(page_records(pages))
     rows_read = records.count()
     if window.up_to_date:
         batch = indicator_batch(pages, window, run_ts)
@@ -272,7 +272,7 @@ def load_indicators(
         in_range = keep_iso3_codes(records, "country_code").where(
             F.col("year").between(F.lit(window.from_year), F.lit(window.to_year))
         )
-        batch = align(widen_batch(in_range, run_ts), RAW_INDICATORS_SCHEMA).checkpoint()
+        batch = materialize(align(widen_batch(in_range, run_ts), RAW_INDICATORS_SCHEMA))
         rows_kept = batch.count()
     if mode == "append":
         # A first load replaces the table with a new version holding the batch;
@@ -305,37 +305,33 @@ def replay_indicator_loads(
     final union neither re-parses pages nor grows a long lineage.
     """
     days = [
-        r["day"]
-        for r in pages.select(F.to_date("fetched_at").alias("day")).distinct().orderBy("day").collect()
+        r["day"] for r in pages.select(utc_date("fetched_at").alias("day")).distinct().orderBy("day").collect()
     ]
     base: DataFrame | None = align(existing, RAW_INDICATORS_SCHEMA)
-    latest = existing.groupBy("country_code").agg(F.max("year").alias("latest_year")).checkpoint()
+    latest = materialize(existing.groupBy("country_code").agg(F.max("year").alias("latest_year")))
     batches: list[DataFrame] = []
     for day in days:
         w_row = latest.agg(F.min("latest_year").alias("w")).collect()[0]["w"]
         window = LoadWindow(int(w_row) if w_row is not None else EMPTY_WATERMARK, current_year)
         if window.up_to_date:
             continue
-        day_pages = pages.where(F.to_date("fetched_at") == F.lit(day))
+        day_pages = pages.where(utc_date("fetched_at") == F.lit(day))
         try:
             refuse_invalid_pages(day_pages)
         except LoadRefused:
             continue  # that day's load was refused and wrote nothing
-        stamp = day_pages.agg(F.max("fetched_at").alias("m")).collect()[0]["m"]
-        if stamp.tzinfo is None:
-            stamp = stamp.replace(tzinfo=timezone.utc)
-        batch = align(widen_batch(batch_records(day_pages, window), stamp), RAW_INDICATORS_SCHEMA).checkpoint()
+        stamp = latest_instant(day_pages, "fetched_at")
+        batch = materialize(align(widen_batch(batch_records(day_pages, window), stamp), RAW_INDICATORS_SCHEMA))
         if batch.isEmpty():
             continue
         if window.is_first_load:
             base, batches = None, []
-            latest = batch.groupBy("country_code").agg(F.max("year").alias("latest_year")).checkpoint()
+            latest = materialize(batch.groupBy("country_code").agg(F.max("year").alias("latest_year")))
         else:
-            latest = (
+            latest = materialize(
                 latest.unionByName(batch.groupBy("country_code").agg(F.max("year").alias("latest_year")))
                 .groupBy("country_code")
                 .agg(F.max("latest_year").alias("latest_year"))
-                .checkpoint()
             )
         batches.append(batch)
     parts = ([base] if base is not None else []) + batches

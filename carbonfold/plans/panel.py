@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonfold.plans import models
-from carbonfold.session import new_workspace
+from carbonfold.session import latest_instant, materialize, new_workspace
 from carbonfold.sinks.writers import clustered_table
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
@@ -43,11 +43,9 @@ class Clock:
     @staticmethod
     def from_inputs(df: DataFrame, column: str = "landed_at") -> Clock:
         """Stamp with the greatest ``column`` of ``df`` (one aggregate); the clock if it is empty."""
-        latest = df.agg(F.max(column).alias("m")).collect()[0]["m"]
+        latest = latest_instant(df, column)
         if latest is None:
             return Clock.now()
-        if latest.tzinfo is None:
-            latest = latest.replace(tzinfo=timezone.utc)
         return Clock(latest, latest, latest.year)
 
     @staticmethod
@@ -98,7 +96,7 @@ class Panel:
     def materialize_fact(self) -> Panel:
         """Materialize the fact once in the shared checkpoint folder for jobs that read it
         several times (trend, ranking and reports over both); returns the panel."""
-        self.__dict__["fct_emissions"] = self.fct_emissions.checkpoint()
+        self.__dict__["fct_emissions"] = materialize(self.fct_emissions)
         return self
 
     @cached_property

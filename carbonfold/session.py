@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,6 +75,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once into the shared checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def utc_date(ts: str):
+    """The UTC calendar date of a timestamp column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def latest_instant(df: DataFrame, column: str):
+    """The greatest value of a timestamp column as an aware UTC datetime, or None.
+
+    Read as epoch microseconds, so neither the session nor the Python time
+    zone can shift it.
+    """
+    us = df.agg(F.max(F.unix_micros(column)).alias("us")).collect()[0]["us"]
+    if us is None:
+        return None
+    return datetime.fromtimestamp(us / 1_000_000, tz=timezone.utc)
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder for the tables of one run, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/carbonfold/{label}-{uuid.uuid4().hex[:12]}"

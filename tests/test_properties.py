@@ -116,3 +116,17 @@ def test_windows_are_partitioned(spark, sf0001):
     w = Window.partitionBy("country_code").orderBy("reference_year")
     df = Panel.from_tables(spark, sf0001).fct_emissions.withColumn("n", F.row_number().over(w))
     assert "SinglePartition" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clock_and_days_ignore_the_session_time_zone(spark, sf001):
+    from carbonfold.plans.panel import run_clock
+    from carbonfold.session import utc_date
+
+    utc_clock = run_clock(spark, sf001)
+    df = spark.createDataFrame([(datetime(2027, 1, 9, 23, 30, tzinfo=timezone.utc),)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert run_clock(spark, sf001) == utc_clock
+        assert str(df.select(utc_date("ts")).collect()[0][0]) == "2027-01-09"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
