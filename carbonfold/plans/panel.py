@@ -14,7 +14,6 @@ from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carbonfold.plans import models
 from carbonfold.session import latest_instant, materialize, new_workspace
