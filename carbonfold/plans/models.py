@@ -213,40 +213,70 @@ def fct_emissions(profile: DataFrame, by_source: DataFrame, run_ts: datetime) ->
     )
 
 
-def trend_rows(fact: DataFrame) -> DataFrame:
+# Largest number of copies of one row that a single task expands.
+COPY_CHUNK = 100_000
+
+TREND_COLUMNS = (
+    "emission_id",
+    "country_code",
+    "country_name",
+    "reference_year",
+    "co2_mt",
+    "fossil_share",
+    "gdp_per_capita_usd",
+    "energy_profile",
+    "updated_at",
+)
+
+
+def trend_rows(fact: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """Fact rows with the previous row of the same code (by year), plus ``_previous_year``.
 
-    Copies of one key sit next to each other; the value columns break the tie
-    so that the order, and so every change, is reproducible.
+    Copies of one key sit next to each other: rows are ordered by year, then
+    by their values, so the order and every change are reproducible. The
+    window runs over distinct rows only, each with its number of copies
+    (counted map-side), so an area whose rows are mostly copies of one key
+    never gathers those copies into one task. Each distinct row is then
+    expanded back into its copies: the first is compared with the row before
+    it, the others with an identical copy. Rows with many copies are expanded
+    in chunks of at most ``copy_chunk`` that are spread over tasks first.
     """
-    order = [
-        F.col("reference_year"),
-        F.col("co2_mt").asc_nulls_first(),
-        F.col("fossil_share").asc_nulls_first(),
-        F.col("emission_id"),
+    distinct = fact.select(*TREND_COLUMNS).groupBy(*TREND_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    order = [F.col("reference_year")] + [
+        F.col(c).asc_nulls_first()
+        for c in ("co2_mt", "fossil_share", "emission_id", "country_name", "gdp_per_capita_usd", "energy_profile", "updated_at")
     ]
     prev = with_previous(
-        fact,
+        distinct,
         "country_code",
         order,
         {"_previous_co2": "co2_mt", "_previous_share": "fossil_share", "_previous_year": "reference_year"},
     )
-    return prev.select(
+    last_chunk = ((F.col("_copies") - 1) / F.lit(copy_chunk)).cast("int")
+    chunks = prev.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk))).repartition(
+        "emission_id", "_chunk"
+    )
+    first = F.col("_chunk") * F.lit(copy_chunk) + 1
+    size = F.least(F.lit(copy_chunk), F.col("_copies") - first + 1)
+    copies = chunks.withColumn("_copy", F.explode(F.sequence(first, first + size - 1)))
+    later = F.col("_copy") > 1
+    prev_co2 = F.when(later, F.col("co2_mt")).otherwise(F.col("_previous_co2"))
+    prev_share = F.when(later, F.col("fossil_share")).otherwise(F.col("_previous_share"))
+    prev_year = F.when(later, F.col("reference_year")).otherwise(F.col("_previous_year"))
+    return copies.select(
         "emission_id",
         "country_code",
         "country_name",
         "reference_year",
         "co2_mt",
-        (F.col("co2_mt") - F.col("_previous_co2")).alias("co2_yoy_change_mt"),
-        F.try_divide(F.col("co2_mt") - F.col("_previous_co2"), F.col("_previous_co2")).alias(
-            "co2_yoy_change_pct"
-        ),
+        (F.col("co2_mt") - prev_co2).alias("co2_yoy_change_mt"),
+        F.try_divide(F.col("co2_mt") - prev_co2, prev_co2).alias("co2_yoy_change_pct"),
         "fossil_share",
-        (F.col("fossil_share") - F.col("_previous_share")).alias("fossil_share_yoy_change"),
+        (F.col("fossil_share") - prev_share).alias("fossil_share_yoy_change"),
         "gdp_per_capita_usd",
         "energy_profile",
         "updated_at",
-        "_previous_year",
+        prev_year.alias("_previous_year"),
     )
 
 

@@ -107,7 +107,9 @@ trend_base AS (
     lag(reference_year) OVER w AS prev_year
   FROM fct_emissions
   WINDOW w AS (PARTITION BY country_code ORDER BY reference_year,
-    co2_mt ASC NULLS FIRST, fossil_share ASC NULLS FIRST, emission_id)
+    co2_mt ASC NULLS FIRST, fossil_share ASC NULLS FIRST, emission_id ASC NULLS FIRST,
+    country_name ASC NULLS FIRST, gdp_per_capita_usd ASC NULLS FIRST, energy_profile ASC NULLS FIRST,
+    updated_at ASC NULLS FIRST)
 ),
 fct_trend AS (
   SELECT emission_id, country_code, country_name, reference_year, co2_mt,

@@ -47,10 +47,18 @@ def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None
     """Write a mart sorted by its cluster keys, so Parquet min/max statistics skip files.
 
     Range partitioning spreads the keys evenly over tasks; each task writes
-    its own sorted files.
+    its own sorted files. A row id is the last range key, so the rows of one
+    very frequent key can span several tasks instead of one.
     """
     cols = list(cluster_by)
-    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
+    salted = df.withColumn("_row_id", F.monotonically_increasing_id())
+    (
+        salted.repartitionByRange(*cols, "_row_id")
+        .sortWithinPartitions(*cols)
+        .drop("_row_id")
+        .write.mode("errorifexists")
+        .parquet(path)
+    )
 
 
 def _stamp() -> str:

@@ -130,3 +130,24 @@ def test_clock_and_days_ignore_the_session_time_zone(spark, sf001):
         assert str(df.select(utc_date("ts")).collect()[0][0]) == "2027-01-09"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_trend_copies_expand_in_chunks(spark):
+    from carbonfold.plans.models import trend_rows
+
+    # Invented fact rows: one key copied many times, next to ordinary years.
+    base = [("k1", "AAA", "A", 1990, 10.0, 0.5, 1.0, "x", RUN)]
+    hot = [("k2", "AAA", "A", 1991, 12.0, None, 1.0, "x", RUN)] * 250
+    tail = [("k3", "AAA", "A", 1993, 0.0, 0.2, 2.0, "y", RUN), ("k4", "AAA", "A", 1994, 3.0, 0.1, 2.0, "y", RUN)]
+    cols = "emission_id string, country_code string, country_name string, reference_year bigint, co2_mt double, fossil_share double, gdp_per_capita_usd double, energy_profile string, updated_at timestamp"
+    fact = spark.createDataFrame(base + hot + tail, cols)
+    small = trend_rows(fact, copy_chunk=7)
+    large = trend_rows(fact, copy_chunk=100_000)
+    assert small.count() == large.count() == 253
+    assert small.exceptAll(large).count() == 0
+    got = small.groupBy("reference_year", "co2_yoy_change_mt").count().collect()
+    counts = {(r[0], r[1]): r[2] for r in got}
+    assert counts[(1991, 2.0)] == 1 and counts[(1991, 0.0)] == 249
+    assert counts[(1994, 3.0)] == 1 and counts[(1990, None)] == 1
+    pct = {r["reference_year"]: r["co2_yoy_change_pct"] for r in small.where("co2_yoy_change_mt <> 0 OR reference_year = 1994").collect()}
+    assert pct[1994] is None  # previous total is 0
