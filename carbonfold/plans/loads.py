@@ -18,7 +18,7 @@ checkpoint folder anyway.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,9 @@ from carbonfold.schemas import (
     RAW_INDICATORS_SCHEMA,
 )
 from carbonfold.plans.panel import run_clock
-from carbonfold.session import latest_instant, materialize, new_workspace, utc_date
+from carbonfold.session import materialize, new_workspace, utc_date
 from carbonfold.sinks.writers import align, append_table, current_version, publish_version, read_current, write_table
-from carbonfold.sources.pages import invalid_bodies, page_coverage, page_quarantine, page_records
+from carbonfold.sources.pages import invalid_bodies, page_coverage, page_quarantine, page_records, parse_pages
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
 
@@ -299,39 +299,51 @@ def replay_indicator_loads(
     """Replay each UTC day's landed fetches as that day's append load, in day order.
 
     A day whose pages include an invalid status-200 body is refused, as its
-    load would be, and leaves the table as it was. Each day sees the rows appended on earlier days: only the per-code latest
-    years are carried from day to day (one small aggregate per day), and each
-    day's batch is checkpointed once into the shared checkpoint folder, so the
-    final union neither re-parses pages nor grows a long lineage.
+    load would be, and leaves the table as it was. Each day sees the rows
+    appended on earlier days. The pages are parsed once: their kept records
+    are materialized with the UTC day of their fetch, and the day summaries
+    (refused or not, latest fetch) come from one small aggregate. The
+    sequential part then only filters those records and carries the per-code
+    latest years from day to day; each day's batch is checkpointed once, so
+    the final union neither re-parses pages nor grows a long lineage.
     """
-    days = [
-        r["day"] for r in pages.select(utc_date("fetched_at").alias("day")).distinct().orderBy("day").collect()
-    ]
+    day = utc_date("fetched_at")
+    records = materialize(
+        keep_iso3_codes(page_records(pages), "country_code").withColumn("_day", day)
+    )
+    summary = (
+        parse_pages(pages)
+        .groupBy(day.alias("day"))
+        .agg(
+            F.max(F.col("_invalid").cast("int")).alias("refused"),
+            F.max(F.unix_micros("fetched_at")).alias("latest_us"),
+        )
+        .orderBy("day")
+        .collect()
+    )
     base: DataFrame | None = align(existing, RAW_INDICATORS_SCHEMA)
     latest = materialize(existing.groupBy("country_code").agg(F.max("year").alias("latest_year")))
     batches: list[DataFrame] = []
-    for day in days:
+    for row in summary:
         w_row = latest.agg(F.min("latest_year").alias("w")).collect()[0]["w"]
         window = LoadWindow(int(w_row) if w_row is not None else EMPTY_WATERMARK, current_year)
-        if window.up_to_date:
-            continue
-        day_pages = pages.where(utc_date("fetched_at") == F.lit(day))
-        try:
-            refuse_invalid_pages(day_pages)
-        except LoadRefused:
-            continue  # that day's load was refused and wrote nothing
-        stamp = latest_instant(day_pages, "fetched_at")
-        batch = materialize(align(widen_batch(batch_records(day_pages, window), stamp), RAW_INDICATORS_SCHEMA))
+        if window.up_to_date or row["refused"]:
+            continue  # up to date, or that day's load was refused and wrote nothing
+        stamp = datetime.fromtimestamp(row["latest_us"] / 1_000_000, tz=timezone.utc)
+        day_records = records.where(
+            (F.col("_day") == F.lit(row["day"]))
+            & F.col("year").between(F.lit(window.from_year), F.lit(window.to_year))
+        )
+        batch = materialize(align(widen_batch(day_records, stamp), RAW_INDICATORS_SCHEMA))
         if batch.isEmpty():
             continue
+        per_code = batch.groupBy("country_code").agg(F.max("year").alias("latest_year"))
         if window.is_first_load:
             base, batches = None, []
-            latest = materialize(batch.groupBy("country_code").agg(F.max("year").alias("latest_year")))
+            latest = materialize(per_code)
         else:
             latest = materialize(
-                latest.unionByName(batch.groupBy("country_code").agg(F.max("year").alias("latest_year")))
-                .groupBy("country_code")
-                .agg(F.max("latest_year").alias("latest_year"))
+                latest.unionByName(per_code).groupBy("country_code").agg(F.max("latest_year").alias("latest_year"))
             )
         batches.append(batch)
     parts = ([base] if base is not None else []) + batches

@@ -246,3 +246,19 @@ def test_empty_source_is_an_error(spark):
 
 def test_indicator_codes_cover_the_feed():
     assert [c for c, _ in INDICATORS][0] == "EG.FEC.RNEW.ZS"
+
+
+def test_replay_days_see_earlier_appends(spark):
+    existing = feed_table(spark)  # watermark 1990, held back by WLD
+    day1, day2, day3 = RUN, RUN + timedelta(days=1), RUN + timedelta(days=2)
+    rows = [
+        page_row(11, 1, "EG.FEC.RNEW.ZS", body([record("AAA", "A", 1994, 30.0), record("WLD", "W", 1994, 19.0)]), fetched=day1),
+        page_row(12, 2, "EG.FEC.RNEW.ZS", body([record("AAA", "A", 1992, 21.0), record("BBB", "B", 1995, 70.0)]), fetched=day2),
+        page_row(13, 3, "EG.FEC.RNEW.ZS", "<html>", fetched=day3),  # invented failed body: refuses that day
+        page_row(14, 3, "EG.FEC.RNEW.ZS", body([record("CCC", "C", 1995, 5.0)]), fetched=day3),
+    ]
+    out = loads.replay_indicator_loads(spark, existing, pages_frame(spark, rows), 1995)
+    added = {(r["country_code"], r["year"]): r["_ingested_at"] for r in out.collect() if r["_ingested_at"] >= day1.replace(tzinfo=None)}
+    # day 1 takes 1991-1995; day 2 sees watermark 1993 (BBB) and takes 1994-1995 only; day 3 is refused.
+    assert set(added) == {("AAA", 1994), ("WLD", 1994), ("BBB", 1995)}
+    assert out.count() == len(FEED) + 3
