@@ -26,8 +26,8 @@ from carbonfold.operators.windows import with_previous
 from carbonfold.plans import models
 from carbonfold.plans.loads import LoadWindow, batch_records, load_window, winning_records
 from carbonfold.plans.panel import Panel
-from carbonfold.schemas import FRESHNESS_HOURS, INDICATOR_COLUMNS
-from carbonfold.sources.tables import read_indicators_landed, read_pages
+from carbonfold.schemas import FRESHNESS_HOURS, INDICATOR_COLUMNS, LANDING_META
+from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
 # The declared checks of each layer: not_null, unique and inclusive accepted
 # ranges, with the bounds the panel documents.
@@ -256,6 +256,31 @@ def unit_spikes(stg_e: DataFrame, ratio: float = SPIKE_RATIO) -> DataFrame:
     )
 
 
+def landing_overlap(landing: DataFrame) -> DataFrame:
+    """Per landed file: its lines, how many repeat the exact fields of a line in
+    another file (the overlap between consecutive downloads), and its distinct lines.
+
+    Lines are compared on every field. Both steps are aggregates (lines per
+    file and content, then files per content) joined on the content, so a
+    line repeated very often collapses before any shuffle.
+    """
+    fields = [c for c in landing.columns if c not in LANDING_META]
+    content = F.struct(*fields).alias("_content")
+    per_file = landing.groupBy("source_file", content).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("landed_at").alias("_landed_at")
+    )
+    spread = per_file.groupBy("_content").agg(F.count(F.lit(1)).alias("_files"))
+    joined = per_file.join(spread, "_content")
+    return joined.groupBy("source_file").agg(
+        F.max("_landed_at").alias("landed_at"),
+        F.sum("_n").cast("long").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("_files") > 1, F.col("_n"))), F.lit(0)).cast("long").alias(
+            "lines_in_other_files"
+        ),
+        F.count(F.lit(1)).alias("distinct_lines"),
+    )
+
+
 # Job entry points: (session, folder of input tables) -> report.
 
 
@@ -311,6 +336,10 @@ def watermark_laggards_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return watermark_laggards(read_indicators_landed(spark, base_dir))
 
 
+def landing_overlap_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing_overlap(read_landing(spark, base_dir))
+
+
 def unit_spikes_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return unit_spikes(Panel.from_tables(spark, base_dir).stg_emissions)
 

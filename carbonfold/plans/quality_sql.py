@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from carbonfold.plans.models_sql import with_ctes
 from carbonfold.plans.quality import INTERMEDIATE_CHECKS, MART_CHECKS, RANGE_CHECKS, STAGING_CHECKS
+from carbonfold.schemas import LANDING_META, LANDING_SCHEMA
 
 
 def check_failures_sql(check) -> str:
@@ -172,3 +173,21 @@ WHERE previous_co2_mt IS NOT NULL AND next_co2_mt IS NOT NULL
   AND least(co2_mt / previous_co2_mt, co2_mt / next_co2_mt) >= 300
 """,
 )
+
+_FIELDS = ", ".join(c for c in LANDING_SCHEMA.fieldNames() if c not in LANDING_META)
+
+LANDING_OVERLAP_SQL = with_ctes(
+    f"""
+per_file AS (
+  SELECT source_file, row({_FIELDS}) AS content, count(*) AS n, max(landed_at) AS landed_at
+  FROM co2_landing GROUP BY source_file, row({_FIELDS})
+),
+spread AS (SELECT content, count(*) AS files FROM per_file GROUP BY content)""",
+    """
+SELECT p.source_file, max(p.landed_at) AS landed_at, CAST(sum(p.n) AS BIGINT) AS lines,
+  CAST(coalesce(sum(CASE WHEN s.files > 1 THEN p.n END), 0) AS BIGINT) AS lines_in_other_files,
+  CAST(count(*) AS BIGINT) AS distinct_lines
+FROM per_file p JOIN spread s ON p.content IS NOT DISTINCT FROM s.content
+GROUP BY p.source_file
+""",
+)

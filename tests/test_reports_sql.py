@@ -50,6 +50,7 @@ def test_report_matches_sql(spark, request, which, name, job, statement):
 
 ADDED = [
     ("unit_spikes", quality.unit_spikes_table, qsql.UNIT_SPIKES_SQL),
+    ("landing_overlap", quality.landing_overlap_table, qsql.LANDING_OVERLAP_SQL),
 ]
 
 
