@@ -252,10 +252,16 @@ def trend_rows(fact: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
         order,
         {"_previous_co2": "co2_mt", "_previous_share": "fossil_share", "_previous_year": "reference_year"},
     )
+    # Rows with up to one chunk of copies expand where they are; only rows with
+    # more are split into chunk descriptors and spread over tasks first.
     last_chunk = ((F.col("_copies") - 1) / F.lit(copy_chunk)).cast("int")
-    chunks = prev.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk))).repartition(
-        "emission_id", "_chunk"
+    single = prev.where(F.col("_copies") <= F.lit(copy_chunk)).withColumn("_chunk", F.lit(0))
+    many = (
+        prev.where(F.col("_copies") > F.lit(copy_chunk))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
+        .repartition("emission_id", "_chunk")
     )
+    chunks = single.unionByName(many)
     first = F.col("_chunk") * F.lit(copy_chunk) + 1
     size = F.least(F.lit(copy_chunk), F.col("_copies") - first + 1)
     copies = chunks.withColumn("_copy", F.explode(F.sequence(first, first + size - 1)))
