@@ -22,17 +22,16 @@ SCALE = 8
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
-_powers = np.ones(1, np.uint64)
+_tables: dict[int, np.ndarray] = {}
 
 
-def _powers_to(n: int) -> np.ndarray:
-    """Powers of the rolling-hash base modulo 2**64, at least ``n`` of them."""
-    global _powers
-    if len(_powers) < n:
-        steps = np.full(n, _BASE, np.uint64)
+def _powers(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64, at least ``n`` of them."""
+    if len(_tables.get(base, ())) < n:
+        steps = np.full(n, base, np.uint64)
         steps[0] = 1
-        _powers = np.cumprod(steps, dtype=np.uint64)
-    return _powers
+        _tables[base] = np.cumprod(steps, dtype=np.uint64)
+    return _tables[base]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -51,9 +50,10 @@ def _sketch_part(texts: list[str], size: int, scale: int) -> list[np.ndarray]:
     start, stop = np.flatnonzero(turn == 1), np.flatnonzero(turn == -1)
     if not len(start):
         return [np.zeros(0, np.uint64)] * len(texts)
-    powers = _powers_to(len(raw) + 1)
-    rolling = np.concatenate([np.zeros(1, np.uint64), np.cumsum(raw * powers[: len(raw)], dtype=np.uint64)])
-    word = _mixed((rolling[stop] - rolling[start]) * powers[len(raw) - start])
+    rolling = np.cumsum(raw * _powers(_BASE, len(raw))[: len(raw)], dtype=np.uint64)
+    rolling = np.concatenate([np.zeros(1, np.uint64), rolling])
+    # Dividing by the power at its start makes a word's hash independent of its place.
+    word = _mixed((rolling[stop] - rolling[start]) * _powers(pow(_BASE, -1, 2**64), len(raw))[start])
     doc = np.searchsorted(ends, start, side="right")
     n = len(word)
     hashes = word.copy()

@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonfold.llm import language, packing, simhash, toxicity
+from carbonfold.llm import (
+    decontamination,
+    language,
+    packing,
+    personal_data,
+    perspectives,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from carbonfold.llm.text import read_table, share
 
 
@@ -44,3 +53,48 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document and of its spans; the held-out quarter teaches nothing."""
     found = language.identify(read_table(spark, folder, "documents"), usable=share("doc_id", 4) != 2)
     return found.select("doc_id", (share("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, each with its closest passage."""
+    items = read_table(spark, folder, "benchmark")
+    return decontamination.leaked_passages(read_table(spark, folder, "documents"), items)
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its participants sees it."""
+    return perspectives.perspectives(read_table(spark, folder, "conversations"))
+
+
+#: The site rules that the URL verdicts start from.
+SITE_RULES = [
+    url_filter.Rule("allow", "com/"),
+    url_filter.Rule("block", "example.com/en/"),
+    url_filter.Rule("allow", "www.example.com/en/"),
+    url_filter.Rule("block", "net/es/"),
+    url_filter.Rule("block", "net/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the site rules or by its spelling."""
+    return url_filter.judge(read_table(spark, folder, "pages"), SITE_RULES)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document.
+
+    The counts and ``base_sha256`` cover the exact patterns; ``spans`` also lists what the tagger adds.
+    """
+    found = personal_data.find(read_table(spark, folder, "documents"))
+    exact = F.filter("spans", lambda s: ~s["learned"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str):
+        return F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in personal_data.KINDS]
+    digest = F.sha2(joined(exact).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, joined(F.col("spans")).alias("spans"))
