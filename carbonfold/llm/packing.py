@@ -14,16 +14,16 @@ more could not change the outcome, and a merge never holds more than
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from carbonfold.llm.text import saved
 
@@ -32,41 +32,25 @@ END_ID = 2
 FAN_IN = 32
 #: Pieces that one best-fit round of a partition holds in memory.
 ROUND_ITEMS = 500_000
-#: Word spellings whose ids a worker remembers.
-CACHE_WORDS = 400_000
+#: How byte-level BPE splits a text before merging.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
 
+def encoder(path: str) -> tiktoken.Encoding:
+    """An encoder for the byte-level BPE vocabulary in the ``tokenizers`` file at ``path``.
 
-class WordTokenizer:
-    """Token ids of whole texts, with the ids of repeated words remembered.
-
-    Byte-level BPE never merges across the start of a run of white space, so a
-    text cut there gives the same ids piece by piece. Texts with white space
-    other than blanks and line feeds are encoded whole.
+    Gives the ids that the file's own library gives, several times faster. Strings
+    of special tokens count as ordinary text.
     """
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def ids(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if _OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        words = _WORDS.findall(text)
-        if new := list({w for w in words if w not in self.known}):
-            if len(self.known) + len(new) > CACHE_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    special = {t["content"] for t in spec["added_tokens"]}
+    # The file spells bytes as characters: printable ones as themselves, the others from 256 on.
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    byte_of = {chr(b): b for b in printable}
+    byte_of |= {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - printable))}
+    ranks = {bytes(map(byte_of.get, w)): n for w, n in spec["model"]["vocab"].items() if w not in special}
+    return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def piece_starts(length: int, capacity: int) -> list[int]:
@@ -90,24 +74,22 @@ def token_pieces(
     """
     kind = dict(docs.dtypes)[key]
     schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    end = np.array([END_ID], "<u4").tobytes()
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        encoding = encoder(tokenizer)
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, t in enumerate(batch["text"].to_pylist()):
-                data = words.ids(t or "") + end
-                starts = piece_starts(len(data) // 4, capacity)
-                for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(data) // 4])):
-                    own = data[4 * a : 4 * b]
+                data = np.append(encoding.encode_to_numpy(t or "", disallowed_special=()), END_ID).astype("<u4")
+                starts = piece_starts(len(data), capacity)
+                for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(data)])):
+                    own = data[a:b]
                     row.append(i)
                     piece.append(k)
                     start.append(a)
                     length.append(b - a)
                     crc.append(zlib.crc32(own))
                     if with_ids:
-                        ids.append(np.frombuffer(own, "<i4"))
+                        ids.append(own.view("<i4"))
             columns = {
                 key: batch["key"].take(pa.array(row, pa.int64())),
                 "piece": pa.array(piece, pa.int32()),
