@@ -30,7 +30,8 @@ def is_missing_token(c: Column | str) -> Column:
 
 def is_number_text(c: Column | str) -> Column:
     """True when the text is a plain decimal, optionally signed and with an exponent."""
-    return _col(c).rlike(NUMBER_PATTERN)
+    # In Java, $ also matches before a final line break.
+    return _col(c).rlike(NUMBER_PATTERN.removesuffix("$") + r"\z")
 
 
 def strict_double(c: Column | str, field: str) -> Column:

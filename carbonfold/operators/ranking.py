@@ -4,24 +4,18 @@
 its group with a strictly greater value, so ties share a rank and leave a gap,
 and NULL values all take 1 plus the number of non-NULL values.
 
-Two exact strategies:
-
-* ``window``: ``rank()`` over ``partitionBy(group)``. One exchange and one sort
-  per ordering, but a whole group lands in one task, so it only suits groups
-  of bounded size.
-* ``counting``: count rows per distinct value (a map-side combined aggregate,
-  so a value repeated a billion times becomes one row), split each group's
-  distinct values into value buckets at approximate quantiles, take prefix
-  sums inside each bucket and across buckets, and join the ranks back by
-  value. No task ever holds more than one bucket of distinct values, and the
-  join back is an equi-join that adaptive execution can split when a value
-  is hot.
-
-``auto`` materializes the input once (``checkpoint`` into the shared
-checkpoint folder), measures the largest group, and uses ``window`` below a
-row limit and ``counting`` above it. Top-k questions need neither: a ``rank()``
-window followed by ``rank <= k`` is planned with a group limit before the
-shuffle, which keeps at most about k rows per group and partition.
+One exact method for groups of every size: count rows per distinct value (a
+map-side combined aggregate, so a value repeated a billion times becomes one
+row), split each group's distinct values into buckets at approximate quantiles,
+take prefix sums inside each bucket and across buckets, and join the ranks back
+by value. No task holds more than one bucket of distinct values, and the join
+back is an equi-join that adaptive execution can split when a value is hot.
+There is a bucket for each shuffle partition, so buckets shrink as a cluster is
+given more partitions for more data.
+
+Top-k questions need no full ranking: a ``rank()`` window followed by
+``rank <= k`` is planned with a group limit before the shuffle, which keeps at
+most about k rows per group and partition.
 """
 
 from __future__ import annotations
@@ -33,90 +27,37 @@ from pyspark.sql import functions as F
 
 from carbonfold.session import materialize
 
-# Largest group the window strategy may rank in one task.
-WINDOW_GROUP_ROW_LIMIT = 5_000_000
-# Value buckets per group for the counting strategy: at least this many, and
-# enough that a bucket holds about BUCKET_TARGET_VALUES distinct values.
-COUNTING_BUCKETS = 16
-BUCKET_TARGET_VALUES = 1_000_000
-MAX_BUCKETS = 4096
+# Rows that the small table of per-group bucket sums, which is broadcast, may have.
+MAX_BUCKET_SUMS = 2_000_000
 
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def largest_group(df: DataFrame, group: str) -> int:
-    """Row count of the largest group (one small aggregate job)."""
-    row = df.groupBy(group).count().agg(F.max("count").alias("m")).collect()[0]
-    return int(row["m"] or 0)
-
-
-def rank_desc(
-    df: DataFrame,
-    group: str,
-    orderings: Sequence[tuple[str | Column, str]],
-    method: str = "auto",
-    window_row_limit: int = WINDOW_GROUP_ROW_LIMIT,
-    buckets: int | None = None,
-) -> DataFrame:
+def rank_desc(df: DataFrame, group: str, orderings: Sequence[tuple[str | Column, str]]) -> DataFrame:
     """Add one long rank column per ``(value, name)`` ordering, highest value first.
 
-    ``auto`` materializes the input once in the shared checkpoint folder,
-    measures its largest group there, and ranks from the materialized rows,
-    so the input plan runs only once.
+    The input is materialized once in the shared checkpoint folder, because
+    every ordering reads it several times. ``group`` must have few distinct
+    values, such as years: more than ``MAX_BUCKET_SUMS`` group buckets are refused.
     """
-    largest = None
-    if method in ("auto", "counting"):
-        df = materialize(df)
-        largest = largest_group(df, group)
-    if method == "auto":
-        method = "window" if largest <= window_row_limit else "counting"
-    if method == "window":
-        for value, name in orderings:
-            w = Window.partitionBy(group).orderBy(_as_col(value).desc_nulls_last())
-            df = df.withColumn(name, F.rank().over(w).cast("long"))
-        return df
-    if method == "counting":
-        if buckets is None:
-            buckets = min(max(COUNTING_BUCKETS, largest // BUCKET_TARGET_VALUES + 1), MAX_BUCKETS)
-        return _counting_ranks(df, group, orderings, buckets)
-    raise ValueError(f"unknown ranking method {method!r}")
-
-
-def _rank_table(base: DataFrame, group: str, v: str, name: str, buckets: int) -> DataFrame:
-    """Rank of every distinct non-NULL value of ``v`` within its group: (group, v, rank)."""
-    counts = base.where(F.col(v).isNotNull()).groupBy(group, v).agg(F.count(F.lit(1)).alias("_n"))
+    values = [(f"_{name}_v", _as_col(value).cast("double"), name) for value, name in orderings]
+    base = materialize(df.select("*", *[expr.alias(v) for v, expr, _ in values]))
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / buckets for i in range(1, buckets + 1)]
-    bounds = counts.groupBy(group).agg(
-        F.percentile_approx(v, probs, max(10_000, 20 * buckets)).alias("_bounds")
-    )
-    # Bucket 0 holds the greatest values; equal values always share a bucket.
-    bucketed = counts.join(bounds, group).select(
-        group, v, "_n", F.size(F.filter("_bounds", lambda q: q > F.col(v))).alias("_b")
-    )
-    inside = Window.partitionBy(group, "_b").orderBy(F.col(v).desc())
-    local = bucketed.withColumn("_above", F.sum("_n").over(inside) - F.col("_n"))
-    per_bucket = bucketed.groupBy(group, "_b").agg(F.sum("_n").alias("_bn"))
-    across = Window.partitionBy(group).orderBy("_b")
-    offsets = per_bucket.withColumn("_off", F.sum("_bn").over(across) - F.col("_bn")).drop("_bn")
-    return local.join(offsets, [group, "_b"]).select(
-        group, v, (F.lit(1) + F.col("_off") + F.col("_above")).cast("long").alias(name)
+    stats = materialize(
+        base.groupBy(group).agg(
+            *[F.count(v).alias(f"{v}_n") for v, _, _ in values],
+            *[F.percentile_approx(v, probs, max(10_000, 20 * buckets)).alias(f"{v}_q") for v, _, _ in values],
+        )
     )
-
-
-def _counting_ranks(
-    df: DataFrame, group: str, orderings: Sequence[tuple[str | Column, str]], buckets: int
-) -> DataFrame:
-    # ``df`` is already materialized, so the rank tables and the joins back
-    # all read the same rows without recomputing them.
-    values = [(f"_{name}_v", _as_col(value).cast("double"), name) for value, name in orderings]
-    base = df.select("*", *[expr.alias(v) for v, expr, _ in values])
-    totals = base.groupBy(group).agg(*[F.count(v).alias(f"{v}_n") for v, _, _ in values])
-    out = base
+    if stats.count() * buckets > MAX_BUCKET_SUMS:
+        raise ValueError(f"too many values of {group} to rank within each")
+    stats = F.broadcast(stats)
+    out = base.join(stats.select(group, *[f"{v}_n" for v, _, _ in values]), group, "left")
     for v, _, name in values:
-        out = out.join(_rank_table(base, group, v, name, buckets), [group, v], "left")
-    out = out.join(totals, group, "left")
+        out = out.join(_rank_table(base, stats, group, v, name), [group, v], "left")
     ranked = [
         F.when(F.col(v).isNull(), F.lit(1) + F.coalesce(F.col(f"{v}_n"), F.lit(0)))
         .otherwise(F.col(name))
@@ -127,6 +68,23 @@ def _counting_ranks(
     return out.select(*df.columns, *ranked)
 
 
+def _rank_table(base: DataFrame, stats: DataFrame, group: str, v: str, name: str) -> DataFrame:
+    """Rank of every distinct non-NULL value of ``v`` within its group: (group, v, rank)."""
+    counts = base.where(F.col(v).isNotNull()).groupBy(group, v).agg(F.count(F.lit(1)).alias("_n"))
+    # Bucket 0 holds the greatest values; equal values always share a bucket.
+    bucketed = counts.join(stats.select(group, F.col(f"{v}_q").alias("_q")), group).select(
+        group, v, "_n", F.size(F.filter("_q", lambda q: q > F.col(v))).alias("_b")
+    )
+    inside = Window.partitionBy(group, "_b").orderBy(F.col(v).desc())
+    local = bucketed.withColumn("_above", F.sum("_n").over(inside) - F.col("_n"))
+    per_bucket = bucketed.groupBy(group, "_b").agg(F.sum("_n").alias("_bn"))
+    across = Window.partitionBy(group).orderBy("_b")
+    offsets = per_bucket.withColumn("_off", F.sum("_bn").over(across) - F.col("_bn")).drop("_bn")
+    return local.join(F.broadcast(offsets), [group, "_b"]).select(
+        group, v, (F.lit(1) + F.col("_off") + F.col("_above")).cast("long").alias(name)
+    )
+
+
 def approx_rank_desc(
     df: DataFrame,
     group: str,

@@ -74,11 +74,11 @@ def drop_missing_code(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_observed_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.keep_observed_records(all_page_records(read_pages(spark, base_dir, spread=True)))
+    return filters.keep_observed_records(all_page_records(read_pages(spark, base_dir)))
 
 
 def keep_iso3_codes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.keep_iso3_codes(page_records(read_pages(spark, base_dir, spread=True)))
+    return filters.keep_iso3_codes(page_records(read_pages(spark, base_dir)))
 
 
 def drop_pseudo_codes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def incremental_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed records within the years the next incremental load takes."""
     clock = run_clock(spark, base_dir)
     window = load_window(read_indicators_landed(spark, base_dir), clock.current_year)
-    records = page_records(read_pages(spark, base_dir, spread=True))
+    records = page_records(read_pages(spark, base_dir))
     return filters.incremental_window(records, window.watermark, window.current_year)
 
 

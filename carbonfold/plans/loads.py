@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carbonfold.functions import is_missing_token, is_number_text
-from carbonfold.operators.filters import keep_iso3_codes
+from carbonfold.operators.filters import drop_missing_code, keep_iso3_codes
 from carbonfold.plans import models
 from carbonfold.schemas import (
     EMISSIONS_CHECKED_FIELDS,
@@ -178,10 +178,12 @@ def widen_batch(records: DataFrame, run_ts: datetime) -> DataFrame:
     """One row per code and year with each indicator's winning value, in one aggregation.
 
     The country name comes from the winning renewable-energy record, NULL
-    without one. Equal to full outer joins of the five indicators.
+    without one. Equal to full outer joins of the five indicators. Records of
+    other indicators are left out.
     """
     record = F.struct("fetched_at", "value", "country_name")
-    wide = records.groupBy("country_code", "year").agg(
+    mapped = records.where(F.col("indicator_column").isNotNull())
+    wide = mapped.groupBy("country_code", "year").agg(
         *[
             F.max(F.when(F.col("indicator_column") == F.lit(c), record)).alias(c)
             for c in INDICATOR_COLUMNS
@@ -228,10 +230,12 @@ def append_indicators(existing: DataFrame, batch: DataFrame, first_load: bool) -
 
 def refuse_invalid_pages(pages: DataFrame) -> None:
     """Raise when any status-200 page has a NULL or unparsable body."""
-    bad = invalid_bodies(pages).select("page_id").limit(5).collect()
-    if bad:
-        ids = ", ".join(str(r["page_id"]) for r in bad)
-        raise LoadRefused(f"status-200 pages with invalid bodies, load refused: {ids}")
+    bad = invalid_bodies(pages).agg(F.count("*").alias("n"), F.min("page_id").alias("first")).first()
+    if bad["n"]:
+        raise LoadRefused(
+            f"{bad['n']} status-200 pages with invalid bodies, load refused; "
+            f"the first is {bad['first']}, page_quarantine lists all"
+        )
 
 
 def _unique_keys(df: DataFrame) -> None:
@@ -251,29 +255,32 @@ def load_indicators(
 ) -> LoadResult:
     """Incremental indicator load into a versioned raw table.
 
-    The watermark is computed before the pages are read. Invalid status-200
-    bodies refuse the load. When the table is up to date, or no record
-    survives, the table is published unchanged. ``mode`` is ``upsert`` (one
+    The watermark is computed first: when the table is up to date, it is
+    published unchanged and no page is read. Invalid status-200 bodies refuse
+    the load. When no record survives, the table is published unchanged. ``mode`` is ``upsert`` (one
     row per code and year, new rows win, written as a new version of
     ``table_root``) or ``append`` (the batch files are added to the current
     version of ``table_root``, which holds ``existing``, so reloaded years
     repeat; a first load publishes a new version holding the batch alone).
     """
+    if mode not in ("append", "upsert"):
+        raise ValueError(f"unknown load mode {mode!r}")
     window = load_window(existing, current_year)
+    if window.up_to_date:
+        version = current_version(spark, table_root) if mode == "append" else None
+        version = version or publish_version(spark, align(existing, RAW_INDICATORS_SCHEMA), table_root)
+        table = read_current(spark, table_root)
+        return LoadResult(table, 0, 0, table.count(), version)
     refuse_invalid_pages(pages)
     # Parse the pages once: the kept records are materialized in the shared
     # checkpoint folder, and both the counts and the batch read from there.
     records = materialize(page_records(pages))
     rows_read = records.count()
-    if window.up_to_date:
-        batch = indicator_batch(pages, window, run_ts)
-        rows_kept = 0
-    else:
-        in_range = keep_iso3_codes(records, "country_code").where(
-            F.col("year").between(F.lit(window.from_year), F.lit(window.to_year))
-        )
-        batch = materialize(align(widen_batch(in_range, run_ts), RAW_INDICATORS_SCHEMA))
-        rows_kept = batch.count()
+    in_range = keep_iso3_codes(records, "country_code").where(
+        F.col("year").between(F.lit(window.from_year), F.lit(window.to_year))
+    )
+    batch = materialize(align(widen_batch(in_range, run_ts), RAW_INDICATORS_SCHEMA))
+    rows_kept = batch.count()
     if mode == "append":
         # A first load replaces the table with a new version holding the batch;
         # later loads add the batch files to the current version.
@@ -284,8 +291,6 @@ def load_indicators(
             append_table(batch, f"{table_root}/{version}", RAW_INDICATORS_SCHEMA)
         table = read_current(spark, table_root) if version else align(existing, RAW_INDICATORS_SCHEMA)
         return LoadResult(table, rows_read, rows_kept, table.count(), version)
-    if mode != "upsert":
-        raise ValueError(f"unknown load mode {mode!r}")
     after = upsert_indicators(existing, batch) if rows_kept else align(existing, RAW_INDICATORS_SCHEMA)
     check = _unique_keys if rows_kept else None
     version = publish_version(spark, after, table_root, check=check)
@@ -355,17 +360,24 @@ def replay_indicator_loads(
     return out
 
 
-def load_report_frame(spark: SparkSession, emissions: LoadResult, indicators: LoadResult | None, indicator_counts: tuple[int, int]) -> DataFrame:
-    """Two rows of load counts; a refused indicator load has no rows_after."""
-    rows = [
-        ("emissions", emissions.rows_read, emissions.rows_kept, emissions.rows_after),
-        (
-            "indicators",
-            indicator_counts[0],
-            indicator_counts[1],
-            indicators.rows_after if indicators is not None else None,
-        ),
-    ]
+def emissions_load_counts(
+    spark: SparkSession, landing: DataFrame, root: str, run_ts: datetime
+) -> tuple[int, int, int | None]:
+    """Rows read, kept and in the table after an emissions load; the last is None if it was refused."""
+    try:
+        done = load_emissions(spark, landing, root, run_ts)
+    except Exception as exc:
+        if "USER_RAISED_EXCEPTION" not in str(exc):  # anything but a malformed field
+            raise
+        return landing.count(), drop_missing_code(landing, "iso_code").count(), None
+    return done.rows_read, done.rows_kept, done.rows_after
+
+
+def load_report_frame(
+    spark: SparkSession, emissions: tuple[int, int, int | None], indicators: tuple[int, int, int | None]
+) -> DataFrame:
+    """Two rows of load counts; a refused load has no rows_after."""
+    rows = [("emissions", *emissions), ("indicators", *indicators)]
     return spark.createDataFrame(rows, "load string, rows_read bigint, rows_kept bigint, rows_after bigint")
 
 
@@ -377,13 +389,13 @@ def load_emissions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full-refresh load of the landed emissions lines; the table after the write."""
     clock = run_clock(spark, base_dir)
     root = f"{new_workspace(spark, 'load_emissions')}/raw_emissions"
-    return load_emissions(spark, read_landing(spark, base_dir, spread=True), root, clock.run_ts).table
+    return load_emissions(spark, read_landing(spark, base_dir), root, clock.run_ts).table
 
 
 def emissions_field_rejects_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failing numeric fields of the landing, written to a quarantine table."""
     path = f"{new_workspace(spark, 'emissions_rejects')}/emissions_field_rejects"
-    return quarantine_field_rejects(read_landing(spark, base_dir, spread=True), path)
+    return quarantine_field_rejects(read_landing(spark, base_dir), path)
 
 
 def indicator_watermark_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -392,13 +404,13 @@ def indicator_watermark_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def indicator_page_records_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_records(read_pages(spark, base_dir, spread=True))
+    return page_records(read_pages(spark, base_dir))
 
 
 def indicator_batch_table(spark: SparkSession, base_dir: str) -> DataFrame:
     clock = run_clock(spark, base_dir)
     window = load_window(read_indicators_landed(spark, base_dir), clock.current_year)
-    return indicator_batch(read_pages(spark, base_dir, spread=True), window, clock.run_ts)
+    return indicator_batch(read_pages(spark, base_dir), window, clock.run_ts)
 
 
 def _indicator_load(spark: SparkSession, base_dir: str, mode: str) -> LoadResult:
@@ -413,7 +425,7 @@ def _indicator_load(spark: SparkSession, base_dir: str, mode: str) -> LoadResult
     return load_indicators(
         spark,
         existing,
-        read_pages(spark, base_dir, spread=True),
+        read_pages(spark, base_dir),
         root,
         clock.current_year,
         clock.run_ts,
@@ -432,17 +444,17 @@ def append_indicators_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_coverage_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_coverage(read_pages(spark, base_dir, spread=True))
+    return page_coverage(read_pages(spark, base_dir))
 
 
 def page_quarantine_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_quarantine(read_pages(spark, base_dir, spread=True))
+    return page_quarantine(read_pages(spark, base_dir))
 
 
 def replay_indicator_loads_table(spark: SparkSession, base_dir: str) -> DataFrame:
     clock = run_clock(spark, base_dir)
     return replay_indicator_loads(
-        spark, read_indicators_landed(spark, base_dir), read_pages(spark, base_dir, spread=True), clock.current_year
+        spark, read_indicators_landed(spark, base_dir), read_pages(spark, base_dir), clock.current_year
     )
 
 
@@ -450,15 +462,14 @@ def load_report_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read, kept and in the table after the write, for both loads."""
     clock = run_clock(spark, base_dir)
     ws = new_workspace(spark, "load_report")
-    emissions = load_emissions(spark, read_landing(spark, base_dir, spread=True), f"{ws}/raw_emissions", clock.run_ts)
-    existing, pages = read_indicators_landed(spark, base_dir), read_pages(spark, base_dir, spread=True)
+    emissions = emissions_load_counts(spark, read_landing(spark, base_dir), f"{ws}/raw_emissions", clock.run_ts)
+    existing, pages = read_indicators_landed(spark, base_dir), read_pages(spark, base_dir)
     try:
-        indicators = load_indicators(
-            spark, existing, pages, f"{ws}/raw_indicators", clock.current_year, clock.run_ts
-        )
-        counts = (indicators.rows_read, indicators.rows_kept)
+        done = load_indicators(spark, existing, pages, f"{ws}/raw_indicators", clock.current_year, clock.run_ts)
+        after = done.rows_after
+        # A table that is up to date is left alone without a look at the pages.
+        indicators = (done.rows_read or page_records(pages).count(), done.rows_kept, after)
     except LoadRefused:
-        indicators = None
         window = load_window(existing, clock.current_year)
-        counts = (page_records(pages).count(), indicator_batch(pages, window, clock.run_ts).count())
-    return load_report_frame(spark, emissions, indicators, counts)
+        indicators = (page_records(pages).count(), indicator_batch(pages, window, clock.run_ts).count(), None)
+    return load_report_frame(spark, emissions, indicators)

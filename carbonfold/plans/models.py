@@ -238,8 +238,8 @@ def trend_rows(fact: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     (counted map-side), so an area whose rows are mostly copies of one key
     never gathers those copies into one task. Each distinct row is then
     expanded back into its copies: the first is compared with the row before
-    it, the others with an identical copy. Rows with many copies are expanded
-    in chunks of at most ``copy_chunk`` that are spread over tasks first.
+    it, the others with an identical copy. Copies are expanded in
+    chunks of at most ``copy_chunk``, which are dealt over the tasks first.
     """
     distinct = fact.select(*TREND_COLUMNS).groupBy(*TREND_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     order = [F.col("reference_year")] + [
@@ -252,16 +252,8 @@ def trend_rows(fact: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
         order,
         {"_previous_co2": "co2_mt", "_previous_share": "fossil_share", "_previous_year": "reference_year"},
     )
-    # Rows with up to one chunk of copies expand where they are; only rows with
-    # more are split into chunk descriptors and spread over tasks first.
     last_chunk = ((F.col("_copies") - 1) / F.lit(copy_chunk)).cast("int")
-    single = prev.where(F.col("_copies") <= F.lit(copy_chunk)).withColumn("_chunk", F.lit(0))
-    many = (
-        prev.where(F.col("_copies") > F.lit(copy_chunk))
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
-        .repartition("emission_id", "_chunk")
-    )
-    chunks = single.unionByName(many)
+    chunks = prev.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk))).repartition("emission_id", "_chunk")
     first = F.col("_chunk") * F.lit(copy_chunk) + 1
     size = F.least(F.lit(copy_chunk), F.col("_copies") - first + 1)
     copies = chunks.withColumn("_copy", F.explode(F.sequence(first, first + size - 1)))
@@ -291,7 +283,7 @@ def fct_trend(fact: DataFrame) -> DataFrame:
     return trend_rows(fact).drop("_previous_year")
 
 
-def fct_ranking(fact: DataFrame, run_ts: datetime, method: str = "auto") -> DataFrame:
+def fct_ranking(fact: DataFrame, run_ts: datetime) -> DataFrame:
     """Three rankings of areas within each year: CO2 total, CO2 per person, fossil share."""
     rows = reported_emissions(fact).select(
         "country_code",
@@ -311,7 +303,6 @@ def fct_ranking(fact: DataFrame, run_ts: datetime, method: str = "auto") -> Data
             (safe_divide("co2_mt", "population"), "co2_per_capita_rank"),
             ("fossil_share", "fossil_rank"),
         ],
-        method=method,
     )
     return ranked.select(
         "country_code",

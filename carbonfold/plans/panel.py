@@ -79,7 +79,6 @@ class Panel:
     raw_emissions: DataFrame
     raw_indicators: DataFrame
     clock: Clock = field(default_factory=Clock.now)
-    ranking_method: str = "auto"
 
     @staticmethod
     def from_tables(spark: SparkSession, base_dir: str, clock: Clock | None = None) -> Panel:
@@ -87,9 +86,10 @@ class Panel:
 
         Without a clock the run is stamped with the newest landing time.
         """
-        landing = read_landing(spark, base_dir, spread=True)
+        landing = read_landing(spark, base_dir)
         clock = clock or run_clock(spark, base_dir)
-        raw = models.emissions_rows(landing, clock.run_ts)
+        # Typed once, in every field: a malformed one fails all that is built on it, as it fails the load.
+        raw = materialize(models.emissions_rows(landing, clock.run_ts))
         return Panel(raw, read_indicators_landed(spark, base_dir), clock)
 
     def materialize_fact(self) -> Panel:
@@ -128,7 +128,7 @@ class Panel:
 
     @cached_property
     def fct_ranking(self) -> DataFrame:
-        return models.fct_ranking(self.fct_emissions, self.clock.run_ts, self.ranking_method)
+        return models.fct_ranking(self.fct_emissions, self.clock.run_ts)
 
     @cached_property
     def dim_country(self) -> DataFrame:

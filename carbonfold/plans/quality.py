@@ -8,7 +8,7 @@ gathers a large group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonfold.operators.checks import (
@@ -88,7 +88,7 @@ def mart_relations(panel: Panel, fact: DataFrame | None = None) -> dict[str, Dat
         "fct_emissions": fact,
         "dim_country": panel.dim_country,
         "fct_trend": models.fct_trend(fact),
-        "fct_ranking": models.fct_ranking(fact, panel.clock.run_ts, panel.ranking_method),
+        "fct_ranking": models.fct_ranking(fact, panel.clock.run_ts),
     }
 
 
@@ -236,21 +236,25 @@ SPIKE_RATIO = 300.0
 
 
 def unit_spikes(stg_e: DataFrame, ratio: float = SPIKE_RATIO) -> DataFrame:
-    """Staged CO2 totals at least ``ratio`` times both neighbouring years of the same area.
+    """Staged CO2 totals at least ``ratio`` times those of the years next to them in the same area.
 
-    An isolated jump of that size is the signature of a total given in
-    kilotonnes as megatonnes. Only positive totals with a positive previous
-    and next year are compared; per-area windows are bounded by its years.
+    A jump of that size is the signature of a total given in kilotonnes as
+    megatonnes. A year is compared with the year before and the year after, as
+    far as they have a positive total; one of them is enough, so an area's
+    newest year is tested too. Of repeated lines the greatest total counts.
     """
-    points = stg_e.where(F.col("co2_mt") > 0).select("country_code", "reference_year", "co2_mt").distinct()
-    w = Window.partitionBy("country_code").orderBy("reference_year", "co2_mt")
-    near = points.withColumn("previous_co2_mt", F.lag("co2_mt").over(w)).withColumn(
-        "next_co2_mt", F.lead("co2_mt").over(w)
+    points = (
+        stg_e.where(F.col("co2_mt") > 0).groupBy("country_code", "reference_year").agg(F.max("co2_mt").alias("co2_mt"))
     )
-    spike = F.least(F.col("co2_mt") / F.col("previous_co2_mt"), F.col("co2_mt") / F.col("next_co2_mt"))
+    w = Window.partitionBy("country_code").orderBy("reference_year")
+
+    def neighbour(shift: int) -> Column:
+        beside = F.lag("reference_year", shift).over(w) == F.col("reference_year") - shift
+        return F.when(beside, F.lag("co2_mt", shift).over(w))
+
+    near = points.withColumns({"previous_co2_mt": neighbour(1), "next_co2_mt": neighbour(-1)})
     return (
-        near.where(F.col("previous_co2_mt").isNotNull() & F.col("next_co2_mt").isNotNull())
-        .withColumn("spike_ratio", spike)
+        near.withColumn("spike_ratio", F.col("co2_mt") / F.greatest("previous_co2_mt", "next_co2_mt"))
         .where(F.col("spike_ratio") >= F.lit(ratio))
         .select("country_code", "reference_year", "co2_mt", "previous_co2_mt", "next_co2_mt", "spike_ratio")
     )
@@ -347,4 +351,4 @@ def unit_spikes_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def indicator_revisions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = Panel.from_tables(spark, base_dir)
     window = load_window(panel.raw_indicators, panel.clock.current_year)
-    return indicator_revisions(panel.stg_indicators, read_pages(spark, base_dir, spread=True), window)
+    return indicator_revisions(panel.stg_indicators, read_pages(spark, base_dir), window)

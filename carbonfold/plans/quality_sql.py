@@ -160,17 +160,18 @@ FROM per WHERE latest_year = (SELECT min(latest_year) FROM per)
 
 UNIT_SPIKES_SQL = with_ctes(
     """
-pts AS (SELECT DISTINCT country_code, reference_year, co2_mt FROM stg_emissions WHERE co2_mt > 0),
+pts AS (
+  SELECT country_code, reference_year, max(co2_mt) AS co2_mt FROM stg_emissions WHERE co2_mt > 0 GROUP BY ALL
+),
 near AS (
-  SELECT *, lag(co2_mt) OVER w AS previous_co2_mt, lead(co2_mt) OVER w AS next_co2_mt
-  FROM pts WINDOW w AS (PARTITION BY country_code ORDER BY reference_year, co2_mt)
+  SELECT p.*, b.co2_mt AS previous_co2_mt, a.co2_mt AS next_co2_mt
+  FROM pts p
+  LEFT JOIN pts b ON b.country_code = p.country_code AND b.reference_year = p.reference_year - 1
+  LEFT JOIN pts a ON a.country_code = p.country_code AND a.reference_year = p.reference_year + 1
 )""",
     """
-SELECT country_code, reference_year, co2_mt, previous_co2_mt, next_co2_mt,
-  least(co2_mt / previous_co2_mt, co2_mt / next_co2_mt) AS spike_ratio
-FROM near
-WHERE previous_co2_mt IS NOT NULL AND next_co2_mt IS NOT NULL
-  AND least(co2_mt / previous_co2_mt, co2_mt / next_co2_mt) >= 300
+SELECT *, co2_mt / greatest(previous_co2_mt, next_co2_mt) AS spike_ratio
+FROM near WHERE co2_mt / greatest(previous_co2_mt, next_co2_mt) >= 300
 """,
 )
 

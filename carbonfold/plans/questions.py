@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonfold.functions import pair_count, pearson_correlation, regression_intercept, regression_slope
+from carbonfold.functions import pair_count, pearson_correlation, regression_intercept, regression_slope, safe_divide
+from carbonfold.operators.filters import reported_emissions
 from carbonfold.operators.joins import PANEL_KEY
 from carbonfold.operators.ranking import approx_rank_desc, top_k_per_group
 from carbonfold.operators.windows import latest_per_key, longest_run, with_previous
@@ -25,13 +26,14 @@ def _per_capita_t() -> F.Column:
     return F.col("co2_mt") * F.lit(1e6) / F.col("population")
 
 
-def top_emitters(ranking: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Top-k CO2 emitters per year, with the change since each area's first ranked year."""
-    first = ranking.groupBy("country_code").agg(
+def top_emitters(fact: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Top-k CO2 emitters per year, with the change since each area's first fact year."""
+    rows = reported_emissions(fact)
+    first = rows.groupBy("country_code").agg(
         F.min("reference_year").alias("first_year"),
         F.min_by("co2_mt", "reference_year").alias("first_co2_mt"),
     )
-    top = ranking.where(F.col("co2_rank") <= F.lit(k))
+    top = top_k_per_group(rows, "reference_year", "co2_mt", k, "co2_rank")
     change = F.col("co2_mt") - F.col("first_co2_mt")
     return top.join(first, "country_code").select(
         "reference_year",
@@ -88,9 +90,11 @@ def fossil_dependency(ranking: DataFrame) -> DataFrame:
     )
 
 
-def top_per_capita(ranking: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def top_per_capita(fact: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Top-k emitters per person each year, in tonnes per person."""
-    return ranking.where(F.col("co2_per_capita_rank") <= F.lit(k)).select(
+    per_capita = safe_divide("co2_mt", "population")
+    top = top_k_per_group(reported_emissions(fact), "reference_year", per_capita, k, "co2_per_capita_rank")
+    return top.select(
         "reference_year",
         "co2_per_capita_rank",
         "country_code",
@@ -174,9 +178,10 @@ def change_since_1990(fact: DataFrame) -> DataFrame:
     )
 
 
-def top_fossil_dependent(ranking: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def top_fossil_dependent(fact: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Top-k areas per year by fossil share of CO2, leaving out unknown shares."""
-    return ranking.where((F.col("fossil_rank") <= F.lit(k)) & F.col("fossil_share").isNotNull()).select(
+    known = reported_emissions(fact).where(F.col("fossil_share").isNotNull())
+    return top_k_per_group(known, "reference_year", "fossil_share", k, "fossil_rank").select(
         "reference_year", "fossil_rank", "country_code", "country_name", "fossil_share", "energy_profile"
     )
 
@@ -380,17 +385,20 @@ def approx_co2_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def subnational_rollup(stg_e: DataFrame) -> DataFrame:
     """Per nation and year: its sub-national areas' CO2 summed and set against the nation's row.
 
-    Sub-national codes are ``CCC.n.m_1`` under nation ``CCC``. One nation can
+    Sub-national codes are ``CCC.n.m_1`` under nation ``CCC``. An area counts once
+    a year, with its greatest total if lines repeat. One nation can
     hold a large share of all lines; the sums are map-side combined
     aggregates, and the join is between the two aggregates.
     """
     code = F.col("country_code")
     sub = (
         stg_e.where(code.contains("."))
+        .groupBy("country_code", "reference_year")
+        .agg(F.max("co2_mt").alias("co2_mt"))
         .withColumn("nation_code", F.substring_index(code, ".", 1))
         .groupBy("nation_code", "reference_year")
         .agg(
-            F.count_distinct("country_code").alias("areas"),
+            F.count("country_code").alias("areas"),
             F.count("co2_mt").alias("reporting_areas"),
             F.sum("co2_mt").alias("subnational_co2_mt"),
         )
@@ -415,7 +423,7 @@ def subnational_rollup(stg_e: DataFrame) -> DataFrame:
 
 
 def top_emitters_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_emitters(Panel.from_tables(spark, base_dir).fct_ranking)
+    return top_emitters(Panel.from_tables(spark, base_dir).fct_emissions)
 
 
 def trend_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -427,7 +435,7 @@ def fossil_dependency_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_per_capita_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_per_capita(Panel.from_tables(spark, base_dir).fct_ranking)
+    return top_per_capita(Panel.from_tables(spark, base_dir).fct_emissions)
 
 
 def trade_balance_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -452,7 +460,7 @@ def change_since_1990_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_fossil_dependent_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_fossil_dependent(Panel.from_tables(spark, base_dir).fct_ranking)
+    return top_fossil_dependent(Panel.from_tables(spark, base_dir).fct_emissions)
 
 
 def biggest_yoy_increases_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -313,8 +313,11 @@ SUBNATIONAL_ROLLUP_SQL = _compose(
     """
 sub AS (
   SELECT split_part(country_code, '.', 1) AS nation_code, reference_year,
-    count(DISTINCT country_code) AS areas, count(co2_mt) AS reporting_areas, sum(co2_mt) AS subnational_co2_mt
-  FROM stg_emissions WHERE contains(country_code, '.') GROUP BY 1, 2
+    count(*) AS areas, count(co2_mt) AS reporting_areas, sum(co2_mt) AS subnational_co2_mt
+  FROM (
+    SELECT country_code, reference_year, max(co2_mt) AS co2_mt
+    FROM stg_emissions WHERE contains(country_code, '.') GROUP BY ALL
+  ) GROUP BY 1, 2
 ),
 nat AS (
   SELECT country_code AS nation_code, reference_year, max(co2_mt) AS national_co2_mt

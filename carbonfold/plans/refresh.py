@@ -6,14 +6,14 @@ so no layer is recomputed and lineage stays short. A layer's versions become
 current only when all of its checks pass, so a failing check never publishes
 bad marts, and the run stops before the next layer.
 
-The run keeps a step log in the warehouse folder. Running again over the
-same folder skips the steps the log records as done and continues from the
-first one that is not, which reaches the same published tables as an
-uninterrupted run; ``until`` stops a run after a chosen step.
+Runs keep a step log in the warehouse folder. A run that was stopped midway is
+continued from the first step not done, which reaches the same published tables
+as an uninterrupted run; ``until`` stops a run after a chosen step.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -101,7 +101,6 @@ def build_layer(
     layer: str,
     inputs: dict[str, DataFrame],
     clock: Clock,
-    ranking_method: str = "auto",
 ) -> tuple[list[tuple], bool]:
     """Build, write and check one layer from its inputs; make it current if it passes."""
     if layer == "staging":
@@ -135,7 +134,7 @@ def build_layer(
             layer,
             {
                 "fct_trend": models.fct_trend(fact_df),
-                "fct_ranking": models.fct_ranking(fact_df, clock.run_ts, ranking_method),
+                "fct_ranking": models.fct_ranking(fact_df, clock.run_ts),
                 "dim_country": models.dim_country(inputs["country_profile"], clock.run_ts),
             },
         )
@@ -169,7 +168,6 @@ def refresh_layers(
     clock: Clock,
     inputs: dict[str, DataFrame] | None = None,
     layers: tuple[str, ...] = LAYERS,
-    ranking_method: str = "auto",
 ) -> tuple[list[tuple], bool]:
     """Build and check ``layers`` in order, stopping before the next layer on a failure.
 
@@ -179,7 +177,7 @@ def refresh_layers(
     rows: list[tuple] = []
     for i, layer in enumerate(layers):
         first = inputs if (i == 0 and inputs is not None) else layer_inputs(spark, wh, layer)
-        layer_rows, passed = build_layer(spark, wh, layer, first, clock, ranking_method)
+        layer_rows, passed = build_layer(spark, wh, layer, first, clock)
         rows += layer_rows
         if not passed:
             for later in layers[i + 1 :]:
@@ -206,39 +204,44 @@ def refresh_marts(
 
 
 class RunLog:
-    """Step log of a run: an append-only table of step events under the warehouse folder.
+    """Step log of all runs: an append-only table of step events under the warehouse folder.
 
-    The latest event of a step is its state. The table is created empty up
+    The latest event of a run's step is its state. The table is created empty up
     front, so reading it never depends on a folder existing.
     """
 
-    DDL = "step string, status string, rows bigint, detail string, at timestamp"
+    DDL = "run string, step string, status string, rows bigint, detail string, at timestamp"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, clock: Clock):
+        """Continue the last run if it stopped midway at the same clock, else begin a new one.
+
+        A run that finished, or in which a step failed, is over: its successor
+        does every step again, with whatever has landed since.
+        """
         self.spark = spark
         self.root = root
         spark.createDataFrame([], self.DDL).write.mode("append").parquet(root)
-
-    def latest(self) -> dict[str, Row]:
-        events = self.spark.read.schema(self.DDL).parquet(self.root)
+        events = spark.read.schema(self.DDL).parquet(root)
+        stamp = clock.run_ts.isoformat()
+        last = events.groupBy("run").agg(F.max("at").alias("at")).orderBy(F.desc("at")).first()
+        self.run = last["run"] if last else ""
+        state = self.steps()
+        stopped = all(e["status"] == "done" for e in state.values()) and len(state) < len(STEPS)
+        if not (self.run.startswith(f"{stamp} ") and stopped):
+            self.run = f"{stamp} {uuid.uuid4().hex[:8]}"
+
+    def steps(self) -> dict[str, Row]:
+        """The latest event of each step of this run."""
+        events = self.spark.read.schema(self.DDL).parquet(self.root).where(F.col("run") == self.run)
         last = events.groupBy("step").agg(F.max(F.struct("at", "status", "rows", "detail")).alias("e"))
         return {r["step"]: r["e"] for r in last.collect()}
 
     def mark(self, step: str, status: str, rows: int | None, detail: str | None) -> None:
         at = datetime.now(timezone.utc)
-        self.spark.createDataFrame([(step, status, rows, detail, at)], self.DDL).coalesce(1).write.mode(
+        self.spark.createDataFrame([(self.run, step, status, rows, detail, at)], self.DDL).coalesce(1).write.mode(
             "append"
         ).parquet(self.root)
 
-    def clock(self, default: Clock) -> Clock:
-        """The run's clock: recorded by the first run, read back by later ones."""
-        e = self.latest().get("_clock")
-        if e is not None:
-            ts = datetime.fromisoformat(e["detail"])
-            return Clock(ts, ts, ts.year)
-        self.mark("_clock", "done", None, default.run_ts.isoformat())
-        return default
-
 
 def daily_refresh(
     spark: SparkSession,
@@ -252,13 +255,14 @@ def daily_refresh(
     """Load emissions and indicators, then build, check and publish every layer.
 
     ``seed_indicators`` is the raw indicator table as earlier loads left it,
-    used when the warehouse has no raw indicator table yet. Returns the step
-    log: each step's status (done, failed, pending), its row count or check
-    summary, and whether a previous run had already done it.
+    used when the warehouse has no raw indicator table yet; later runs start
+    from the warehouse's own. Run it every day over the same warehouse: each
+    call is a new run, unless the last one stopped midway at the same clock and
+    is continued. Returns the run's steps: the status of each (done, failed,
+    pending), its row count or check summary, and whether it was done before.
     """
-    log = RunLog(spark, f"{wh.root}/_run_log")
-    clock = log.clock(clock)
-    before = log.latest()
+    log = RunLog(spark, f"{wh.root}/_run_log", clock)
+    before = log.steps()
     results: dict[str, tuple] = {}
     for step in STEPS:
         e = before.get(step)
@@ -273,10 +277,7 @@ def daily_refresh(
                 rows, detail = res.rows_after, f"read {res.rows_read}, kept {res.rows_kept}"
             elif step == "load_indicators":
                 root = wh.table_root("raw", "raw_indicators")
-                # The first load of a warehouse starts from the seed table; an
-                # interrupted attempt is repeated from the seed, which an
-                # upsert makes harmless.
-                existing = seed_indicators
+                existing = read_current(spark, root) if current_version(spark, root) else seed_indicators
                 res = load_indicators(spark, existing, pages, root, clock.current_year, clock.run_ts)
                 rows, detail = res.rows_after, f"read {res.rows_read}, kept {res.rows_kept}"
             else:
@@ -312,9 +313,9 @@ def daily_refresh_table(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(new_workspace(spark, "daily_refresh"))
     return daily_refresh(
         spark,
-        read_landing(spark, base_dir, spread=True),
+        read_landing(spark, base_dir),
         read_indicators_landed(spark, base_dir),
-        read_pages(spark, base_dir, spread=True),
+        read_pages(spark, base_dir),
         wh,
         run_clock(spark, base_dir),
     )

@@ -47,15 +47,16 @@ def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None
     """Write a mart sorted by its cluster keys, so Parquet min/max statistics skip files.
 
     Range partitioning spreads the keys evenly over tasks; each task writes
-    its own sorted files. A row id is the last range key, so the rows of one
-    very frequent key can span several tasks instead of one.
+    its own sorted files. A hash of the whole row is the last range key, so the
+    rows of one very frequent key can span several tasks, and a row that a
+    retried task sends again goes to the same one.
     """
     cols = list(cluster_by)
-    salted = df.withColumn("_row_id", F.monotonically_increasing_id())
+    salted = df.withColumn("_row_hash", F.xxhash64(*df.columns))
     (
-        salted.repartitionByRange(*cols, "_row_id")
+        salted.repartitionByRange(*cols, "_row_hash")
         .sortWithinPartitions(*cols)
-        .drop("_row_id")
+        .drop("_row_hash")
         .write.mode("errorifexists")
         .parquet(path)
     )

@@ -7,23 +7,43 @@ quoted fields are unescaped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonfold.schemas import EMISSIONS_LOOSE_TEXT, EMISSIONS_MEASURES, EMISSIONS_TEXT
 
 
+def header_layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path``, in groups with equal header lines."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    heads = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    groups = heads.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return sorted(row.files for row in groups.collect())
+
+
 def read_wide_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read CSV files with a header; every field is text, missing columns come back NULL.
 
+    Each file's columns are found by its own header, whatever their order. A
+    field holds no line break, so a large file is read by many tasks.
+
     An unquoted empty field reads as NULL and a quoted empty field (``""``) as
     empty text; the load treats both as missing in typed columns.
     """
+    layouts = [_read_layout(spark, files, columns) for files in header_layouts(spark, path)]
+    if not layouts:
+        return _read_layout(spark, path, columns)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
+
+
+def _read_layout(spark: SparkSession, path: str | list[str], columns: tuple[str, ...] | None) -> DataFrame:
+    """Files with one header line between them."""
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -35,10 +35,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     NULL or unparsable body) and ``_records`` (the second element when it is
     an array, else NULL).
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON may repeat a key
     ok = F.col("http_status") == F.lit(200)
-    parsed = pages.withColumn("_ok", ok).withColumn(
-        "_doc", F.when(ok & F.col("body").isNotNull(), F.try_parse_json("body"))
-    )
+    # The parser stops after the first value. As the only element of an array, it must end the text.
+    inside = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    alone = F.size(F.try_variant_get(inside, "$", "array<variant>")) == 1
+    parsed = pages.withColumn("_ok", ok).withColumn("_doc", F.when(ok & alone, F.try_parse_json("body")))
     return parsed.withColumn("_invalid", F.col("_ok") & F.col("_doc").isNull()).withColumn(
         "_records", F.try_variant_get("_doc", "$[1]", "array<variant>")
     )
@@ -183,11 +185,12 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     """Landed responses that cannot feed a load, each with the first reason that applies."""
     p = parse_pages(pages)
     has_message = F.try_variant_get("_doc", "$[0].message", "variant").isNotNull()
+    second = F.try_variant_get("_doc", "$[1]", "variant")
     reason = (
         F.when(~F.col("_ok"), F.lit("failed_status"))
         .when(F.col("_doc").isNull(), F.lit("invalid_json"))
         .when(has_message, F.lit("error_message"))
-        .when(F.coalesce(F.size("_records"), F.lit(0)) == 0, F.lit("no_records"))
+        .when(second.isNull() | F.is_variant_null(second) | (F.size("_records") == 0), F.lit("no_records"))
     )
     return p.select(
         "page_id", "fetch_id", "indicator", "page", "http_status", "fetched_at", reason.alias("reason")

@@ -64,7 +64,8 @@ def commit_batch(spark: SparkSession, paths: StreamPaths, name: str, batch_id: i
         return
     attempt = paths.attempt_dir(name, batch_id)
     df.write.mode("errorifexists").parquet(attempt)
-    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
+    # A marker that a stop left half-written holds no row; writing adds to its folder.
+    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("append").text(marker)
 
 
 def _file_stream(

@@ -134,9 +134,8 @@ def test_trend_and_ranking(golden):
         assert ranks[key] == r, key
 
 
-@pytest.mark.parametrize("method", ["window", "counting"])
-def test_ranking_strategies_agree_on_ties_and_nulls(golden, method):
-    ranked = models.fct_ranking(golden.fct_emissions, RUN, method)
+def test_ranking_of_ties_and_nulls(golden):
+    ranked = models.fct_ranking(golden.fct_emissions, RUN)
     got = by_key(ranked, "co2_rank", "co2_per_capita_rank", "fossil_rank")
     assert got[("BBB", 1991)] == (2, 2, 2)
     assert got[("AAA", 1990)] == (1, 3, 1) and got[("BBB", 1990)] == (1, 2, 2)

@@ -50,10 +50,10 @@ def test_widening_equals_chained_full_joins(spark):
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        a = questions.top_emitters(Panel.from_tables(spark, sf0001).fct_ranking).collect()
+        a = questions.top_emitters(Panel.from_tables(spark, sf0001).fct_emissions).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    b = questions.top_emitters(Panel.from_tables(spark, sf0001).fct_ranking).collect()
+    b = questions.top_emitters(Panel.from_tables(spark, sf0001).fct_emissions).collect()
     key = lambda r: tuple(str(v) for v in r)
     assert sorted(a, key=key) == sorted(b, key=key)
 
@@ -62,8 +62,9 @@ def test_counting_rank_with_a_hot_value(spark):
     # Invented values: one value repeated by a third of the rows, NULLs and a spread tail.
     rows = [(2020, 0.0)] * 400 + [(2020, float(i % 97)) for i in range(800)] + [(2020, None)] * 5 + [(2021, 1.0)]
     df = spark.createDataFrame(rows, "year bigint, v double")
-    by_window = rank_desc(df, "year", [("v", "r")], method="window")
-    by_counting = rank_desc(df, "year", [("v", "r")], method="counting", buckets=8)
+    by_value = Window.partitionBy("year").orderBy(F.col("v").desc_nulls_last())
+    by_window = df.withColumn("r", F.rank().over(by_value).cast("long"))
+    by_counting = rank_desc(df, "year", [("v", "r")])
     assert by_window.exceptAll(by_counting).count() == 0 and by_counting.exceptAll(by_window).count() == 0
     nulls = {r["r"] for r in by_counting.where(F.col("v").isNull()).collect()}
     assert nulls == {1201}
