@@ -36,6 +36,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
+#: Seven digits or more: without a pattern match around them, nobody knows what they are.
+_UNSURE = re.compile(r"[0-9]([ ().+-]*[0-9]){6}")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -140,7 +142,10 @@ def _varied(text: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tup
 
 
 def labelled_windows(docs: DataFrame, key: str, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and tags of windows around pattern matches and around other digits, from a bounded sample."""
+    """Codes and tags of windows around pattern matches and around other digits, from a bounded sample.
+
+    Long numbers that no pattern explains are left out: they teach neither way.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,6 +164,8 @@ def labelled_windows(docs: DataFrame, key: str, text: str) -> tuple[np.ndarray,
                             a, b = max(a - start, 0), min(b - start, len(part))
                             if a < b:
                                 marks[a:b] = bytes([kind + 1]) * (b - a)
+                        if not any(marks) and _UNSURE.search(part):
+                            continue
                         texts.append(part)
                         tags.append(bytes(marks))
             yield pa.RecordBatch.from_pydict(
