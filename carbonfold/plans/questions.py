@@ -9,7 +9,7 @@ area code, bounded by the years of one area.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonfold.functions import pair_count, pearson_correlation, regression_intercept, regression_slope, safe_divide
@@ -382,6 +382,67 @@ def approx_co2_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return per.select("reference_year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def cumulative_emissions(stg_e: DataFrame) -> DataFrame:
+    """Each nation's CO2 added up since the first staged year, and its share of all nations' sum.
+
+    Only three-character codes count, as sub-national areas would count CO2 twice. Of
+    repeated lines the greatest total counts. A missing year adds nothing.
+    """
+    nations = (
+        stg_e.where(F.col("co2_mt").isNotNull() & (F.length("country_code") == 3))
+        .groupBy("country_code", "reference_year")
+        .agg(F.max("co2_mt").alias("co2_mt"))
+    )
+    # One row a year, so the running sum over all years is a small task.
+    years = nations.groupBy("reference_year").agg(F.sum("co2_mt").alias("_world"))
+    world = years.select(
+        "reference_year",
+        F.sum("_world").over(Window.partitionBy(F.lit(1)).orderBy("reference_year")).alias("world_cumulative_co2_mt"),
+    )
+    own = F.sum("co2_mt").over(Window.partitionBy("country_code").orderBy("reference_year"))
+    summed = nations.withColumn("cumulative_co2_mt", own).join(world, "reference_year")
+    return summed.select(
+        "country_code",
+        "reference_year",
+        "co2_mt",
+        "cumulative_co2_mt",
+        "world_cumulative_co2_mt",
+        F.try_divide("cumulative_co2_mt", "world_cumulative_co2_mt").alias("cumulative_share"),
+    )
+
+
+def emissions_concentration(fact: DataFrame) -> DataFrame:
+    """Per year, how unevenly CO2 is spread over people: Gini coefficient and the top tenth's share.
+
+    Everyone in a nation emits its average. Nations are lined up by it; the Gini
+    coefficient comes from the areas under the curve of people against CO2, and a
+    nation at the edge of the highest-emitting tenth counts in part. Both are NULL in a
+    year without CO2.
+    """
+    rows = (
+        fact.where(F.length("country_code") == 3)
+        .select("country_code", "reference_year", "population", "co2_mt")
+        .distinct()
+    )
+    year = Window.partitionBy("reference_year")
+    line = year.orderBy(F.col("co2_mt") / F.col("population"), "country_code", "population", "co2_mt")
+    shares = rows.select(
+        "reference_year",
+        (F.col("population") / F.sum("population").over(year)).alias("p"),
+        F.try_divide("co2_mt", F.sum("co2_mt").over(year)).alias("c"),
+        F.sum("population").over(line).alias("_below"),
+        F.sum("population").over(year).alias("_people"),
+        F.try_divide(F.sum("co2_mt").over(line), F.sum("co2_mt").over(year)).alias("curve"),
+    )
+    above = 1 - F.col("_below") / F.col("_people")
+    inside = F.least(F.greatest((F.lit(0.1) - above) / F.col("p"), F.lit(0.0)), F.lit(1.0))
+    return shares.groupBy("reference_year").agg(
+        F.count("*").alias("areas"),
+        (1 - F.sum(F.col("p") * (2 * F.col("curve") - F.col("c")))).alias("gini"),
+        F.sum(F.col("c") * inside).alias("top_tenth_share"),
+    )
+
+
 def subnational_rollup(stg_e: DataFrame) -> DataFrame:
     """Per nation and year: its sub-national areas' CO2 summed and set against the nation's row.
 
@@ -518,3 +579,11 @@ def approx_per_capita_rank_report(spark: SparkSession, base_dir: str) -> DataFra
 
 def approx_co2_quantiles_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_co2_quantiles(Panel.from_tables(spark, base_dir).fct_emissions)
+
+
+def cumulative_emissions_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cumulative_emissions(Panel.from_tables(spark, base_dir).stg_emissions)
+
+
+def emissions_concentration_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return emissions_concentration(Panel.from_tables(spark, base_dir).fct_emissions)

@@ -330,3 +330,38 @@ SELECT s.nation_code, s.reference_year, CAST(s.areas AS BIGINT) AS areas,
 FROM sub s LEFT JOIN nat n ON s.nation_code = n.nation_code AND s.reference_year = n.reference_year
 """,
 )
+
+CUMULATIVE_EMISSIONS_SQL = _compose(
+    """
+nations AS (
+  SELECT country_code, reference_year, max(co2_mt) AS co2_mt FROM stg_emissions
+  WHERE co2_mt IS NOT NULL AND length(country_code) = 3 GROUP BY ALL
+)""",
+    """
+SELECT *, cumulative_co2_mt / nullif(world_cumulative_co2_mt, 0) AS cumulative_share
+FROM (
+  SELECT n.country_code, n.reference_year, n.co2_mt,
+    (SELECT sum(o.co2_mt) FROM nations o
+     WHERE o.country_code = n.country_code AND o.reference_year <= n.reference_year) AS cumulative_co2_mt,
+    (SELECT sum(o.co2_mt) FROM nations o WHERE o.reference_year <= n.reference_year) AS world_cumulative_co2_mt
+  FROM nations n
+)
+""",
+)
+
+# The Gini coefficient by its definition, over all pairs of nations.
+EMISSIONS_GINI_SQL = _compose(
+    """
+people AS (
+  SELECT DISTINCT country_code, reference_year, population AS n, co2_mt FROM fct_emissions WHERE length(country_code) = 3
+),
+years AS (SELECT reference_year, count(*) AS areas, sum(n) AS n, sum(co2_mt) AS co2_mt FROM people GROUP BY ALL)""",
+    """
+SELECT y.reference_year, y.areas,
+  sum(a.n / y.n * b.n / y.n * abs(a.co2_mt / a.n - b.co2_mt / b.n)) / (2 * nullif(any_value(y.co2_mt / y.n), 0)) AS gini
+FROM years y
+JOIN people a ON a.reference_year = y.reference_year
+JOIN people b ON b.reference_year = y.reference_year
+GROUP BY y.reference_year, y.areas
+""",
+)

@@ -37,9 +37,19 @@ EXACT = [
     ("renewables_progress", q.renewables_progress_report, sql.RENEWABLES_PROGRESS_SQL),
     ("emissions_trend_fit", q.emissions_trend_fit_report, sql.EMISSIONS_TREND_FIT_SQL),
     ("subnational_rollup", q.subnational_rollup_report, sql.SUBNATIONAL_ROLLUP_SQL),
+    ("cumulative_emissions", q.cumulative_emissions_report, sql.CUMULATIVE_EMISSIONS_SQL),
+    ("gini", lambda s, d: q.emissions_concentration_report(s, d).drop("top_tenth_share"), sql.EMISSIONS_GINI_SQL),
 ]
 
 
+def test_share_of_the_highest_emitting_tenth(spark):
+    # Invented nations: the top tenth of 100 people is AAA's 4 and 6 of BBB's 36.
+    rows = [("AAA", 2000, 4.0, 40.0), ("BBB", 2000, 36.0, 36.0), ("CCC", 2000, 60.0, 4.0), ("DDD", 2001, 5.0, 0.0)]
+    fact = spark.createDataFrame(rows, "country_code string, reference_year bigint, population double, co2_mt double")
+    got = {r["reference_year"]: (r["areas"], r["top_tenth_share"]) for r in q.emissions_concentration(fact).collect()}
+    assert got == {2000: (3, pytest.approx(46 / 80)), 2001: (1, None)}
+
+
 @pytest.mark.parametrize("name,job,statement", EXACT, ids=[e[0] for e in EXACT])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_question_matches_sql(spark, request, which, name, job, statement):
