@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carbonfold.functions import is_missing_token, is_number_text
@@ -56,6 +56,16 @@ class LoadResult:
 # Emissions -----------------------------------------------------------------
 
 
+def failing_fields() -> Column:
+    """The checked fields of a landed line that are neither number text nor a missing token."""
+    fields = F.array(
+        *[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in EMISSIONS_CHECKED_FIELDS]
+    )
+    return F.filter(
+        fields, lambda f: f["value"].isNotNull() & ~is_missing_token(f["value"]) & ~is_number_text(f["value"])
+    )
+
+
 def emissions_field_rejects(landing: DataFrame) -> DataFrame:
     """Every checked field of a landed line whose text is neither a number nor a missing token.
 
@@ -63,14 +73,8 @@ def emissions_field_rejects(landing: DataFrame) -> DataFrame:
     failing fields: the candidates are filtered inside an array before the
     explode, so passing fields never become rows.
     """
-    fields = F.array(
-        *[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in EMISSIONS_CHECKED_FIELDS]
-    )
-    failing = F.filter(
-        fields, lambda f: f["value"].isNotNull() & ~is_missing_token(f["value"]) & ~is_number_text(f["value"])
-    )
     return (
-        landing.select("source_file", "line_no", F.explode(failing).alias("_f"))
+        landing.select("source_file", "line_no", F.explode(failing_fields()).alias("_f"))
         .select("source_file", "line_no", F.col("_f.field").alias("field"), F.col("_f.value").alias("value"))
     )
 
@@ -92,7 +96,12 @@ def load_emissions(
     read_obs, kept_obs = Observation("emissions_read"), Observation("emissions_kept")
     observed = landing.observe(read_obs, F.count(F.lit(1)).alias("n"))
     rows = models.emissions_rows(observed, run_ts).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-    version = publish_version(spark, rows, table_root)
+    try:
+        version = publish_version(spark, rows, table_root)
+    except Exception as exc:
+        if "USER_RAISED_EXCEPTION" in str(exc):  # a malformed field
+            raise LoadRefused(str(exc)) from exc
+        raise
     table = read_current(spark, table_root)
     return LoadResult(table, read_obs.get["n"], kept_obs.get["n"], table.count(), version)
 
@@ -366,9 +375,7 @@ def emissions_load_counts(
     """Rows read, kept and in the table after an emissions load; the last is None if it was refused."""
     try:
         done = load_emissions(spark, landing, root, run_ts)
-    except Exception as exc:
-        if "USER_RAISED_EXCEPTION" not in str(exc):  # anything but a malformed field
-            raise
+    except LoadRefused:
         return landing.count(), drop_missing_code(landing, "iso_code").count(), None
     return done.rows_read, done.rows_kept, done.rows_after
 

@@ -87,15 +87,19 @@ def emissions_rows(landing: DataFrame, run_ts: datetime) -> DataFrame:
     Lines without an area code (regional aggregates) are dropped; repeated
     lines stay repeated. Measures become doubles and the year a whole number;
     a typed field that is neither number text nor a missing token raises when
-    the plan runs, so a write of this frame fails as a whole. The other-gas
-    columns stay text, with missing tokens as NULL.
+    the plan runs, so a write of this frame fails as a whole. Text columns keep
+    their text, with missing tokens as NULL.
     """
+
+    def text(c: str):
+        return F.when(~is_missing_token(c), F.col(c)).alias(c)
+
     kept = drop_missing_code(landing, "iso_code")
     return kept.select(
-        *[F.col(c) for c in EMISSIONS_TEXT],
+        *[text(c) for c in EMISSIONS_TEXT],
         strict_whole_number("year", "year").alias("year"),
         *[strict_double(c, c).alias(c) for c in EMISSIONS_MEASURES],
-        *[F.when(~is_missing_token(c), F.col(c)).alias(c) for c in EMISSIONS_LOOSE_TEXT],
+        *[text(c) for c in EMISSIONS_LOOSE_TEXT],
         F.lit(run_ts).cast("timestamp").alias("_ingested_at"),
     )
 

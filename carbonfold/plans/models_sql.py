@@ -13,6 +13,7 @@ from __future__ import annotations
 from carbonfold.schemas import (
     EMISSIONS_LOOSE_TEXT,
     EMISSIONS_MEASURES,
+    EMISSIONS_TEXT,
     FIRST_STAGED_YEAR,
     MISSING_TOKENS,
     PSEUDO_CODE_PATTERN,
@@ -31,6 +32,7 @@ def _loose(col: str) -> str:
 
 
 _MEASURES = ",\n    ".join(_typed(c) for c in EMISSIONS_MEASURES)
+_TEXT = ", ".join(_loose(c) for c in EMISSIONS_TEXT)
 _LOOSE = ",\n    ".join(_loose(c) for c in EMISSIONS_LOOSE_TEXT)
 
 PANEL_CTES = f"""
@@ -38,7 +40,7 @@ clock AS (
   SELECT greatest((SELECT max(landed_at) FROM co2_landing), (SELECT max(landed_at) FROM indicator_pages)) AS run_ts
 ),
 raw_emissions AS (
-  SELECT iso_code, country, subdivision,
+  SELECT {_TEXT},
     CASE WHEN year IS NULL OR year IN ({TOKENS_SQL}) THEN NULL ELSE CAST(CAST(year AS DOUBLE) AS BIGINT) END AS year,
     {_MEASURES},
     {_LOOSE},

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonfold.functions import pair_count, pearson_correlation, regression_intercept, regression_slope, safe_divide
+from carbonfold.functions import (
+    energy_profile,
+    pair_count,
+    pearson_correlation,
+    regression_intercept,
+    regression_slope,
+    safe_divide,
+)
 from carbonfold.operators.filters import reported_emissions
 from carbonfold.operators.joins import PANEL_KEY
 from carbonfold.operators.ranking import approx_rank_desc, top_k_per_group
@@ -70,11 +77,14 @@ def trend_summary(trend: DataFrame) -> DataFrame:
 
 
 def fossil_dependency(ranking: DataFrame) -> DataFrame:
-    """Each area's latest fossil share, its rank that year and its energy profile."""
+    """Each area's latest fossil share, its rank that year and its energy profile.
+
+    Of several rows of that year, the one with the greatest fossil share, then CO2, then name.
+    """
     latest = latest_per_key(
         ranking.select(
-            "country_code", "reference_year", "country_name", "fossil_share", "fossil_rank",
-            "energy_profile", "co2_mt",
+            "country_code", "reference_year", "fossil_share", "co2_mt", "country_name",
+            "fossil_rank", "energy_profile",
         ),
         "country_code",
         "reference_year",
@@ -483,6 +493,65 @@ def subnational_rollup(stg_e: DataFrame) -> DataFrame:
 # Job entry points: (session, folder of input tables) -> report.
 
 
+def emission_drivers(fact: DataFrame) -> DataFrame:
+    """Each area's CO2 change since its previous fact year, split into what drove it.
+
+    The change is the sum of three effects: more people, more GDP per person, and
+    more CO2 per unit of GDP, each the log ratio of the two years weighted by the
+    logarithmic mean of both totals. Years without a positive CO2 total and GDP
+    take no part, nor do years with contradicting rows.
+    """
+    values = F.struct("population", "gdp_usd", "co2_mt")
+    keys = (
+        fact.where("co2_mt > 0 AND gdp_usd > 0")
+        .groupBy(*PANEL_KEY)
+        .agg(F.min(values).alias("now"), F.max(values).alias("other"))
+        .where("now = other")
+        .select(*PANEL_KEY, "now")
+    )
+    both = with_previous(
+        keys, "country_code", ["reference_year"], {"before": "now", "previous_year": "reference_year"}
+    ).where("before IS NOT NULL")
+    c0, c1 = F.col("before.co2_mt"), F.col("now.co2_mt")
+    mean = F.coalesce(F.try_divide(c1 - c0, F.ln(c1) - F.ln(c0)), c0)
+
+    def effect(measure):
+        return mean * (F.ln(measure("now")) - F.ln(measure("before")))
+
+    return both.select(
+        *PANEL_KEY,
+        "previous_year",
+        (c1 - c0).alias("change_mt"),
+        effect(lambda at: F.col(f"{at}.population")).alias("population_effect_mt"),
+        effect(lambda at: F.col(f"{at}.gdp_usd") / F.col(f"{at}.population")).alias("affluence_effect_mt"),
+        effect(lambda at: F.col(f"{at}.co2_mt") / F.col(f"{at}.gdp_usd")).alias("intensity_effect_mt"),
+    )
+
+
+def carried_energy_profile(profile: DataFrame, stg_i: DataFrame) -> DataFrame:
+    """Energy profile by the latest renewable share known in each year.
+
+    The published profile takes a missing share for 0 and so calls the area
+    fossil-dependent; here the last reported share is carried forward instead.
+    """
+    wanted = profile.groupBy(*PANEL_KEY).agg(F.max("energy_profile").alias("published_profile"))
+    known = stg_i.where("renewable_energy_pct IS NOT NULL").select(
+        *PANEL_KEY, F.struct("renewable_energy_pct", F.col("reference_year").alias("source_year")).alias("known")
+    )
+    years = wanted.unionByName(known, allowMissingColumns=True).groupBy(*PANEL_KEY).agg(
+        F.max("published_profile").alias("published_profile"), F.max("known").alias("known")
+    )
+    so_far = Window.partitionBy("country_code").orderBy("reference_year")
+    carried = years.withColumn("known", F.last("known", ignorenulls=True).over(so_far))
+    return carried.where("published_profile IS NOT NULL").select(
+        *PANEL_KEY,
+        "known.renewable_energy_pct",
+        "known.source_year",
+        F.when(F.col("known").isNotNull(), energy_profile("known.renewable_energy_pct")).alias("energy_profile"),
+        "published_profile",
+    )
+
+
 def top_emitters_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_emitters(Panel.from_tables(spark, base_dir).fct_emissions)
 
@@ -585,5 +654,14 @@ def cumulative_emissions_report(spark: SparkSession, base_dir: str) -> DataFrame
     return cumulative_emissions(Panel.from_tables(spark, base_dir).stg_emissions)
 
 
+def emission_drivers_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return emission_drivers(Panel.from_tables(spark, base_dir).fct_emissions)
+
+
+def carried_energy_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = Panel.from_tables(spark, base_dir)
+    return carried_energy_profile(p.country_profile, p.stg_indicators)
+
+
 def emissions_concentration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return emissions_concentration(Panel.from_tables(spark, base_dir).fct_emissions)

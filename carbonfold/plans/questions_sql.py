@@ -54,8 +54,7 @@ FOSSIL_DEPENDENCY_SQL = _compose(
 SELECT country_code, country_name, reference_year AS latest_year, fossil_share, fossil_rank,
   energy_profile, co2_mt
 FROM (SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY reference_year DESC,
-        country_name DESC NULLS LAST, fossil_share DESC NULLS LAST, fossil_rank DESC NULLS LAST,
-        energy_profile DESC NULLS LAST, co2_mt DESC NULLS LAST) AS rn
+        fossil_share DESC NULLS LAST, co2_mt DESC NULLS LAST, country_name DESC NULLS LAST) AS rn
       FROM fct_ranking) WHERE rn = 1
 """,
 )
@@ -365,3 +364,43 @@ JOIN people b ON b.reference_year = y.reference_year
 GROUP BY y.reference_year, y.areas
 """,
 )
+
+EMISSION_DRIVERS_SQL = _compose(
+    """
+versions AS (
+  SELECT DISTINCT country_code, reference_year, population AS p, gdp_usd AS g, co2_mt AS c FROM fct_emissions
+  WHERE co2_mt > 0 AND gdp_usd > 0
+),
+plain AS (SELECT * FROM versions v WHERE 1 = (
+  SELECT count(*) FROM versions o WHERE o.country_code = v.country_code AND o.reference_year = v.reference_year)),
+steps AS (
+  SELECT n.country_code, n.reference_year, b.reference_year AS previous_year, n.p AS p1, n.g AS g1, n.c AS c1,
+    b.p AS p0, b.g AS g0, b.c AS c0, CASE WHEN n.c = b.c THEN b.c ELSE (n.c - b.c) / ln(n.c / b.c) END AS mean
+  FROM plain n JOIN plain b ON b.country_code = n.country_code AND b.reference_year = (
+    SELECT max(o.reference_year) FROM plain o
+    WHERE o.country_code = n.country_code AND o.reference_year < n.reference_year)
+)""",
+    """
+SELECT country_code, reference_year, previous_year, c1 - c0 AS change_mt, mean * ln(p1 / p0) AS population_effect_mt,
+  mean * ln((g1 / p1) / (g0 / p0)) AS affluence_effect_mt, mean * ln((c1 / g1) / (c0 / g0)) AS intensity_effect_mt
+FROM steps
+""",
+)
+
+CARRIED_ENERGY_PROFILE_SQL = _compose(
+    """
+sources AS (
+  SELECT p.country_code, p.reference_year, any_value(p.energy_profile) AS published_profile,
+    max(i.reference_year) AS source_year
+  FROM country_profile p LEFT JOIN stg_indicators i ON i.country_code = p.country_code
+    AND i.reference_year <= p.reference_year AND i.renewable_energy_pct IS NOT NULL
+  GROUP BY p.country_code, p.reference_year
+)""",
+    """
+SELECT s.country_code, s.reference_year, i.renewable_energy_pct, s.source_year,
+  CASE WHEN i.renewable_energy_pct >= 50 THEN 'high_renewable' WHEN i.renewable_energy_pct >= 20 THEN 'transitioning'
+       WHEN i.renewable_energy_pct IS NOT NULL THEN 'fossil_dependent' END AS energy_profile,
+  s.published_profile
+FROM sources s LEFT JOIN stg_indicators i ON i.country_code = s.country_code AND i.reference_year = s.source_year
+""",
+)

@@ -76,7 +76,7 @@ def _writer(name: str):
     return write_table
 
 
-def _write_layer(spark: SparkSession, wh: Warehouse, layer: str, frames: dict[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:
+def write_layer(spark: SparkSession, wh: Warehouse, layer: str, frames: dict[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:
     """Write each frame as a candidate version; return name -> (version, written frame)."""
     out = {}
     for name, df in frames.items():
@@ -95,29 +95,29 @@ def _skipped_rows(layer: str, checks: list[Check]) -> list[tuple]:
     return [(layer, c.model, c.column, c.kind, None, "skipped") for c in checks]
 
 
-def build_layer(
+def build_frames(
     spark: SparkSession,
     wh: Warehouse,
     layer: str,
     inputs: dict[str, DataFrame],
     clock: Clock,
-) -> tuple[list[tuple], bool]:
-    """Build, write and check one layer from its inputs; make it current if it passes."""
+) -> dict[str, tuple[str, DataFrame]]:
+    """Build one layer from its inputs and write it as candidate versions: name -> (version, frame)."""
     if layer == "staging":
         frames = {
             "stg_emissions": models.stg_emissions(inputs["raw_emissions"]),
             "stg_indicators": models.stg_indicators(inputs["raw_indicators"]),
         }
-        written = _write_layer(spark, wh, layer, frames)
+        written = write_layer(spark, wh, layer, frames)
     elif layer == "intermediate":
         stg_e, stg_i = inputs["stg_emissions"], inputs["stg_indicators"]
         frames = {
             "country_profile": models.country_profile(stg_e, stg_i),
             "emissions_by_source": models.emissions_by_source(stg_e),
         }
-        written = _write_layer(spark, wh, layer, frames)
+        written = write_layer(spark, wh, layer, frames)
     elif layer == "marts":
-        fact = _write_layer(
+        fact = write_layer(
             spark,
             wh,
             layer,
@@ -128,7 +128,7 @@ def build_layer(
             },
         )
         fact_df = fact["fct_emissions"][1]
-        rest = _write_layer(
+        rest = write_layer(
             spark,
             wh,
             layer,
@@ -141,6 +141,24 @@ def build_layer(
         written = {**fact, **rest}
     else:
         raise ValueError(f"unknown layer {layer!r}")
+    return written
+
+
+def build_layer(
+    spark: SparkSession,
+    wh: Warehouse,
+    layer: str,
+    inputs: dict[str, DataFrame],
+    clock: Clock,
+) -> tuple[list[tuple], bool]:
+    """Build, write and check one layer from its inputs; make it current if it passes."""
+    return check_and_publish(spark, wh, layer, build_frames(spark, wh, layer, inputs, clock))
+
+
+def check_and_publish(
+    spark: SparkSession, wh: Warehouse, layer: str, written: dict[str, tuple[str, DataFrame]]
+) -> tuple[list[tuple], bool]:
+    """Check a layer's written candidate versions; make them current if all checks pass."""
     relations = {name: df for name, (_, df) in written.items()}
     rows = _report_rows(layer, run_checks(relations, LAYER_CHECKS[layer]))
     passed = all(r[5] == "pass" for r in rows)

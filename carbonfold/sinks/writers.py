@@ -132,6 +132,24 @@ def schema_name(layer: str | None, target: str, default_schema: str) -> str:
     return layer if target == "prod" else f"dev_{layer}"
 
 
+def publish_relation(spark: SparkSession, path: str, schema: str, name: str, kind: str, schema_root: str) -> str:
+    """Publish the table folder at ``path`` in the catalog, as a 'view' or a 'table', for every session.
+
+    An earlier relation of that name is pointed to the new folder in one step;
+    its old folder stays. A new schema keeps its place under ``schema_root``.
+    """
+    relation = f"`{schema}`.`{name}`"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{schema_root}/{schema}'")
+    if kind == "view":
+        spark.sql(f"CREATE OR REPLACE VIEW {relation} AS SELECT * FROM parquet.`{path}`")
+    elif spark.catalog.tableExists(relation):
+        spark.sql(f"ALTER TABLE {relation} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(relation)
+    else:
+        spark.sql(f"CREATE TABLE {relation} USING parquet LOCATION '{path}'")
+    return relation
+
+
 def publish_view(df: DataFrame, schema: str, name: str) -> str:
     """Publish a relation as a session view named ``<schema>__<name>``."""
     view = f"{schema}__{name}"

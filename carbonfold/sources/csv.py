@@ -8,6 +8,7 @@ quoted fields are unescaped.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,34 +16,47 @@ from pyspark.sql import functions as F
 from carbonfold.schemas import EMISSIONS_LOOSE_TEXT, EMISSIONS_MEASURES, EMISSIONS_TEXT
 
 
-def header_layouts(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files below ``path``, in groups with equal header lines."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    heads = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
-    groups = heads.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
-    return sorted(row.files for row in groups.collect())
+def file_layouts(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files below ``path``, in groups with equal header lines, each with whether fields hold line breaks.
+
+    A line with an odd number of quotes begins or ends a quoted field that spans lines.
+    """
+    lines = spark.read.text(path).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")
+    )
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    first = F.when(F.col("file_block_start") == 0, F.struct("at", "value"))
+    files = lines.groupBy("file_path").agg(
+        F.min(first)["value"].alias("header"), F.max(quotes % 2 == 1).alias("broken")
+    )
+    groups = files.groupBy("header", "broken").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return sorted(([unquote(f) for f in row.files], row.broken) for row in groups.collect())
 
 
 def read_wide_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read CSV files with a header; every field is text, missing columns come back NULL.
 
     Each file's columns are found by its own header, whatever their order. A
-    field holds no line break, so a large file is read by many tasks.
+    large file is read by many tasks, unless one of its fields holds a line
+    break: only a reader that starts at the top can tell where its lines end.
 
     An unquoted empty field reads as NULL and a quoted empty field (``""``) as
     empty text; the load treats both as missing in typed columns.
     """
-    layouts = [_read_layout(spark, files, columns) for files in header_layouts(spark, path)]
+    layouts = [_read_layout(spark, files, columns, broken) for files, broken in file_layouts(spark, path)]
     if not layouts:
-        return _read_layout(spark, path, columns)
+        return _read_layout(spark, path, columns, False)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
 
 
-def _read_layout(spark: SparkSession, path: str | list[str], columns: tuple[str, ...] | None) -> DataFrame:
+def _read_layout(
+    spark: SparkSession, path: str | list[str], columns: tuple[str, ...] | None, multi_line: bool
+) -> DataFrame:
     """Files with one header line between them."""
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("emptyValue", "")
         .option("mode", "FAILFAST")

@@ -38,6 +38,8 @@ EXACT = [
     ("emissions_trend_fit", q.emissions_trend_fit_report, sql.EMISSIONS_TREND_FIT_SQL),
     ("subnational_rollup", q.subnational_rollup_report, sql.SUBNATIONAL_ROLLUP_SQL),
     ("cumulative_emissions", q.cumulative_emissions_report, sql.CUMULATIVE_EMISSIONS_SQL),
+    ("emission_drivers", q.emission_drivers_report, sql.EMISSION_DRIVERS_SQL),
+    ("carried_energy_profile", q.carried_energy_profile_report, sql.CARRIED_ENERGY_PROFILE_SQL),
     ("gini", lambda s, d: q.emissions_concentration_report(s, d).drop("top_tenth_share"), sql.EMISSIONS_GINI_SQL),
 ]
 
