@@ -47,22 +47,21 @@ class Settings:
     least_share: float = 0.01  # of a language's letters that a script must have to count as its own
 
 
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By code point: its lower case, whether it is a letter, and its script."""
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """By code point: its lower case, whether it is a letter, whether it is a mark, and its script."""
     if not _cached:
         lower = np.arange(0x110000, dtype=np.uint32)
-        letter = np.zeros(0x110000, bool)
-        for c in [*range(0x3400), *range(0xA000, 0xD7B0), *range(0xF900, 0x20000)]:
-            text = chr(c)
-            letter[c] = text.isalpha() or unicodedata.category(text)[0] == "M"
+        letter, mark = np.zeros(0x110000, bool), np.zeros(0x110000, bool)
+        for c in [*range(0x32400), *range(0xE0100, 0xE01F0)]:
+            kind = unicodedata.category(text := chr(c))[0]
+            letter[c], mark[c] = kind == "L", kind == "M"
             if letter[c] and len(small := text.lower()) == 1:
                 lower[c] = ord(small)
-        letter[0x3400:0xA000] = letter[0x20000:0x32000] = True
         script = np.zeros(0x110000, np.int8)
         for i, ranges in enumerate(SCRIPTS.values(), 1):
             for a, b in ranges:
                 script[a : b + 1] = i
-        _cached.extend((lower, letter, script))
+        _cached.extend((lower, letter, mark, script))
     return tuple(_cached)
 
 
@@ -82,12 +81,20 @@ class Words:
 
 
 def words_of(texts: list[str]) -> Words:
-    """Runs of letters, with a trigram around each letter; word ends count as blanks."""
-    lower, letter, script = _tables()
+    """Runs of letters and the marks on them, with a trigram around each; word ends count as blanks.
+
+    Marks that follow no letter, such as those that colour an emoji, are no words.
+    """
+    lower, letter, mark, script = _tables()
     codes, bounds = code_points(texts)
-    inside = letter[codes]
     new = np.zeros(len(codes) + 1, bool)
     new[bounds] = True
+    own = letter[codes]
+    inside = own | mark[codes]
+    # Letters seen before the latest place where a run may begin: a run's leading marks add none.
+    seen = np.cumsum(own)
+    before = np.maximum.accumulate(np.where(~inside | new[:-1], seen - own, 0)) if len(codes) else seen
+    inside &= seen > before
     begins = inside & ~np.r_[False, inside[:-1]] | inside & new[:-1]
     finishes = inside & (~np.r_[inside[1:], False] | new[1:])
     start, end = np.flatnonzero(begins), np.flatnonzero(finishes) + 1

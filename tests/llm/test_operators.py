@@ -168,10 +168,13 @@ def test_spans_of_mixed_texts(spark):
     rows = [(i, say(lang, 30), lang) for i, lang in enumerate(list(sound) * 20)]
     mixed = say("aa", 20) + " " + say("bb", 10)
     rows += [(100, mixed, None), (101, None, None), (102, "12 !?", "aa"), (103, "", None), (104, say("ru", 1), None)]
+    rows += [(105, "\u2764\ufe0f \u0301!", None), (106, "\u2764\ufe0f\u0434\u0438\u0306", None)]  # marks alone; marks on a letter
     got = {r.doc_id: r for r in language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert [s.lang for s in got[100].spans] == ["aa", "bb"] and got[100].lang_pred == "aa"
     assert got[100].spans[1].start == len(mixed.split(" " + mixed.split(" ")[20])[0]) + 1
     assert [got[i].lang_pred for i in (101, 102, 103, 104)] == ["und", "und", "und", "ru"]
+    assert got[105].lang_pred == "und" and not got[105].spans
+    assert got[106].lang_pred == "ru" and [(s.start, s.end) for s in got[106].spans] == [(2, 5)]
 
 
 # Benchmark passages ----------------------------------------------------------------
