@@ -7,7 +7,6 @@ checkpoint folder, never under a machine-local temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -101,12 +100,3 @@ def latest_instant(df: DataFrame, column: str):
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder for the tables of one run, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/carbonfold/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file calls can use the path in local mode."""
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -1,159 +1,101 @@
 """Structured Streaming loads: landed files are processed as they arrive.
 
-Each stream reads a landing folder with the file source, which orders new
-files by modification time and records in its checkpoint which files each
-micro-batch took. A micro-batch writes its rows into a fresh attempt folder
-and then adds a commit marker for its batch id; a batch replayed after a
-restart finds its marker and writes nothing, and an attempt that stopped
-before its marker is never read. So a restart from the checkpoint neither
-loses nor repeats a file, and nothing is ever overwritten. The tables are the
-union of the committed attempts; results that depend on all pages together
-(the newest record per key, page coverage) are computed over that union.
-
-``availableNow`` processes everything landed so far in bounded micro-batches
-and stops; a long-running deployment uses a processing-time trigger instead.
+Each stream reads a landing folder with the file source and adds its rows to a
+table with the streaming file sink. The checkpoint records which files each
+micro-batch took, the sink which files it committed, and readers of the table
+see committed files only. So a restart, also from a stop in the middle of a
+write, neither loses nor repeats a landed file, and nothing is ever overwritten.
+Results that depend on all pages together (the newest record per key, page
+coverage) are computed over the table.
+
+``availableNow`` processes everything landed so far and stops; a long-running
+deployment uses a processing-time trigger instead.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from carbonfold.plans import models
-from carbonfold.plans.loads import LoadRefused, LoadWindow, batch_records, upsert_indicators, widen_batch
+from carbonfold.plans.loads import LoadWindow, batch_records, upsert_indicators, widen_batch
 from carbonfold.schemas import LANDING_SCHEMA, PAGES_SCHEMA, RAW_EMISSIONS_SCHEMA, RAW_INDICATORS_SCHEMA
 from carbonfold.sinks.writers import align
-from carbonfold.sources.pages import coverage_from_facts, invalid_bodies, page_facts
+from carbonfold.sources.pages import coverage_from_facts, invalid_bodies, page_facts, parse_pages
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a stream reads landed files, keeps its progress and writes its batches."""
+    """Where a stream reads landed files, keeps its progress and writes its tables."""
 
     landing: str
     checkpoint: str
     output: str
 
-    def attempt_dir(self, name: str, batch_id: int) -> str:
-        return f"{self.output}/{name}/batch_id={batch_id}/attempt-{uuid.uuid4().hex[:12]}"
 
-    def commit_dir(self, name: str, batch_id: int) -> str:
-        return f"{self.output}/_commits/{name}/batch_id={batch_id}"
+def _landed(spark: SparkSession, paths: StreamPaths, schema, max_files: int | None) -> DataFrame:
+    """New landed files as a stream; ``max_files`` bounds a micro-batch, None takes all that landed."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(paths.landing)
 
-    def commits(self, name: str) -> str:
-        return f"{self.output}/_commits/{name}/*"
 
-
-def _committed(spark: SparkSession, path: str) -> list[str]:
-    try:
-        return [r[0] for r in spark.read.text(path).collect()]
-    except Exception as exc:  # nothing committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-
-
-def commit_batch(spark: SparkSession, paths: StreamPaths, name: str, batch_id: int, df: DataFrame) -> None:
-    """Write one micro-batch exactly once: a batch that already committed writes nothing."""
-    marker = paths.commit_dir(name, batch_id)
-    if _committed(spark, marker):
-        return
-    attempt = paths.attempt_dir(name, batch_id)
-    df.write.mode("errorifexists").parquet(attempt)
-    # A marker that a stop left half-written holds no row; writing adds to its folder.
-    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("append").text(marker)
-
-
-def _file_stream(
-    spark: SparkSession, folder: str, schema, fmt: str = "parquet", max_files: int = 1
-) -> DataFrame:
-    return (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("recursiveFileLookup", "true")
-        .option("latestFirst", "false")
-        .load(folder)
+def _add_to_table(rows: DataFrame, paths: StreamPaths, name: str) -> None:
+    """Append the rows of all files landed so far to the table ``name``, each file once."""
+    query = (
+        rows.writeStream.queryName(name)
+        .format("parquet")
+        .option("path", f"{paths.output}/{name}")
+        .option("checkpointLocation", f"{paths.checkpoint}/{name}")
+        .trigger(availableNow=True)
+        .start()
     )
-
-
-def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"stream {query.name or query.id} stopped: {err}")
-
-
-def _read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema) -> DataFrame:
-    """The union of the committed attempts of a stream's output ``name``."""
-    attempts = _committed(spark, paths.commits(name))
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*attempts)
 
 
 def stream_emissions_landing(
-    spark: SparkSession, paths: StreamPaths, run_ts: datetime, max_files_per_batch: int = 1
+    spark: SparkSession, paths: StreamPaths, run_ts: datetime, max_files_per_batch: int | None = None
 ) -> None:
     """Type each landed emissions file into raw emissions rows as it arrives.
 
-    A malformed typed field fails the micro-batch before it writes, which
-    stops the stream; the batch is retried from the checkpoint on restart.
+    A malformed typed field stops the stream, and nothing of its micro-batch
+    enters the table; the batch is retried from the checkpoint on restart.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(spark, paths, "raw_emissions", batch_id, models.emissions_rows(batch, run_ts))
-
-    query = (
-        _file_stream(spark, paths.landing, LANDING_SCHEMA, max_files=max_files_per_batch)
-        .writeStream.queryName("stream_emissions_landing")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{paths.checkpoint}/emissions_landing")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    lines = _landed(spark, paths, LANDING_SCHEMA, max_files_per_batch)
+    _add_to_table(models.emissions_rows(lines, run_ts), paths, "raw_emissions")
 
 
 def streamed_raw_emissions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The raw emissions table the stream has built so far."""
-    return _read_batches(spark, paths, "raw_emissions", RAW_EMISSIONS_SCHEMA)
+    return spark.read.schema(RAW_EMISSIONS_SCHEMA).parquet(f"{paths.output}/raw_emissions")
+
+
+def _refuse_invalid(pages: DataFrame) -> DataFrame:
+    """``pages``, failing at a status-200 page that ``invalid_bodies`` would set aside."""
+    checked = parse_pages(pages)
+    message = F.format_string("page %s has status 200 and an invalid body", "page_id")
+    body = F.when(F.col("_invalid"), F.raise_error(message)).otherwise(F.col("body"))
+    return checked.withColumn("body", body).select(*pages.columns)
 
 
 def stream_indicator_pages(
-    spark: SparkSession,
-    paths: StreamPaths,
-    window: LoadWindow,
-    max_files_per_batch: int = 4,
+    spark: SparkSession, paths: StreamPaths, window: LoadWindow, max_files_per_batch: int | None = None
 ) -> None:
     """Keep the in-range records of landed indicator pages as they arrive.
 
-    The load window is decided once, before the stream starts, and held. A
-    micro-batch with a status-200 page whose body is not valid JSON writes
-    those pages to the quarantine folder and stops the stream before any of
-    its records are written.
+    The load window is decided once, before the stream starts, and held.
+    Status-200 pages whose body is not valid JSON are first added to the table
+    ``quarantine``; such a page then stops the stream of records, and nothing of
+    its micro-batch enters the table.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bad = invalid_bodies(batch).select("page_id", "fetch_id", "indicator", "page", "fetched_at", "landed_at")
-        if bad.limit(1).count():
-            commit_batch(spark, paths, "quarantine", batch_id, bad)
-            raise LoadRefused(f"micro-batch {batch_id} holds status-200 pages with invalid bodies")
-        commit_batch(spark, paths, "records", batch_id, batch_records(batch, window))
-
-    query = (
-        _file_stream(spark, paths.landing, PAGES_SCHEMA, max_files=max_files_per_batch)
-        .writeStream.queryName("stream_indicator_pages")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{paths.checkpoint}/indicator_pages")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    pages = _landed(spark, paths, PAGES_SCHEMA, max_files_per_batch)
+    bad = invalid_bodies(pages).select("page_id", "fetch_id", "indicator", "page", "fetched_at", "landed_at")
+    _add_to_table(bad, paths, "quarantine")
+    _add_to_table(batch_records(_refuse_invalid(pages), window), paths, "records")
 
 
 def streamed_indicator_table(
@@ -166,36 +108,21 @@ def streamed_indicator_table(
     """
     if window.up_to_date:
         return align(existing, RAW_INDICATORS_SCHEMA)
-    records = _read_batches(
-        spark,
-        paths,
-        "records",
+    schema = (
         "page_id bigint, fetch_id bigint, indicator string, indicator_column string, fetched_at timestamp, "
-        "country_code string, country_name string, year bigint, value double",
+        "country_code string, country_name string, year bigint, value double"
     )
+    records = spark.read.schema(schema).parquet(f"{paths.output}/records")
     if records.isEmpty():
         return align(existing, RAW_INDICATORS_SCHEMA)
     return upsert_indicators(existing, widen_batch(records, run_ts))
 
 
-def stream_page_facts(spark: SparkSession, paths: StreamPaths, max_files_per_batch: int = 4) -> None:
+def stream_page_facts(spark: SparkSession, paths: StreamPaths, max_files_per_batch: int | None = None) -> None:
     """Keep one fact row per landed page (usable, declared pages, records kept, ...)."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(spark, paths, "page_facts", batch_id, page_facts(batch))
-
-    query = (
-        _file_stream(spark, paths.landing, PAGES_SCHEMA, max_files=max_files_per_batch)
-        .writeStream.queryName("stream_page_facts")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{paths.checkpoint}/page_facts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    _add_to_table(page_facts(_landed(spark, paths, PAGES_SCHEMA, max_files_per_batch)), paths, "page_facts")
 
 
 def streamed_page_coverage(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The per-fetch coverage report over every page streamed so far."""
-    attempts = _committed(spark, paths.commits("page_facts"))
-    return coverage_from_facts(spark.read.parquet(*attempts))
+    return coverage_from_facts(spark.read.parquet(f"{paths.output}/page_facts"))
