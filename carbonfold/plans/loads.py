@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -318,8 +319,8 @@ def replay_indicator_loads(
     are materialized with the UTC day of their fetch, and the day summaries
     (refused or not, latest fetch) come from one small aggregate. The
     sequential part then only filters those records and carries the per-code
-    latest years from day to day; each day's batch is checkpointed once, so
-    the final union neither re-parses pages nor grows a long lineage.
+    latest years from day to day; each day's batch is written once below one
+    folder, which a single scan reads back whatever the number of days.
     """
     day = utc_date("fetched_at")
     records = materialize(
@@ -337,7 +338,8 @@ def replay_indicator_loads(
     )
     base: DataFrame | None = align(existing, RAW_INDICATORS_SCHEMA)
     latest = materialize(existing.groupBy("country_code").agg(F.max("year").alias("latest_year")))
-    batches: list[DataFrame] = []
+    loads = new_workspace(spark, "replayed_loads")
+    loaded = False
     for row in summary:
         w_row = latest.agg(F.min("latest_year").alias("w")).collect()[0]["w"]
         window = LoadWindow(int(w_row) if w_row is not None else EMPTY_WATERMARK, current_year)
@@ -348,25 +350,26 @@ def replay_indicator_loads(
             (F.col("_day") == F.lit(row["day"]))
             & F.col("year").between(F.lit(window.from_year), F.lit(window.to_year))
         )
-        batch = materialize(align(widen_batch(day_records, stamp), RAW_INDICATORS_SCHEMA))
+        # A first load replaces the table, so what was loaded before it is left behind.
+        table = new_workspace(spark, "replayed_loads") if window.is_first_load else loads
+        own = f"{table}/{row['day']}"
+        align(widen_batch(day_records, stamp), RAW_INDICATORS_SCHEMA).write.parquet(own)
+        batch = spark.read.schema(RAW_INDICATORS_SCHEMA).parquet(own)
         if batch.isEmpty():
             continue
         per_code = batch.groupBy("country_code").agg(F.max("year").alias("latest_year"))
         if window.is_first_load:
-            base, batches = None, []
+            base, loads = None, table
             latest = materialize(per_code)
         else:
             latest = materialize(
                 latest.unionByName(per_code).groupBy("country_code").agg(F.max("latest_year").alias("latest_year"))
             )
-        batches.append(batch)
-    parts = ([base] if base is not None else []) + batches
-    if not parts:
-        return align(spark.createDataFrame([], RAW_INDICATORS_SCHEMA), RAW_INDICATORS_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        loaded = True
+    parts = [] if base is None else [base]
+    if loaded:
+        parts.append(spark.read.schema(RAW_INDICATORS_SCHEMA).parquet(f"{loads}/*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def emissions_load_counts(
