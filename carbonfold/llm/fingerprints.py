@@ -1,10 +1,14 @@
-"""Document fingerprints that keep a fixed fraction of all shingle hashes.
+"""Document fingerprints made of the hashes of a text's word shingles.
 
-A sketch holds every hash of a text's word shingles below ``2**64 / scale``.
-Because the threshold is the same for all texts, sketches of parts merge into
-the sketch of the whole by union, and the overlap of two sketches estimates how
-much of the shorter text the longer one contains, however unequal they are.
-A text none of whose hashes lies below the threshold keeps its smallest one.
+A sketch holds all of them by default, so the overlap of two sketches is the
+share of the shorter text's shingles that the longer one contains, also for
+texts of a few words. Sketches of parts merge into the sketch of the whole by
+union. A text with fewer words than a shingle is one shingle of its own, which
+no longer text has.
+
+For smaller sketches of long texts, a ``scale`` above 1 keeps only the hashes
+below ``2**64 / scale``, and the overlap becomes an estimate. A text none of
+whose hashes lies below that threshold keeps its smallest one.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from carbonfold.llm.text import parts
 
 SHINGLE_WORDS = 5
-SCALE = 8
+SCALE = 1
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
@@ -73,7 +77,7 @@ def _sketch_part(texts: list[str], size: int, scale: int) -> list[np.ndarray]:
     heads = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
     least = np.zeros(len(texts), np.uint64)
     least[doc[heads]] = np.minimum.reduceat(hashes, heads)
-    kept = (hashes < np.uint64(2**64 // scale)) | (hashes == least[doc])
+    kept = (hashes <= np.uint64((2**64 - 1) // scale)) | (hashes == least[doc])
     doc, hashes = doc[kept], hashes[kept]
     order = np.lexsort((hashes, doc))
     doc, hashes = doc[order], hashes[order]
@@ -88,7 +92,7 @@ def sketches(texts: Iterable[str | None], size: int = SHINGLE_WORDS, scale: int
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shorter text's shingles that the other has; 1 for two empty sketches."""
+    """Share of the smaller sketch's hashes that the other has; 1 for two empty sketches."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
@@ -97,7 +101,7 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
 def merged(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> np.ndarray:
     """The sketch of two texts' shingles taken together, from their sketches."""
     both = np.union1d(a, b)
-    below = both[both < np.uint64(2**64 // scale)]
+    below = both[both <= np.uint64((2**64 - 1) // scale)]
     return below if len(below) else both[:1]
 
 
@@ -119,7 +123,7 @@ def fingerprint_columns(
     size: int = SHINGLE_WORDS,
     scale: int = SCALE,
 ) -> DataFrame:
-    """Fingerprint text columns of ``df`` and estimate containment between them, row by row.
+    """Fingerprint text columns of ``df`` and measure containment between them, row by row.
 
     ``prints`` maps an output column to the text column it fingerprints; ``likeness``
     maps an output column to the two text columns it compares. Columns of ``keep``

@@ -106,6 +106,15 @@ def test_sketches_depend_on_the_words_alone():
     assert 0.3 < fingerprints.containment(alone, half) < 0.7
 
 
+def test_containment_of_short_texts_is_exact():
+    rng = random.Random(2)
+    for n in range(5, 40):
+        short, rest = words(rng, n), words(rng, 600)
+        own, inside, less = fingerprints.sketches([short, f"{rest} {short} {rest}", f"{short[:-5]} {rest}"])
+        assert len(own) == n - 4 and fingerprints.containment(own, inside) == 1
+        assert fingerprints.containment(own, less) == (n - 5) / (n - 4)
+
+
 def test_fingerprint_columns_of_odd_rows(spark):
     df = docs_frame(spark, [None, "", "one", "one two three four five six " * 400]).withColumn("copy", F.col("text"))
     out = fingerprints.fingerprint_columns(df, ["doc_id"], {"print": "text"}, {"near": ("text", "copy")}).collect()
