@@ -32,6 +32,8 @@ END_ID = 2
 FAN_IN = 32
 #: Pieces that one best-fit round of a partition holds in memory.
 ROUND_ITEMS = 500_000
+#: Bytes of pieces that a round holds, which counts when they carry their ids.
+ROUND_BYTES = 128 << 20
 #: How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -179,7 +181,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, slack: int = 0) -> DataFra
 
         for batch in batches:
             held.append(batch)
-            if sum(b.num_rows for b in held) >= ROUND_ITEMS:
+            if sum(b.num_rows for b in held) >= ROUND_ITEMS or sum(b.nbytes for b in held) >= ROUND_BYTES:
                 yield from packed()
         if held:
             yield from packed()

@@ -40,8 +40,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file()))
+    """The token ids of each piece of each document, and where it lies in training sequences."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_file(), with_ids=True))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from carbonfold.llm import packing
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -73,6 +74,21 @@ def test_packed_pieces_restore_every_document(spark):
         assert own["length"].sum() <= 16
 
 
+def test_sequences_of_the_pipeline_hold_the_ids_of_their_documents(spark):
+    texts = {i: f"document {i} " + "some words " * (i * 40) for i in range(30)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    out = corpus_pipeline.pack_sequences(spark, docs, "").toPandas()
+    read = {}
+    for _, own in out.sort_values("offset").groupby("sequence_id"):
+        sequence = np.concatenate(own["ids"].tolist())
+        assert len(sequence) <= packing.CAPACITY
+        for r in own.itertuples():
+            read[r.doc_id, r.piece] = sequence[r.offset : r.offset + r.length].tolist()
+    for i, text in texts.items():
+        ids = [x for key in sorted(read) if key[0] == i for x in read[key]]
+        assert ids == [*ENCODER.encode_ordinary(text), packing.END_ID]
+
+
 def test_underfull_bins_of_many_partitions_are_merged(spark):
     out = packed(spark, [(i, "a b c", 0) for i in range(40)], parts=40)
     assert out["sequence_id"].nunique() <= -(-out["length"].sum() // 16) + 2
