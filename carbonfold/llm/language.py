@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonfold.llm.text import bounded_sample, code_points, parts
+from carbonfold.llm.text import bounded_samples, code_points, parts
 from carbonfold.llm.viterbi import best_labels
 
 UNKNOWN = "und"
@@ -40,7 +40,7 @@ BUCKETS = 1 << 16
 
 @dataclass(frozen=True)
 class Settings:
-    """``texts`` bounds the labelled sample; ``switch`` is the penalty for changing language, in nats."""
+    """``texts`` bounds the labelled sample of each language; ``switch`` is the penalty for changing language, in nats."""
 
     texts: int = 4_000
     switch: float = 12.0
@@ -185,7 +185,9 @@ def identify(
 ) -> DataFrame:
     """(key, lang_pred, score, spans) of every row of ``docs``.
 
-    Rows with a known language where ``usable`` holds teach the model. ``spans``
+    Rows with a known language where ``usable`` holds teach the model: about
+    ``settings.texts`` of each language, and all of a language that has fewer, so
+    rare languages are learned in a corpus of any size. ``spans``
     lists the stretches of one language by code points (end exclusive).
     ``lang_pred`` is the language of most letters and ``score`` its share of
     them; a text that is NULL or has no letter gets ``und`` and 0.
@@ -193,7 +195,7 @@ def identify(
     known = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     if usable is not None:
         known = known.filter(usable)
-    sample = bounded_sample(known.select(key, text, lang), key, settings.texts)
+    sample = bounded_samples(known.select(key, text, lang), key, lang, settings.texts)
     model = train(sample.select(F.col(text).alias("text"), F.col(lang).alias("lang")), settings)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = dict(docs.dtypes)[key]

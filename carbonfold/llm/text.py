@@ -73,6 +73,20 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.filter(F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 32) < limit)
 
 
+def bounded_samples(df: DataFrame, key: str, group: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of each value of ``group``, chosen by a hash of ``key``; all rows of smaller groups.
+
+    Rows whose ``group`` is NULL are left out.
+    """
+    large = df.groupBy(group).count().filter((F.col("count") > rows) & F.col(group).isNotNull()).collect()
+    df = df.filter(F.col(group).isNotNull())
+    if not large:
+        return df
+    limits = F.create_map(*(F.lit(x) for value, total in large for x in (value, int(rows / total * 2**32))))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 32)
+    return df.filter(place < F.coalesce(F.try_element_at(limits, F.col(group)), F.lit(2**32)))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, with its lineage cut."""
     return materialize(df)

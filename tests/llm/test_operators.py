@@ -186,6 +186,18 @@ def test_spans_of_mixed_texts(spark):
     assert got[106].lang_pred == "ru" and [(s.start, s.end) for s in got[106].spans] == [(2, 5)]
 
 
+def test_rare_languages_are_learned_in_a_large_corpus(spark):
+    rng = random.Random(9)
+
+    def say(letters):
+        return " ".join("".join(rng.choices(letters, k=4)) for _ in range(30))
+
+    rows = [(i, say("abcde"), "aa") for i in range(3000)] + [(i, say("vwxyz"), "bb") for i in range(3000, 3003)]
+    df = spark.createDataFrame([*rows, (3003, say("vwxyz"), None)], "doc_id long, text string, lang string")
+    out = language.identify(df, settings=language.Settings(texts=50)).filter("doc_id >= 2990").collect()
+    assert [r.lang_pred for r in sorted(out)] == ["aa"] * 10 + ["bb"] * 4
+
+
 # Benchmark passages ----------------------------------------------------------------
 
 
