@@ -313,6 +313,25 @@ def test_perspectives_of_each_speaker(spark):
     assert ann.startswith("<|system|>\nBe kind<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\n")
 
 
+def test_later_parts_of_a_dialogue_have_context(spark):
+    """Made-up turns, numbered in hundreds, with a narrator who speaks first and then now and then."""
+    who = ["system" if i % 7 == 0 else "ab"[i % 2] for i in range(400)]
+    rows = [(1, 100 * i, who[i], f"t{i}") for i in range(400)] + [(2, i, "ab"[i % 2], f"t{i}") for i in range(60, 70)]
+    out = perspectives.perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    got = {(r.conv_id, r.assistant, r.part): r for r in out.repartition(1).collect()}
+    assert set(got) == {(1, v, p) for v in "ab" for p in range(7)} | {(2, "a", 0), (2, "b", 0)}
+    for (conv, viewer, part), r in got.items():
+        if conv == 2:
+            assert r.n_turns == 10
+            continue
+        start, end = 64 * part, min(64 * part + 64, 400)
+        scenes = [i for i in range(start) if who[i] == "system"]
+        shown = sorted({*scenes[:16], *scenes[-16:], *range(max(start - 16, 0), end)})
+        assert [int(n) for n in re.findall(r"\nt(\d+)<", r.text)] == shown and r.n_turns == end - start
+        trained = [r.text[s.start : s.end] for s in r.trained]
+        assert trained == [f"t{i}<|end|>" for i in range(start, end) if who[i] == viewer]
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule("allow", "com/"), url_filter.Rule("block", "bad.com/x/"), url_filter.Rule("block", "net/")]
     urls = ["http://A.BAD.com/x/1?q", "http://bad.com/y", "https://notbad.com/x/", "x.net/", None, "http://a.net/", "ftp://k.org"]
