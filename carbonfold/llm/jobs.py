@@ -13,6 +13,7 @@ from carbonfold.llm import (
     packing,
     personal_data,
     perspectives,
+    quality_rules,
     simhash,
     toxicity,
     url_filter,
@@ -49,6 +50,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; labels of the held-out quarter are not learned from."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scores = quality_rules.score(docs, labels, usable=share("doc_id", 4) != 2)
+    good = (F.col("score") >= 0.7).cast("int")
+    return scores.select("doc_id", (share("doc_id", 4) == 2).alias("held_out"), "score", good.alias("predicted"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document and of its spans; the held-out quarter teaches nothing."""
     found = language.identify(read_table(spark, folder, "documents"), usable=share("doc_id", 4) != 2)
