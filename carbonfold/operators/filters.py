@@ -45,5 +45,10 @@ def reported_emissions(df: DataFrame, co2: str = "co2_mt") -> DataFrame:
 
 
 def incremental_window(df: DataFrame, watermark: int, current_year: int, year: str = "year") -> DataFrame:
-    """Keep the years an incremental load takes: after the watermark up to the current year."""
+    """Keep the years an incremental load takes: after the watermark up to the current year.
+
+    Once the watermark has reached last year the table is up to date, and nothing is taken.
+    """
+    if watermark >= current_year - 1:
+        return df.limit(0)
     return df.where(F.col(year).between(F.lit(watermark + 1), F.lit(current_year)))

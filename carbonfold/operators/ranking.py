@@ -6,12 +6,8 @@ and NULL values all take 1 plus the number of non-NULL values.
 
 One exact method for groups of every size: count rows per distinct value (a
 map-side combined aggregate, so a value repeated a billion times becomes one
-row), split each group's distinct values into buckets at approximate quantiles,
-take prefix sums inside each bucket and across buckets, and join the ranks back
-by value. No task holds more than one bucket of distinct values, and the join
-back is an equi-join that adaptive execution can split when a value is hot.
-There is a bucket for each shuffle partition, so buckets shrink as a cluster is
-given more partitions for more data.
+row), count the rows above each value over ranges of values, and join the ranks
+back by value, in equi-joins that adaptive execution can split when a value is hot.
 
 Top-k questions need no full ranking: a ``rank()`` window followed by
 ``rank <= k`` is planned with a group limit before the shuffle, which keeps at
@@ -25,11 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonfold.operators.ranges import count_before
 from carbonfold.session import materialize
 
-# Rows that the small table of per-group bucket sums, which is broadcast, may have.
-MAX_BUCKET_SUMS = 2_000_000
-
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,51 +32,23 @@ def _as_col(c: str | Column) -> Column:
 def rank_desc(df: DataFrame, group: str, orderings: Sequence[tuple[str | Column, str]]) -> DataFrame:
     """Add one long rank column per ``(value, name)`` ordering, highest value first.
 
-    The input is materialized once in the shared checkpoint folder, because
-    every ordering reads it several times. ``group`` must have few distinct
-    values, such as years: more than ``MAX_BUCKET_SUMS`` group buckets are refused.
+    All orderings are counted together. ``df`` is read once for the counts and
+    once for the result, so save it first if it is costly to build.
     """
-    values = [(f"_{name}_v", _as_col(value).cast("double"), name) for value, name in orderings]
-    base = materialize(df.select("*", *[expr.alias(v) for v, expr, _ in values]))
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / buckets for i in range(1, buckets + 1)]
-    stats = materialize(
-        base.groupBy(group).agg(
-            *[F.count(v).alias(f"{v}_n") for v, _, _ in values],
-            *[F.percentile_approx(v, probs, max(10_000, 20 * buckets)).alias(f"{v}_q") for v, _, _ in values],
-        )
-    )
-    if stats.count() * buckets > MAX_BUCKET_SUMS:
-        raise ValueError(f"too many values of {group} to rank within each")
-    stats = F.broadcast(stats)
-    out = base.join(stats.select(group, *[f"{v}_n" for v, _, _ in values]), group, "left")
-    for v, _, name in values:
-        out = out.join(_rank_table(base, stats, group, v, name), [group, v], "left")
-    ranked = [
-        F.when(F.col(v).isNull(), F.lit(1) + F.coalesce(F.col(f"{v}_n"), F.lit(0)))
-        .otherwise(F.col(name))
-        .cast("long")
-        .alias(name)
-        for v, _, name in values
-    ]
-    return out.select(*df.columns, *ranked)
-
-
-def _rank_table(base: DataFrame, stats: DataFrame, group: str, v: str, name: str) -> DataFrame:
-    """Rank of every distinct non-NULL value of ``v`` within its group: (group, v, rank)."""
-    counts = base.where(F.col(v).isNotNull()).groupBy(group, v).agg(F.count(F.lit(1)).alias("_n"))
-    # Bucket 0 holds the greatest values; equal values always share a bucket.
-    bucketed = counts.join(stats.select(group, F.col(f"{v}_q").alias("_q")), group).select(
-        group, v, "_n", F.size(F.filter("_q", lambda q: q > F.col(v))).alias("_b")
-    )
-    inside = Window.partitionBy(group, "_b").orderBy(F.col(v).desc())
-    local = bucketed.withColumn("_above", F.sum("_n").over(inside) - F.col("_n"))
-    per_bucket = bucketed.groupBy(group, "_b").agg(F.sum("_n").alias("_bn"))
-    across = Window.partitionBy(group).orderBy("_b")
-    offsets = per_bucket.withColumn("_off", F.sum("_bn").over(across) - F.col("_bn")).drop("_bn")
-    return local.join(F.broadcast(offsets), [group, "_b"]).select(
-        group, v, (F.lit(1) + F.col("_off") + F.col("_above")).cast("long").alias(name)
+    values = {name: _as_col(value).cast("double") for value, name in orderings}
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("_of"), v.alias("_value")) for n, v in values.items()]))
+    counts = (
+        df.select(F.col(group).alias("_group"), each.alias("_o"))
+        .groupBy("_o._of", "_group", "_o._value")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    above = count_before(counts, ["_of", "_group"], F.col("_value").desc_nulls_last(), "_n", "_above")
+    out = df.withColumns({f"_{name}_value": v for name, v in values.items()})
+    for name in values:
+        ranks = above.where(F.col("_of") == name).select("_group", "_value", (F.col("_above") + 1).alias(name))
+        same = F.col(group).eqNullSafe(F.col("_group")) & F.col(f"_{name}_value").eqNullSafe(F.col("_value"))
+        out = out.join(ranks, same, "left").drop("_group", "_value")
+    return out.select(*df.columns, *values)
 
 
 def approx_rank_desc(

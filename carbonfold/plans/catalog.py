@@ -20,7 +20,7 @@ from carbonfold.plans.panel import Panel, run_clock
 from carbonfold.plans.quality import INTERMEDIATE_CHECKS, MART_CHECKS, STAGING_CHECKS
 from carbonfold.plans.refresh import LAYER_CHECKS
 from carbonfold.session import new_workspace
-from carbonfold.sinks.writers import publish_view, schema_name, write_table
+from carbonfold.sinks.writers import publish_version, publish_view, read_current, schema_name
 from carbonfold.sources.pages import all_page_records, page_records
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
@@ -54,10 +54,11 @@ def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def overwrite_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full refresh: write the typed emissions rows as a new table folder and read them back."""
-    path = f"{new_workspace(spark, 'overwrite_sink')}/raw_emissions"
-    write_table(_panel(spark, base_dir).raw_emissions, path)
-    return spark.read.parquet(path)
+    """Full refresh: the typed emissions rows replace a table that holds the landed text, data and schema."""
+    root = f"{new_workspace(spark, 'overwrite_sink')}/raw_emissions"
+    publish_version(spark, read_landing(spark, base_dir), root)
+    publish_version(spark, _panel(spark, base_dir).raw_emissions, root)
+    return read_current(spark, root)
 
 
 def view_sink(spark: SparkSession, base_dir: str) -> DataFrame:

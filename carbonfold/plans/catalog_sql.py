@@ -21,6 +21,7 @@ KEEP_OBSERVED_RECORDS_SQL = over_pages(
 KEEP_ISO3_CODES_SQL = over_pages("SELECT * FROM page_records WHERE length(country_code) = 3")
 INCREMENTAL_WINDOW_SQL = over_pages(
     "SELECT * FROM page_records WHERE year BETWEEN (SELECT watermark + 1 FROM wm) AND (SELECT current_year FROM wm)"
+    " AND (SELECT watermark < current_year - 1 FROM wm)"
 )
 ENRICH_LEFT_JOIN_SQL = with_ctes(
     "",

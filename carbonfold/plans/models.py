@@ -36,8 +36,9 @@ from carbonfold.operators.filters import (
     year_floor,
 )
 from carbonfold.operators.joins import enrich_left_join, fact_inner_join
+from carbonfold.operators.ranges import previous_over_ranges
 from carbonfold.operators.ranking import rank_desc
-from carbonfold.operators.windows import latest_per_key, with_previous
+from carbonfold.operators.windows import latest_per_key
 from carbonfold.schemas import (
     EMISSIONS_LOOSE_TEXT,
     EMISSIONS_MEASURES,
@@ -81,8 +82,8 @@ FACT_COLUMNS = (
 )
 
 
-def emissions_rows(landing: DataFrame, run_ts: datetime) -> DataFrame:
-    """Type the landed emissions lines into raw emissions rows.
+def typed_lines(landing: DataFrame) -> DataFrame:
+    """Type the landed emissions lines.
 
     Lines without an area code (regional aggregates) are dropped; repeated
     lines stay repeated. Measures become doubles and the year a whole number;
@@ -100,10 +101,19 @@ def emissions_rows(landing: DataFrame, run_ts: datetime) -> DataFrame:
         strict_whole_number("year", "year").alias("year"),
         *[strict_double(c, c).alias(c) for c in EMISSIONS_MEASURES],
         *[text(c) for c in EMISSIONS_LOOSE_TEXT],
-        F.lit(run_ts).cast("timestamp").alias("_ingested_at"),
     )
 
 
+def stamped(typed: DataFrame, run_ts: datetime) -> DataFrame:
+    """Typed lines with the time of their load."""
+    return typed.withColumn("_ingested_at", F.lit(run_ts).cast("timestamp"))
+
+
+def emissions_rows(landing: DataFrame, run_ts: datetime) -> DataFrame:
+    """Raw emissions rows: the typed lines, stamped with the time of their load."""
+    return stamped(typed_lines(landing), run_ts)
+
+
 def stg_emissions(raw_emissions: DataFrame) -> DataFrame:
     """Typed, renamed emissions of real areas from 1990; copies stay."""
     real = year_floor(drop_pseudo_codes(raw_emissions, "iso_code"), "year")
@@ -246,11 +256,17 @@ def trend_rows(fact: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     chunks of at most ``copy_chunk``, which are dealt over the tasks first.
     """
     distinct = fact.select(*TREND_COLUMNS).groupBy(*TREND_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    order = [F.col("reference_year")] + [
-        F.col(c).asc_nulls_first()
-        for c in ("co2_mt", "fossil_share", "emission_id", "country_name", "gdp_per_capita_usd", "energy_profile", "updated_at")
-    ]
-    prev = with_previous(
+    order = (
+        "reference_year",
+        "co2_mt",
+        "fossil_share",
+        "emission_id",
+        "country_name",
+        "gdp_per_capita_usd",
+        "energy_profile",
+        "updated_at",
+    )
+    prev = previous_over_ranges(
         distinct,
         "country_code",
         order,

@@ -1,8 +1,9 @@
 """The panel as one object: raw inputs in, every layer as a lazy DataFrame.
 
 ``Panel.from_tables`` reads the landed emissions lines and the raw indicator
-table under a base folder; each layer property builds on the ones before it,
-so asking for ``fct_ranking`` plans the whole chain from the scans. The
+table under a base folder, each only when a layer needs it; each layer property
+builds on the ones before it, so asking for ``fct_ranking`` plans the whole
+chain from the scans of the typed tables. The
 ``*_table`` functions at the bottom are the job entry points, each taking a
 session and the folder holding the input tables.
 """
@@ -15,7 +16,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonfold.operators.joins import PANEL_KEY
 from carbonfold.plans import models
+from carbonfold.plans.landed import FileState, written_once
 from carbonfold.session import latest_instant, materialize, new_workspace
 from carbonfold.sinks.writers import clustered_table
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
@@ -86,11 +89,7 @@ class Panel:
 
         Without a clock the run is stamped with the newest landing time.
         """
-        landing = read_landing(spark, base_dir)
-        clock = clock or run_clock(spark, base_dir)
-        # Typed once, in every field: a malformed one fails all that is built on it, as it fails the load.
-        raw = materialize(models.emissions_rows(landing, clock.run_ts))
-        return Panel(raw, read_indicators_landed(spark, base_dir), clock)
+        return LandedPanel(spark, base_dir, clock)
 
     def materialize_fact(self) -> Panel:
         """Materialize the fact once in the shared checkpoint folder for jobs that read it
@@ -135,6 +134,46 @@ class Panel:
         return models.dim_country(self.country_profile, self.clock.run_ts)
 
 
+class LandedPanel(Panel):
+    """The layers over the tables landed under a folder; what a layer does not need is not read."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, clock: Clock | None = None):
+        self.spark, self.base_dir = spark, base_dir
+        if clock:
+            self.__dict__["clock"] = clock
+
+    @cached_property
+    def clock(self) -> Clock:
+        return run_clock(self.spark, self.base_dir)
+
+    @cached_property
+    def _landing(self) -> tuple[DataFrame, FileState]:
+        landing = read_landing(self.spark, self.base_dir)
+        return landing, FileState.of(landing)
+
+    @property
+    def _buckets(self) -> int:
+        return self._landing[1].buckets(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+    @cached_property
+    def raw_emissions(self) -> DataFrame:
+        """The typed landing. A malformed field fails it, and with it all that is built on it."""
+        typed = written_once(*self._landing, "typed_emissions", ["iso_code", "year"], self._buckets, models.typed_lines)
+        return models.stamped(typed, self.clock.run_ts)
+
+    @cached_property
+    def raw_indicators(self) -> DataFrame:
+        return read_indicators_landed(self.spark, self.base_dir)
+
+    @cached_property
+    def country_profile(self) -> DataFrame:
+        raw = self.raw_indicators
+        staged = written_once(
+            raw, FileState.of(raw), "staged_indicators", PANEL_KEY, self._buckets, models.stg_indicators
+        )
+        return models.country_profile(self.stg_emissions, staged)
+
+
 def raw_emissions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return Panel.from_tables(spark, base_dir).raw_emissions
 

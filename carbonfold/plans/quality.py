@@ -8,6 +8,8 @@ gathers a large group into one task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ from carbonfold.operators.checks import (
     run_checks,
     unique,
 )
-from carbonfold.operators.filters import positive_population
+from carbonfold.operators.filters import drop_missing_code, positive_population
 from carbonfold.operators.joins import PANEL_KEY
 from carbonfold.operators.windows import with_previous
 from carbonfold.plans import models
 from carbonfold.plans.loads import LoadWindow, batch_records, load_window, winning_records
-from carbonfold.plans.panel import Panel
+from carbonfold.plans.panel import Panel, run_clock
 from carbonfold.schemas import FRESHNESS_HOURS, INDICATOR_COLUMNS, LANDING_META
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
@@ -92,15 +94,10 @@ def mart_relations(panel: Panel, fact: DataFrame | None = None) -> dict[str, Dat
     }
 
 
-def source_freshness(panel: Panel, raw_indicators: DataFrame) -> DataFrame:
+def source_freshness(raw_emissions: DataFrame, raw_indicators: DataFrame, as_of: datetime) -> DataFrame:
     """Pass, warn or error for the age of each raw source's newest load time."""
-    spark = raw_indicators.sparkSession
-    return freshness(
-        spark,
-        {"emissions": panel.raw_emissions, "indicators": raw_indicators},
-        FRESHNESS_HOURS,
-        panel.clock.as_of,
-    )
+    sources = {"emissions": raw_emissions, "indicators": raw_indicators}
+    return freshness(raw_indicators.sparkSession, sources, FRESHNESS_HOURS, as_of)
 
 
 def range_failing_rows(panel: Panel) -> DataFrame:
@@ -303,8 +300,10 @@ def check_marts_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_freshness_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    panel = Panel.from_tables(spark, base_dir)
-    return source_freshness(panel, panel.raw_indicators)
+    """Freshness right after an emissions load; only the codes of the landed lines are read."""
+    clock = run_clock(spark, base_dir)
+    loaded = models.stamped(drop_missing_code(read_landing(spark, base_dir), "iso_code"), clock.run_ts)
+    return source_freshness(loaded, read_indicators_landed(spark, base_dir), clock.as_of)
 
 
 def check_failing_rows_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carbonfold.operators.joins import PANEL_KEY
 from carbonfold.plans import models
-from carbonfold.plans.loads import emissions_field_rejects, failing_fields
+from carbonfold.plans.loads import failing_fields
 from carbonfold.plans.panel import Clock, Panel, run_clock
 from carbonfold.plans.quality import range_failing_rows
 from carbonfold.plans.refresh import ChecksFailed, Warehouse, check_and_publish, refresh_layers, write_layer
@@ -33,6 +33,18 @@ def keys_held_back(panel: Panel) -> DataFrame:
     return out_of_range.unionByName(contradicting).distinct()
 
 
+def lines_set_aside(landing: DataFrame) -> DataFrame:
+    """The whole landed lines with malformed fields, each with those fields as its reason."""
+    named = F.transform(failing_fields(), lambda f: F.concat(f["field"], F.lit(" is "), f["value"]))
+    return landing.withColumn("reason", F.array_join(named, "; ")).where("reason <> ''")
+
+
+def rows_set_aside(staged: DataFrame, held: DataFrame) -> DataFrame:
+    """The whole staged rows of the keys held back, each with all reasons of its key."""
+    reasons = held.groupBy(*PANEL_KEY).agg(F.array_join(F.sort_array(F.collect_set("reason")), "; ").alias("reason"))
+    return staged.join(reasons, PANEL_KEY).select(*staged.columns, "reason")
+
+
 def refresh_with_quarantine(
     spark: SparkSession, landing: DataFrame, raw_indicators: DataFrame, wh: Warehouse, clock: Clock
 ) -> DataFrame:
@@ -40,17 +52,20 @@ def refresh_with_quarantine(
 
     What is set aside is written to the warehouse's ``quarantine`` tables.
     """
-    publish_version(spark, emissions_field_rejects(landing), wh.table_root("quarantine", "emissions_fields"))
+    publish_version(spark, lines_set_aside(landing), wh.table_root("quarantine", "emissions_lines"))
     clean = landing.where(F.size(failing_fields()) == 0)
     panel = Panel(materialize(models.emissions_rows(clean, clock.run_ts)), raw_indicators, clock)
     held_root = wh.table_root("quarantine", "keys")
     publish_version(spark, keys_held_back(panel), held_root)
-    held = read_current(spark, held_root).select(*PANEL_KEY).distinct()
+    reasons = read_current(spark, held_root)
+    held = reasons.select(*PANEL_KEY).distinct()
 
     staging = {
         "stg_emissions": panel.stg_emissions.distinct(),
         "stg_indicators": panel.stg_indicators,
     }
+    for name, df in staging.items():
+        publish_version(spark, rows_set_aside(df, reasons), wh.table_root("quarantine", name))
     kept = {name: df.join(held, PANEL_KEY, "left_anti").select(*df.columns) for name, df in staging.items()}
     report, passed = check_and_publish(spark, wh, "staging", write_layer(spark, wh, "staging", kept))
     if passed:

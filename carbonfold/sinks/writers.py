@@ -62,6 +62,17 @@ def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None
     )
 
 
+def bucketed_table(df: DataFrame, path: str, name: str, keys: Sequence[str], buckets: int) -> None:
+    """Write ``df`` below ``path`` as the catalog table ``name``, hashed into buckets by ``keys``.
+
+    Tables with as many buckets over the same keys join on them without a shuffle.
+    Rows are brought together by key first, for few files; a very frequent key is
+    split over several tasks, and so over several files of its bucket.
+    """
+    gathered = df.hint("rebalance", *keys)
+    gathered.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).format("parquet").saveAsTable(name)
+
+
 def _stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 

@@ -37,10 +37,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON may repeat a key
     ok = F.col("http_status") == F.lit(200)
-    # The parser stops after the first value. As the only element of an array, it must end the text.
-    inside = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    alone = F.size(F.try_variant_get(inside, "$", "array<variant>")) == 1
-    parsed = pages.withColumn("_ok", ok).withColumn("_doc", F.when(ok & alone, F.try_parse_json("body")))
+    # The parser stops after the first value of a text. With the body's own hash behind it in an array,
+    # any text after the body's value, a closing bracket too, leaves something other than the two.
+    mark = F.xxhash64("body")
+    both = F.when(ok, F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), mark.cast("string"), F.lit("]"))))
+    marked = (F.size(F.try_variant_get("_both", "$", "array<variant>")) == 2) & (
+        F.try_variant_get("_both", "$[1]", "bigint") == mark
+    )
+    value = F.when(marked, F.try_variant_get("_both", "$[0]", "variant"))
+    parsed = pages.withColumn("_ok", ok).withColumn("_both", both).withColumn("_doc", value).drop("_both")
     return parsed.withColumn("_invalid", F.col("_ok") & F.col("_doc").isNull()).withColumn(
         "_records", F.try_variant_get("_doc", "$[1]", "array<variant>")
     )

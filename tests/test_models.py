@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from carbonfold.plans import models, models_sql
 from carbonfold.plans.panel import Panel
@@ -29,10 +31,17 @@ def test_model_matches_sql(spark, request, which, name, sql):
     assert_matches_sql(getattr(panel, name), sql, base)
 
 
-def test_counting_ranks_equal_window_ranks(spark, sf001):
+def test_ranking_equals_plain_rank_windows(spark, sf001):
     panel = Panel.from_tables(spark, sf001)
-    by_window = models.fct_ranking(panel.fct_emissions, panel.clock.run_ts, "window")
-    by_counting = models.fct_ranking(panel.fct_emissions, panel.clock.run_ts, "counting")
-    a = by_window.exceptAll(by_counting).count()
-    b = by_counting.exceptAll(by_window).count()
-    assert a == 0 and b == 0
+    fact = panel.fct_emissions
+    by_window = fact
+    for name, value in (
+        ("co2_rank", F.col("co2_mt")),
+        ("co2_per_capita_rank", F.try_divide("co2_mt", "population")),
+        ("fossil_rank", F.col("fossil_share")),
+    ):
+        order = Window.partitionBy("reference_year").orderBy(value.desc_nulls_last())
+        by_window = by_window.withColumn(name, F.rank().over(order).cast("long"))
+    ranking = models.fct_ranking(fact, panel.clock.run_ts)
+    by_window = by_window.select(*ranking.columns)
+    assert by_window.exceptAll(ranking).isEmpty() and ranking.exceptAll(by_window).isEmpty()

@@ -116,4 +116,10 @@ def test_dirty_rows_are_held_back_and_the_rest_is_published(spark, tmp_path):
     assert len(out) == 4
     held = read_current(spark, wh.table_root("quarantine", "keys")).collect()
     assert {(r["country_code"], r["reference_year"]) for r in held} == {("BBB", 1991), ("CCC", 1990)}
-    assert read_current(spark, wh.table_root("quarantine", "emissions_fields")).count() == 1
+    aside = {n: read_current(spark, wh.table_root("quarantine", n)) for n in ("emissions_lines", "stg_emissions", "stg_indicators")}
+    (line,) = aside["emissions_lines"].collect()
+    assert (line["iso_code"], line["gdp"], line["reason"]) == ("AAA", "12x", "gdp is 12x")
+    assert set(lines.columns) < set(aside["emissions_lines"].columns)
+    rows = {(r["country_code"], r["co2_mt"]): r["reason"] for r in aside["stg_emissions"].collect()}
+    assert set(rows) == {("BBB", 1.0), ("CCC", 5.0), ("CCC", 6.0)}
+    assert rows["CCC", 5.0] == "stg_emissions has different rows"
