@@ -13,6 +13,7 @@ selections reach the Parquet scans.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -82,8 +83,8 @@ FACT_COLUMNS = (
 )
 
 
-def typed_lines(landing: DataFrame) -> DataFrame:
-    """Type the landed emissions lines.
+def typed_lines(landing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Type the landed emissions lines, with the columns of ``keep`` as they are.
 
     Lines without an area code (regional aggregates) are dropped; repeated
     lines stay repeated. Measures become doubles and the year a whole number;
@@ -101,6 +102,7 @@ def typed_lines(landing: DataFrame) -> DataFrame:
         strict_whole_number("year", "year").alias("year"),
         *[strict_double(c, c).alias(c) for c in EMISSIONS_MEASURES],
         *[text(c) for c in EMISSIONS_LOOSE_TEXT],
+        *keep,
     )
 
 

@@ -35,15 +35,18 @@ _MEASURES = ",\n    ".join(_typed(c) for c in EMISSIONS_MEASURES)
 _TEXT = ", ".join(_loose(c) for c in EMISSIONS_TEXT)
 _LOOSE = ",\n    ".join(_loose(c) for c in EMISSIONS_LOOSE_TEXT)
 
+# All fields of a landed line as the load types them.
+TYPED_FIELDS_SQL = f"""{_TEXT},
+    CASE WHEN year IS NULL OR year IN ({TOKENS_SQL}) THEN NULL ELSE CAST(CAST(year AS DOUBLE) AS BIGINT) END AS year,
+    {_MEASURES},
+    {_LOOSE}"""
+
 PANEL_CTES = f"""
 clock AS (
   SELECT greatest((SELECT max(landed_at) FROM co2_landing), (SELECT max(landed_at) FROM indicator_pages)) AS run_ts
 ),
 raw_emissions AS (
-  SELECT {_TEXT},
-    CASE WHEN year IS NULL OR year IN ({TOKENS_SQL}) THEN NULL ELSE CAST(CAST(year AS DOUBLE) AS BIGINT) END AS year,
-    {_MEASURES},
-    {_LOOSE},
+  SELECT {TYPED_FIELDS_SQL},
     (SELECT run_ts FROM clock) AS _ingested_at
   FROM co2_landing
   WHERE iso_code IS NOT NULL AND iso_code NOT IN ({TOKENS_SQL})

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonfold.operators.joins import PANEL_KEY
 from carbonfold.plans import models
 from carbonfold.plans.landed import FileState, written_once
+from carbonfold.schemas import LANDING_META
 from carbonfold.session import latest_instant, materialize, new_workspace
 from carbonfold.sinks.writers import clustered_table
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
@@ -155,11 +156,23 @@ class LandedPanel(Panel):
     def _buckets(self) -> int:
         return self._landing[1].buckets(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
+    @cached_property
+    def typed_lines(self) -> DataFrame:
+        """The typed landing, with each line's file, number and landing time.
+
+        A malformed field fails it, and with it all that is built on it.
+        """
+        return written_once(
+            *self._landing,
+            "typed_emissions",
+            ["iso_code", "year"],
+            self._buckets,
+            lambda landing: models.typed_lines(landing, LANDING_META),
+        )
+
     @cached_property
     def raw_emissions(self) -> DataFrame:
-        """The typed landing. A malformed field fails it, and with it all that is built on it."""
-        typed = written_once(*self._landing, "typed_emissions", ["iso_code", "year"], self._buckets, models.typed_lines)
-        return models.stamped(typed, self.clock.run_ts)
+        return models.stamped(self.typed_lines.drop(*LANDING_META), self.clock.run_ts)
 
     @cached_property
     def raw_indicators(self) -> DataFrame:

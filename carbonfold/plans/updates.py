@@ -1,24 +1,28 @@
-"""Bring the published emissions fact up to date with what landed since the last run.
+"""Bring the published marts up to date with what landed since the last run.
 
-Only the keys that late lines or changed indicators touch are built again; the
-rest of the fact is copied as published.
+Only what late lines or changed indicators touch is built again: the fact rows of
+the keys they name, the trend and the dimension of those keys' areas, and the
+ranking of their years. The rest is copied as published.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonfold.operators.joins import PANEL_KEY
+from carbonfold.operators.windows import with_previous
 from carbonfold.plans import models
 from carbonfold.plans.loads import LoadRefused, load_indicators
 from carbonfold.plans.panel import run_clock
 from carbonfold.plans.refresh import MART_CLUSTERING, Warehouse
 from carbonfold.plans.schedule import last_due
 from carbonfold.session import latest_instant, materialize, new_workspace
-from carbonfold.sinks.writers import clustered_table, publish_version, read_current
+from carbonfold.sinks.writers import clustered_table, publish_version, read_current, write_table
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
 
@@ -58,7 +62,27 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return keys.where("differs").drop("differs")
 
 
-def update_fact(
+@dataclass(frozen=True)
+class FactUpdate:
+    """The fact as published and as updated, with what lies behind the difference."""
+
+    published: DataFrame
+    updated: DataFrame
+    rebuilt: DataFrame  # the updated rows of the touched keys
+    touched: DataFrame
+    profile_before: DataFrame
+    profile_after: DataFrame
+
+
+def publish_mart(spark: SparkSession, wh: Warehouse, name: str, mart: DataFrame) -> DataFrame:
+    """Make ``mart`` the current version of the table ``name``, clustered as that mart is; read it back."""
+    root, keys = wh.table_root("marts", name), MART_CLUSTERING.get(name)
+    writer = (lambda df, path: clustered_table(df, path, keys)) if keys else write_table
+    publish_version(spark, mart, root, writer=writer)
+    return read_current(spark, root)
+
+
+def publish_updated_fact(
     spark: SparkSession,
     landing: DataFrame,
     before: DataFrame,
@@ -66,40 +90,129 @@ def update_fact(
     wh: Warehouse,
     last_run: datetime,
     run_ts: datetime,
-) -> DataFrame:
-    """Publish the fact as of ``last_run`` and then the updated one; every key added or changed.
+) -> FactUpdate:
+    """Publish the fact as of ``last_run`` and then the updated one.
 
     ``before`` and ``after`` are the raw indicators at the last run and now.
     """
-    root = wh.table_root("marts", "fct_emissions")
-
-    def publish(fact: DataFrame) -> DataFrame:
-        publish_version(spark, fact, root, writer=lambda df, p: clustered_table(df, p, MART_CLUSTERING["fct_emissions"]))
-        return read_current(spark, root)
-
     late = F.col("landed_at") >= F.lit(last_run)
     old_lines = materialize(models.emissions_rows(landing.where(~late), last_run))
     new_lines = materialize(models.emissions_rows(landing.where(late), run_ts))
     stg_old, stg_new = models.stg_emissions(old_lines), models.stg_emissions(new_lines)
     stg_before, stg_after = models.stg_indicators(before), models.stg_indicators(after)
-    published = publish(_fact(stg_old, stg_before, last_run))
+    published = publish_mart(spark, wh, "fct_emissions", _fact(stg_old, stg_before, last_run))
 
     touched = materialize(touched_keys(stg_new, stg_before, stg_after))
-    again = stg_old.unionByName(stg_new).join(touched, PANEL_KEY, "left_semi")
-    rebuilt = materialize(_fact(again, stg_after, run_ts))
-    publish(published.join(touched, PANEL_KEY, "left_anti").select(*published.columns).unionByName(rebuilt))
-    return fact_changes(published.join(touched, PANEL_KEY, "left_semi"), rebuilt)
+    staged = stg_old.unionByName(stg_new)
+    rebuilt = materialize(_fact(staged.join(touched, PANEL_KEY, "left_semi"), stg_after, run_ts))
+    rest = published.join(touched, PANEL_KEY, "left_anti").select(*published.columns)
+    updated = publish_mart(spark, wh, "fct_emissions", rest.unionByName(rebuilt))
+    profiles = models.country_profile(stg_old, stg_before), models.country_profile(staged, stg_after)
+    return FactUpdate(published, updated, rebuilt, touched, *profiles)
 
 
-def update_fact_table(spark: SparkSession, base_dir: str, last_run: datetime | None = None) -> DataFrame:
-    """The fact's changes since ``last_run``, by default the last one due before the newest emissions line."""
+def update_fact(*args) -> DataFrame:
+    """Publish the updated fact, see ``publish_updated_fact``; every key added or changed."""
+    update = publish_updated_fact(*args)
+    return fact_changes(update.published.join(update.touched, PANEL_KEY, "left_semi"), update.rebuilt)
+
+
+def rebuilt_where(
+    published: DataFrame, touched: DataFrame, key: str, rebuild: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``published`` with the rows of the touched ``key`` values built again by ``rebuild``."""
+    return published.join(touched, key, "left_anti").select(*published.columns).unionByName(rebuild(touched))
+
+
+def ranked_figures(ranking: DataFrame) -> DataFrame:
+    """Rank, change since the previous fact year and profile of each area and year; copies count once."""
+    keys = ranking.groupBy(*PANEL_KEY).agg(
+        F.min("co2_rank").alias("rank"), F.max("co2_mt").alias("_co2"), F.max("energy_profile").alias("profile")
+    )
+    years = with_previous(keys, "country_code", ["reference_year"], {"_before": "_co2"})
+    return years.select(*PANEL_KEY, "rank", (F.col("_co2") - F.col("_before")).alias("yoy_mt"), "profile")
+
+
+def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every area and year of the ranking ``new`` that ``old`` lacks or whose figures differ, with both."""
+    figures = ("rank", "yoy_mt", "profile")
+    before, after = (
+        ranked_figures(df).select(
+            *PANEL_KEY, F.lit(True).alias(f"in_{side}"), *[F.col(c).alias(f"{side}_{c}") for c in figures]
+        )
+        for side, df in (("old", old), ("new", new))
+    )
+    both = after.join(before, PANEL_KEY, "left")
+    same = F.col("in_old").isNotNull()
+    for c in figures:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return both.where(~same).select(
+        *PANEL_KEY,
+        F.when(F.col("in_old"), "changed").otherwise("added").alias("change"),
+        *[f"{side}_{c}" for c in figures for side in ("old", "new")],
+    )
+
+
+def update_marts(
+    spark: SparkSession,
+    landing: DataFrame,
+    before: DataFrame,
+    after: DataFrame,
+    wh: Warehouse,
+    last_run: datetime,
+    run_ts: datetime,
+) -> DataFrame:
+    """Publish all marts as of ``last_run`` and then the updated ones; every ranked figure that moved.
+
+    ``before`` and ``after`` are the raw indicators at the last run and now. A late line, even a copy,
+    can move the ranks of its whole year, but those of no other.
+    """
+    update = publish_updated_fact(spark, landing, before, after, wh, last_run, run_ts)
+    trend = publish_mart(spark, wh, "fct_trend", models.fct_trend(update.published))
+    ranking = publish_mart(spark, wh, "fct_ranking", models.fct_ranking(update.published, last_run))
+    dimension = publish_mart(spark, wh, "dim_country", models.dim_country(update.profile_before, last_run))
+
+    areas = materialize(update.touched.select("country_code").distinct())
+    years = materialize(update.touched.select("reference_year").distinct())
+
+    def trend_of(codes: DataFrame) -> DataFrame:
+        return models.fct_trend(update.updated.join(codes, "country_code", "left_semi"))
+
+    def ranking_of(own: DataFrame) -> DataFrame:
+        return models.fct_ranking(update.updated.join(own, "reference_year", "left_semi"), run_ts)
+
+    def dimension_of(codes: DataFrame) -> DataFrame:
+        keys = codes.withColumnRenamed("country_key", "country_code")
+        return models.dim_country(update.profile_after.join(keys, "country_code", "left_semi"), run_ts)
+
+    publish_mart(spark, wh, "fct_trend", rebuilt_where(trend, areas, "country_code", trend_of))
+    new_ranking = publish_mart(spark, wh, "fct_ranking", rebuilt_where(ranking, years, "reference_year", ranking_of))
+    codes = areas.withColumnRenamed("country_code", "country_key")
+    publish_mart(spark, wh, "dim_country", rebuilt_where(dimension, codes, "country_key", dimension_of))
+    return figure_changes(ranking, new_ranking)
+
+
+def _since_last_run(
+    spark: SparkSession, base_dir: str, last_run: datetime | None, update: Callable[..., DataFrame]
+) -> DataFrame:
+    """Run ``update`` over the landed tables, with the indicator load that is due."""
     landing, existing = read_landing(spark, base_dir), read_indicators_landed(spark, base_dir)
     clock = run_clock(spark, base_dir)
     last_run = last_run or last_due(latest_instant(landing, "landed_at") or clock.run_ts)
-    wh = Warehouse(new_workspace(spark, "update_fact"))
+    wh = Warehouse(new_workspace(spark, update.__name__))
     root = wh.table_root("raw", "raw_indicators")
     try:
         after = load_indicators(spark, existing, read_pages(spark, base_dir), root, clock.current_year, clock.run_ts).table
     except LoadRefused:
         after = existing
-    return update_fact(spark, landing, existing, after, wh, last_run, clock.run_ts)
+    return update(spark, landing, existing, after, wh, last_run, clock.run_ts)
+
+
+def update_fact_table(spark: SparkSession, base_dir: str, last_run: datetime | None = None) -> DataFrame:
+    """The fact's changes since ``last_run``, by default the last one due before the newest emissions line."""
+    return _since_last_run(spark, base_dir, last_run, update_fact)
+
+
+def update_marts_table(spark: SparkSession, base_dir: str, last_run: datetime | None = None) -> DataFrame:
+    """The ranked figures that moved since ``last_run``, by default as for the fact."""
+    return _since_last_run(spark, base_dir, last_run, update_marts)
