@@ -1,12 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the terms that tell toxic examples
-from the others. The nearest examples by exact cosine are found in an inverted
-index whose posting lists are cut into blocks with the largest weight of each:
-blocks are visited by their best possible similarity, and the search stops once
-no block left can beat the neighbours found. Neighbours vote with their
-similarity, and the votes are calibrated on the examples themselves, each
-scored without its own vote.
+Examples and texts are TF-IDF vectors over all terms that examples share. A term
+whose examples are toxic unusually often, or unusually seldom, weighs more, so that
+texts are near each other for what tells the labels apart before what they are about.
+
+The nearest examples by exact cosine are found in an inverted index whose posting
+lists are cut into blocks with the largest weight of each. The blocks of highest
+possible similarity are scored first; then only blocks that could still beat the
+neighbours found are. Neighbours vote with their similarity, and the votes are
+calibrated on the examples themselves, each scored without its own vote.
 
 The labelled sample is bounded by ``Settings.examples``; document frequencies
 come from the whole corpus.
@@ -31,123 +33,98 @@ TERM = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class Settings:
-    """``examples`` bounds the labelled sample, ``terms`` the vocabulary; the rest shapes the vote."""
+    """``examples`` bounds the labelled sample, ``terms`` the vocabulary (the most frequent ones stay)."""
 
-    examples: int = 10_000
-    terms: int = 2_000
-    least_examples: int = 5  # examples that must hold a term
-    least_z: float = 6.0  # standard errors by which toxic examples must favour it
+    examples: int = 4_000
+    terms: int = 100_000
+    least_examples: int = 5  # examples that must hold a term before their labels count
     neighbours: int = 15
-    block: int = 64
+    block: int = 256
 
 
-def terms_of(text: str | None) -> list[str]:
-    """Lower-cased runs of letters."""
-    return TERM.findall((text or "").lower())
+def terms_of(text: str | None) -> Counter:
+    """How often a text holds each lower-cased run of letters."""
+    return Counter(TERM.findall((text or "").lower()))
 
 
-def choose_terms(examples: DataFrame, settings: Settings) -> list[str]:
-    """Terms that toxic examples hold far more often than chance, from (text, label) rows.
+def frequencies(rows: DataFrame, known: dict[str, int] | None = None) -> DataFrame:
+    """(term, n, n_toxic): rows that hold each term, and those with a label above 0, from (text, label) rows.
 
-    Examples with equal texts count once.
+    With ``known``, only its terms are counted.
     """
-    examples = examples.filter("label IS NOT NULL").groupBy("text").agg(F.max("label").alias("label"))
 
-    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_texts, toxic = Counter(), Counter()
         for batch in batches:
-            all_texts, toxic = Counter(), Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                own = set(terms_of(text))
+                own = terms_of(text).keys()
+                own = own if known is None else own & known.keys()
                 all_texts.update(own)
                 if label:
                     toxic.update(own)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "term": pa.array(all_texts, pa.string()),
-                    "n": pa.array(all_texts.values(), pa.int64()),
-                    "n_toxic": pa.array([toxic[t] for t in all_texts], pa.int64()),
-                }
-            )
+        columns = [all_texts.keys(), all_texts.values(), [toxic[t] for t in all_texts]]
+        kinds = [pa.string(), pa.int64(), pa.int64()]
+        arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
+        yield pa.RecordBatch.from_arrays(arrays, ["term", "n", "n_toxic"])
 
-    counts = (
-        examples.mapInArrow(distinct_terms, "term string, n long, n_toxic long")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    )
-    total = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    rate = min(max(total[1] / max(total[0], 1), 1e-6), 1 - 1e-6)
-    z = (F.col("n_toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    best = counts.filter((F.col("n") >= settings.least_examples) & (z >= settings.least_z))
-    return [r.term for r in best.orderBy(z.desc(), "term").limit(settings.terms).collect()]
-
-
-def term_counts(docs: DataFrame, terms: list[str], key: str, text: str) -> DataFrame:
-    """(id, terms, counts) of each row: the chosen terms that its whole text holds, in order."""
-    index = {t: i for i, t in enumerate(terms)}
-    kind = dict(docs.dtypes)[key]
+    counts = rows.select("text", "label").mapInArrow(count, "term string, n long, n_toxic long")
+    return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = index.keys()
-        for batch in batches:
-            own, times = [], []
-            for t in batch["text"].to_pylist():
-                words = terms_of(t)
-                found = sorted((index[w], words.count(w)) for w in known & set(words))
-                own.append([i for i, _ in found])
-                times.append([n for _, n in found])
-            ints = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_pydict(
-                {"id": batch["id"], "terms": pa.array(own, ints), "counts": pa.array(times, ints)}
-            )
 
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(count, f"id {kind}, terms array<int>, counts array<int>")
+def vector(counts: Counter, index: dict[str, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of a text's known terms and their weights, of unit length; both empty without such a term."""
+    own = [t for t in counts if t in index]
+    at = np.array([index[t] for t in own], np.int64)
+    weight = (1 + np.log(np.array([counts[t] for t in own], float))) * weights[at]
+    return at, weight / (np.sqrt((weight**2).sum()) or 1)
 
 
-def vector(terms: list[int], counts: list[int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and weights of unit length; both empty without a term."""
-    at = np.array(terms, np.int64)
-    weight = (1 + np.log(np.array(counts, float))) * idf[at]
-    return at, weight / (np.sqrt((weight**2).sum()) or 1)
+def _spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges [start, stop), one range after the other, and the range of each."""
+    length = stop - start
+    of = np.repeat(np.arange(len(start)), length)
+    return np.arange(len(of)) + (start - np.cumsum(length) + length)[of], of
 
 
 class Neighbours:
     """Exact nearest examples by cosine, from block-max posting lists."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, block: int) -> None:
-        """Blocks hold ``block`` examples each; examples with like terms are put side by side."""
-        self.order = np.array(sorted(range(len(vectors)), key=lambda i: vectors[i][0].tolist()), np.int64)
-        blocks = -(-max(len(vectors), 1) // block)
-        self.block, self.n_terms = block, n_terms
-        self.most = np.zeros((n_terms, blocks))
-        term = [vectors[i][0] for i in self.order]
-        rows = np.repeat(np.arange(len(term)), [len(t) for t in term])
-        terms = np.concatenate([*term, np.zeros(0, np.int64)])
+        """Blocks hold ``block`` examples each; examples with the same heaviest terms are put side by side."""
+        heaviest = [t[np.argsort(-w, kind="stable")[:3]].tolist() for t, w in vectors]
+        self.order = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), np.int64)
+        self.block, self.blocks = block, -(-max(len(vectors), 1) // block)
+        rows = np.repeat(np.arange(len(vectors)), [len(vectors[i][0]) for i in self.order])
+        terms = np.concatenate([*(vectors[i][0] for i in self.order), np.zeros(0, np.int64)])
         weights = np.concatenate([*(vectors[i][1] for i in self.order), np.zeros(0)])
-        np.maximum.at(self.most, (terms, rows // block), weights)
         by_term = np.lexsort((rows, terms))
         self.rows, self.weights = rows[by_term], weights[by_term]
-        cell = terms[by_term] * blocks + self.rows // block
-        self.start = np.searchsorted(cell, np.arange(n_terms * blocks + 1))
+        # A cell is one term's part of one block: where it starts, its block and its largest weight.
+        cell = terms[by_term] * self.blocks + self.rows // block
+        self.cell_start = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.zeros(0, np.int64)
+        self.cell_block = cell[self.cell_start] % self.blocks
+        self.cell_most = np.maximum.reduceat(self.weights, self.cell_start) if len(cell) else np.zeros(0)
+        self.term_start = np.searchsorted(cell[self.cell_start], np.arange(n_terms + 1) * self.blocks)
+        self.cell_start = np.r_[self.cell_start, len(cell)]
 
     def nearest(self, query: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples most similar to ``query`` (ties: in index order) and their similarities above 0."""
         terms, weights = query
-        bound = weights @ self.most[terms]
-        rows, found = np.zeros(0, np.int64), np.zeros(0)
-        blocks = self.most.shape[1]
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or (len(found) == k and bound[b] < found[-1] - 1e-12):
-                break
-            similar = np.zeros(self.block)
-            for t, w in zip(terms, weights):
-                part = slice(*self.start[[t * blocks + b, t * blocks + b + 1]])
-                similar[self.rows[part] - b * self.block] += w * self.weights[part]
-            hit = np.flatnonzero(similar)
-            rows, found = np.r_[rows, hit + b * self.block], np.r_[found, similar[hit]]
-            best = np.lexsort((rows, -np.round(found, 12)))[:k]
-            rows, found = rows[best], found[best]
-        return self.order[rows], found
+        cells, of = _spans(self.term_start[terms], self.term_start[terms + 1])
+        bound = np.bincount(self.cell_block[cells], weights[of] * self.cell_most[cells], self.blocks)
+        similar = np.zeros(self.blocks * self.block)
+        first = np.zeros(self.blocks, bool)
+        first[np.argsort(-bound, kind="stable")[: 1 + k // self.block * 2]] = True
+        least = 0.0
+        for chosen in (first, ~first):
+            chosen = chosen & (bound > 0) & (bound >= least - 1e-12)
+            own = chosen[self.cell_block[cells]]
+            postings, at = _spans(self.cell_start[cells[own]], self.cell_start[cells[own] + 1])
+            similar += np.bincount(self.rows[postings], weights[of[own][at]] * self.weights[postings], len(similar))
+            least = np.partition(similar, -k)[-k] if k < len(similar) else 0.0
+        hit = np.flatnonzero((similar > 0) & (similar >= least - 1e-12))
+        best = hit[np.lexsort((hit, -np.round(similar[hit], 12)))[:k]]
+        return self.order[best], similar[best]
 
 
 def monotone(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,54 +142,63 @@ def monotone(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class ToxicityModel:
-    """Everything a task needs to score a vector."""
+    """Everything a task needs to score a text."""
 
-    terms: list[str]
-    idf: np.ndarray
+    terms: dict[str, int]
+    weights: np.ndarray
     index: Neighbours
     labels: np.ndarray
     ids: list
     curve: tuple[np.ndarray, np.ndarray]
-    without_terms: float  # share of toxic examples among those that hold no chosen term
+    prior: float  # share of toxic examples
     neighbours: int
 
-    def vote(self, terms: list[int], counts: list[int], left_out: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
+    def vote(self, query: tuple[np.ndarray, np.ndarray], left_out: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
         """Similarity-weighted share of toxic neighbours, and the neighbours with their similarities."""
-        near, similar = self.index.nearest(vector(terms, counts, self.idf), self.neighbours + (left_out >= 0))
+        near, similar = self.index.nearest(query, self.neighbours + (left_out >= 0))
         if left_out >= 0:
             other = near != left_out
             near, similar = near[other][: self.neighbours], similar[other][: self.neighbours]
         share = float(similar @ self.labels[near])
-        return (share + self.without_terms) / (similar.sum() + 1), near, similar
+        return (share + 0.1 * self.prior) / (similar.sum() + 0.1), near, similar
 
-    def score(self, terms: list[int], counts: list[int]) -> tuple[float, list, list[float]]:
+    def score(self, text: str | None) -> tuple[float, list, list[float]]:
         """Calibrated score with the ids and similarities of the examples behind it."""
-        if not terms:
-            return self.without_terms, [], []
-        raw, near, similar = self.vote(terms, counts)
+        query = vector(terms_of(text), self.terms, self.weights)
+        if not len(query[0]):
+            return self.prior, [], []
+        raw, near, similar = self.vote(query)
         return float(np.interp(raw, *self.curve)), [self.ids[i] for i in near], similar.tolist()
 
 
-def fit(counts: DataFrame, examples: DataFrame, terms: list[str], settings: Settings) -> ToxicityModel:
-    """A model from the term counts of the whole corpus and the labelled (id, label) sample."""
-    total = counts.count()
-    found = counts.select(F.explode("terms").alias("t")).groupBy("t").count().collect()
-    frequency = np.zeros(len(terms))
-    for t, n in found:
-        frequency[t] = n
-    idf = np.log((1 + total) / (1 + frequency)) + 1
-    rows = counts.join(F.broadcast(examples), "id").select("id", "terms", "counts", "label").collect()
-    rows.sort(key=lambda r: r.id)
-    blank = [r.label for r in rows if not r.terms]
-    rows = [r for r in rows if r.terms]
-    labels = np.array([float(r.label > 0) for r in rows])
-    index = Neighbours([vector(r.terms, r.counts, idf) for r in rows], len(terms), settings.block)
-    prior = (sum(x > 0 for x in blank) + 0.5) / (len(blank) + 1)
+def fit(docs: DataFrame, examples: DataFrame, settings: Settings) -> ToxicityModel:
+    """A model from (id, text, label) examples and the document frequencies of all of ``docs``.
+
+    Examples with equal texts count once, with the greatest label and the least id.
+    """
+    examples = saved(examples.groupBy("text").agg(F.min("id").alias("id"), F.max("label").alias("label")))
+    shared = frequencies(examples).filter("n > 1").orderBy(F.desc("n"), "term").limit(settings.terms).collect()
+    terms = {r.term: i for i, r in enumerate(shared)}
+    rows = sorted((r.id, float(r.label > 0), terms_of(r.text)) for r in examples.toLocalIterator())
+    labels = np.array([label for _, label, _ in rows])
+    prior = (labels.sum() + 0.5) / (len(rows) + 1)
+
+    held = np.zeros(len(terms))
+    corpus = frequencies(docs.select("text", F.lit(0).alias("label")), terms)
+    for term, n, _ in corpus.collect():
+        held[terms[term]] = n
+    n, toxic = np.array([(r.n, r.n_toxic) for r in shared], float).reshape(-1, 2).T
+    errors = np.abs(toxic - n * prior) / np.sqrt(n * prior * (1 - prior))
+    telling = np.where(n >= settings.least_examples, np.maximum(errors, 1), 1)
+    weights = (np.log((1 + docs.count()) / (1 + held)) + 1) * telling
+
+    vectors = [vector(counts, terms, weights) for _, _, counts in rows]
+    index = Neighbours(vectors, len(terms), settings.block)
     flat = np.array([0.0, 1.0]), np.array([0.0, 1.0])
-    model = ToxicityModel(terms, idf, index, labels, [r.id for r in rows], flat, prior, settings.neighbours)
-    if rows:
-        raw = np.array([model.vote(r.terms, r.counts, i)[0] for i, r in enumerate(rows)])
-        model.curve = monotone(raw, labels)
+    model = ToxicityModel(terms, weights, index, labels, [i for i, _, _ in rows], flat, prior, settings.neighbours)
+    votes = [(model.vote(v, i)[0], labels[i]) for i, v in enumerate(vectors) if len(v[0])]
+    if votes:
+        model.curve = monotone(*np.array(votes).T)
     return model
 
 
@@ -228,30 +214,27 @@ def score(
     """(key, score, neighbours, similarities) of every row of ``docs``.
 
     ``labels`` holds (key, label) rows; only those where ``usable`` holds teach
-    the model. NULL keys and labels teach nothing. Texts without a chosen term,
-    empty ones included, get the share of toxic examples among such examples.
+    the model. NULL keys and labels teach nothing. Texts without a term that
+    examples share, empty ones included, get the share of toxic examples.
     Neighbours are the ids of the examples that voted, most similar first.
+    Repeated rows each get the same score.
     """
     known = labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull())
     if usable is not None:
         known = known.filter(usable)
     known = known.groupBy(F.col(key).alias("id")).agg(F.max(label).alias("label"))
-    known = saved(bounded_sample(known, "id", settings.examples))
-    labelled = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(known), "id")
-    terms = choose_terms(labelled, settings)
-    counts = saved(term_counts(docs, terms, key, text))
-    model = fit(counts, known, terms, settings)
+    known = saved(bounded_sample(known, "id", settings.examples))  # ids and labels only
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    model = fit(texts, texts.join(F.broadcast(known), "id"), settings)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = dict(docs.dtypes)[key]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered: dict[tuple, tuple] = {}
         for batch in batches:
-            out = []
-            for own in zip(map(tuple, batch["terms"].to_pylist()), map(tuple, batch["counts"].to_pylist())):
-                if own not in remembered:
-                    remembered[own] = shared.value.score(list(own[0]), list(own[1]))
-                out.append(remembered[own])
+            distinct = batch["text"].dictionary_encode()
+            scored = [shared.value.score(t) for t in distinct.dictionary.to_pylist()]
+            empty = shared.value.score(None)
+            out = [empty if i is None else scored[i] for i in distinct.indices.to_pylist()]
             yield pa.RecordBatch.from_pydict(
                 {
                     key: batch["id"],
@@ -261,7 +244,7 @@ def score(
                 }
             )
 
-    return counts.mapInArrow(apply, f"`{key}` {kind}, score double, neighbours array<{kind}>, similarities array<double>")
+    return texts.mapInArrow(apply, f"`{key}` {kind}, score double, neighbours array<{kind}>, similarities array<double>")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -124,18 +125,18 @@ def test_fingerprint_columns_of_odd_rows(spark):
 # Toxicity --------------------------------------------------------------------------
 
 
-def test_nearest_examples_equal_a_full_search():
+@pytest.mark.parametrize("block", [4, 16, 400])
+def test_nearest_examples_equal_a_full_search(block):
     rng = np.random.default_rng(2)
-    vectors = []
-    for _ in range(300):
-        terms = np.sort(rng.choice(40, rng.integers(1, 6), replace=False))
-        vectors.append(toxicity.vector(terms.tolist(), rng.integers(1, 4, len(terms)).tolist(), np.ones(40)))
+    index = {str(i): i for i in range(40)}
+    texts = [Counter(rng.choice(40, rng.integers(1, 9)).astype(str).tolist()) for _ in range(300)]
+    vectors = [toxicity.vector(t, index, rng.random(40) if i else np.ones(40)) for i, t in enumerate(texts)]
     dense = np.zeros((300, 40))
     for row, (terms, weights) in zip(dense, vectors):
         row[terms] = weights
-    index = toxicity.Neighbours(vectors, 40, 16)
+    neighbours = toxicity.Neighbours(vectors, 40, block)
     for i in range(60):
-        near, similar = index.nearest(vectors[i], 10)
+        near, similar = neighbours.nearest(vectors[i], 10)
         best = np.sort(dense @ dense[i])[::-1][:10]
         assert np.allclose(similar, best[best > 1e-12]) and np.allclose(dense[near] @ dense[i], similar)
 
