@@ -4,13 +4,16 @@ A passage within ``k`` edits of a benchmark item, cut into ``k + 1`` pieces, has
 one piece unchanged. All pieces of all items are searched for at once; each hit
 gives a place where the whole item may lie, and Myers' bit-parallel edit
 distance decides there. So every passage within the budget is found, and
-documents that merely share a phrase with an item are left alone.
+documents that merely share a phrase with an item are left alone. Items too short
+to tell where a text comes from are reported where they stand as whole words,
+unchanged, but no document is dropped for them.
 
 Texts are compared in lower case with white space reduced to single blanks.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -24,6 +27,8 @@ from pyspark.sql import functions as F
 CHARS_PER_EDIT = 16
 #: Shorter items, such as single words, say nothing about where a text comes from.
 LEAST_CHARS = 24
+#: Letters and digits of scripts that put blanks between words.
+SPACED = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 #: Characters of benchmark items that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
 
@@ -57,14 +62,19 @@ def closest(pattern: str, window: str) -> tuple[int, int]:
     return best, end
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins and ends with a word, not inside one."""
+    return not any(0 < at < len(text) and SPACED.match(text[at - 1]) and SPACED.match(text[at]) for at in (start, end))
+
+
 class Passages:
-    """Searches texts for a block of benchmark items."""
+    """Searches texts for a block of benchmark items of at least ``least`` characters."""
 
-    def __init__(self, items: list[tuple[object, str]]) -> None:
-        self.items = [(i, t) for i, t in ((i, plain(t)) for i, t in items) if len(t) >= LEAST_CHARS]
+    def __init__(self, items: list[tuple[object, str]], least: int = 1) -> None:
+        self.items = [(i, t) for i, t in ((i, plain(t)) for i, t in items) if len(t) >= least]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text) in enumerate(self.items):
-            pieces = len(text) // CHARS_PER_EDIT + 1
+            pieces = len(text) // CHARS_PER_EDIT + 1 if len(text) >= LEAST_CHARS else 1
             cuts = [len(text) * p // pieces for p in range(pieces + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 places.setdefault(text[a:b], []).append((n, b))
@@ -91,6 +101,12 @@ class Passages:
                     continue
                 tried.add((n, at))
                 item = self.items[n][1]
+                if len(item) < LEAST_CHARS:
+                    if whole_words(text, at, end + 1):
+                        found[n] = 0, end + 1
+                    if first and n in found:
+                        break
+                    continue
                 budget = len(item) // CHARS_PER_EDIT
                 begin = max(0, at - budget)
                 edits, stop = closest(item, text[begin : max(0, at + len(item) + budget)])
@@ -122,6 +138,7 @@ def leaked_passages(
 ) -> DataFrame:
     """(key, item, edits, end) for every benchmark item that a document holds, with the closest passage.
 
+    Items of fewer than ``LEAST_CHARS`` characters count only as unchanged whole words.
     ``end`` counts characters of the plain text. Documents without a passage, NULL and
     empty texts have no row; NULL items are skipped; items with equal texts are each reported.
     """
@@ -155,7 +172,7 @@ def _holds_passage(block: Broadcast):
 
     @F.pandas_udf("boolean")
     def holds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        passages = Passages(block.value)
+        passages = Passages(block.value, LEAST_CHARS)
         for texts in batches:
             yield pd.Series([bool(passages.find(t, first=True)) for t in texts], dtype=bool)
 
@@ -163,7 +180,10 @@ def _holds_passage(block: Broadcast):
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark passage; columns unchanged."""
+    """``docs`` without the rows that hold a benchmark passage; columns unchanged.
+
+    Items of fewer than ``LEAST_CHARS`` characters drop nothing.
+    """
     for block in _blocks(items, item_text, item_text):
         docs = docs.filter(~_holds_passage(docs.sparkSession.sparkContext.broadcast(block))(F.col(text)))
     return docs

@@ -41,18 +41,18 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 def encoder(path: str) -> tiktoken.Encoding:
     """An encoder for the byte-level BPE vocabulary in the ``tokenizers`` file at ``path``.
 
-    Gives the ids that the file's own library gives, several times faster. Strings
-    of special tokens count as ordinary text.
+    Gives the ids that the file's own library gives, several times faster. A special
+    token written out in a text becomes that token, as it does there.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     # The file spells bytes as characters: printable ones as themselves, the others from 256 on.
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     byte_of = {chr(b): b for b in printable}
     byte_of |= {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - printable))}
     ranks = {bytes(map(byte_of.get, w)): n for w, n in spec["model"]["vocab"].items() if w not in special}
-    return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def piece_starts(length: int, capacity: int) -> list[int]:
@@ -81,7 +81,7 @@ def token_pieces(
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, t in enumerate(batch["text"].to_pylist()):
-                data = np.append(encoding.encode_to_numpy(t or "", disallowed_special=()), END_ID).astype("<u4")
+                data = np.append(encoding.encode_to_numpy(t or "", allowed_special="all"), END_ID).astype("<u4")
                 starts = piece_starts(len(data), capacity)
                 for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(data)])):
                     own = data[a:b]

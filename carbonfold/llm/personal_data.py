@@ -2,7 +2,10 @@
 
 The patterns give e-mail and IP addresses, card and phone numbers. A
 character-level tagger learns from labelled spans what such data looks like, and
-adds spans that the patterns miss, such as a phone number without its plus sign.
+adds spans that the patterns miss, such as a phone number without its plus sign
+or a card number written with dots. What it marks must be a whole number that
+passes the check of its kind, so parts of longer numbers, hashes and numbers with
+a wrong check digit stay as they are.
 
 Long texts are tagged in overlapping windows. Each position takes its tag from
 the window whose middle is nearest, and runs of a tag are joined across windows.
@@ -27,8 +30,6 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 32
 #: Bounds of the labelled sample: documents looked at, and windows taken from them.
 SAMPLE_TEXTS, SAMPLE_WINDOWS = 20_000, 3_000
-#: Characters that a span added by the tagger has at least.
-LEAST_CHARS = 6
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -39,6 +40,9 @@ _HINT = re.compile(r"[0-9@]")
 #: Seven digits or more: without a pattern match around them, nobody knows what they are.
 _UNSURE = re.compile(r"[0-9]([ ().+-]*[0-9]){6}")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+#: Digits that may be separated by a few other signs, and one such number without blanks.
+_NUMBER = re.compile(r"[0-9]([ ()./-]{0,2}[0-9])*")
+_UNSPACED = re.compile(r"[0-9][0-9./-]*[0-9]")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -115,30 +119,81 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
     return out
 
 
+def _valid(text: str, kind: int, a: int, b: int) -> bool:
+    """Whether ``text[a:b]`` is whole and passes the check of ``kind``, however it is separated."""
+    if a and text[a - 1].isalnum() or b < len(text) and text[b].isalnum():
+        return False
+    if kind == 0:
+        return "@" in text[a:b]
+    digits = _NOT_DIGIT.sub("", text[a:b])
+    if kind == 1:
+        parts = _NOT_DIGIT.split(text[a:b])
+        return len(parts) == 4 and all(p and len(p) <= 3 and int(p) <= 255 for p in parts)
+    if kind == 2:
+        return 14 <= len(digits) <= 19 and passes_luhn(digits)
+    return 10 <= len(digits) <= 13  # longer ones could be cards with a wrong check digit
+
+
+def checked(text: str, learned: tuple[int, int, int]) -> list[tuple[int, int, int]]:
+    """The valid spans behind one that the tagger marked.
+
+    Numbers are taken whole, or one by one if several touch. One that fails the check of the tagger's kind
+    but passes that of cards or IP addresses is of that kind.
+    """
+    a, kind, b = learned
+    while a < b and text[a].isspace():
+        a += 1
+    while a < b and text[b - 1].isspace():
+        b -= 1
+    if kind == 0:
+        return [(a, kind, b)] if a < b and _valid(text, kind, a, b) else []
+
+    def number(x: int, y: int) -> list[tuple[int, int, int]]:
+        return [(x, k, y) for k in (kind, 2, 1) if x < b and y > a and _valid(text, k, x, y)][:1]
+
+    out = []
+    for m in _NUMBER.finditer(text, max(0, a - WINDOW)):
+        if m.start() >= b:
+            break
+        if m.end() > a:
+            parts = (number(*n.span()) for n in _UNSPACED.finditer(text, *m.span()))
+            out += number(*m.span()) or [part for own in parts for part in own]
+    return out
+
+
 def all_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int, bool]]]:
     """Exact spans and, where they touch none, the tagger's; the flag marks the latter."""
     out = []
     for text, learned in zip(texts, tagged_spans(texts, tagger)):
         exact = exact_spans(text)
-        more = []
-        for a, kind, b in learned:
-            while a < b and text[a].isspace():
-                a += 1
-            while a < b and text[b - 1].isspace():
-                b -= 1
-            if b - a >= LEAST_CHARS and _HINT.search(text, a, b) and all(b <= x or y <= a for x, _, y in exact):
-                more.append((a, kind, b, True))
-        out.append(sorted([(*s, False) for s in exact] + more))
+        more: list[tuple[int, int, int]] = []
+        for a, kind, b in (s for span in learned for s in checked(text, span)):
+            if all(b <= x or y <= a for x, _, y in exact + more):
+                more.append((a, kind, b))
+        out.append(sorted([(*s, False) for s in exact] + [(*s, True) for s in more]))
     return out
 
 
 def _varied(text: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tuple[int, int, int]]]:
-    """``text`` with the plus sign of phone numbers left out, as people often write them."""
-    for n, (a, kind, b) in enumerate(spans):
+    """``text`` with phone and card numbers as people also write them.
+
+    Phone numbers lose their plus sign, and some their other signs; cards get dots or slashes.
+    """
+    out, last, moved = [], 0, []
+    size = 0
+    for a, kind, b in spans:
+        if a < last:
+            continue
+        own, digits = text[a:b], _NOT_DIGIT.sub("", text[a:b])
         if kind == 3:
-            text = text[:a] + text[a + 1 :]
-            spans = [(x - (x > a), k, y - (y > a)) for x, k, y in spans]
-    return text, spans
+            own = (own[1:], digits, re.sub("[ ()-]+", ".", own[1:]), re.sub("[ ()-]+", " ", own[1:]))[int(digits) % 4]
+        elif kind == 2:
+            own = "./"[int(digits) % 2].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+        out += [text[last:a], own]
+        size += a - last
+        moved.append((size, kind, size + len(own)))
+        size, last = size + len(own), b
+    return "".join([*out, text[last:]]), moved
 
 
 def labelled_windows(docs: DataFrame, key: str, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +254,7 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Tagger:
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text", tagger: Tagger | None = None) -> DataFrame:
     """(key, spans) of every row; a span has kind, start, end (code points, end exclusive) and learned.
 
-    Spans go by start, then kind. NULL and empty texts have none.
+    Spans go by start, then kind. NULL and empty texts have none; repeated texts have equal spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger or learn(docs, key, text))
     kind = dict(docs.dtypes)[key]

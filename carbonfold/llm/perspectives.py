@@ -47,7 +47,7 @@ def render(
     return "".join(text), own
 
 
-def _placed(rows: DataFrame, narrators: tuple[str, ...]) -> DataFrame:
+def _placed(rows: DataFrame, narrators: tuple[str, ...], part_turns: int) -> DataFrame:
     """``rows`` with each turn's place in its dialogue and the dialogue's last part.
 
     ``scene`` marks narrators' turns and ``nth`` numbers them. Turns are dealt into ranges by
@@ -66,7 +66,7 @@ def _placed(rows: DataFrame, narrators: tuple[str, ...]) -> DataFrame:
         .agg(F.count("*").alias("n"), scenes.alias("scenes"))
         .withColumn("turns_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
         .withColumn("scenes_before", F.coalesce(F.sum("scenes").over(before), F.lit(0)))
-        .withColumn("last", F.floor((F.sum("n").over(dialogue) - 1) / PART_TURNS))
+        .withColumn("last", F.floor((F.sum("n").over(dialogue) - 1) / part_turns))
     )
     order = Window.partitionBy("id", "range").orderBy("turn", "speaker", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -80,17 +80,17 @@ def _placed(rows: DataFrame, narrators: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _parts(rows: DataFrame, narrators: tuple[str, ...]) -> DataFrame:
+def _parts(rows: DataFrame, narrators: tuple[str, ...], part_turns: int, context_turns: int) -> DataFrame:
     """(id, part, turns): each part's own turns after those it repeats, in the dialogue's order."""
-    part = F.floor(F.col("place") / PART_TURNS)
-    placed = saved(_placed(rows, narrators).withColumn("part", part))
-    # A narrator's turn is among the latest ones until CONTEXT_TURNS others have followed it.
-    followed = placed.filter(F.col("scene") & (F.col("nth") >= 2 * CONTEXT_TURNS)).select(
-        F.col("id").alias("of"), (F.col("nth") - CONTEXT_TURNS).alias("earlier"), F.col("part").alias("until")
+    part = F.floor(F.col("place") / part_turns)
+    placed = saved(_placed(rows, narrators, part_turns).withColumn("part", part))
+    # A narrator's turn is among the latest ones until context_turns others have followed it.
+    followed = placed.filter(F.col("scene") & (F.col("nth") >= 2 * context_turns)).select(
+        F.col("id").alias("of"), (F.col("nth") - context_turns).alias("earlier"), F.col("part").alias("until")
     )
     # Other turns get numbers that match none, which spread them over tasks.
     number = F.when(F.col("scene"), F.col("nth")).otherwise(-1 - F.col("place"))
-    near_end = F.col("place") % PART_TURNS >= PART_TURNS - CONTEXT_TURNS
+    near_end = F.col("place") % part_turns >= part_turns - context_turns
     until = F.when(F.col("scene"), F.coalesce("until", "last")).otherwise(
         F.least("last", F.col("part") + near_end.cast("long"))
     )
@@ -110,16 +110,18 @@ def perspectives(
     speaker: str = "role",
     text: str = "text",
     narrators: tuple[str, ...] = NARRATORS,
+    part_turns: int = PART_TURNS,
+    context_turns: int = CONTEXT_TURNS,
 ) -> DataFrame:
     """(conversation, assistant, part, n_turns, text, trained) per participant and part of a dialogue.
 
     ``trained`` lists the character ranges of the participant's own turns. Turns go by
     number, then speaker and text; those without a number come first. Repeated rows are
     one turn. A speaker that is NULL is shown as a user named "unknown" and has no view.
-    Parts hold at most ``PART_TURNS`` turns, so a dialogue of any length is never gathered
+    Parts hold at most ``part_turns`` turns, so a dialogue of any length is never gathered
     into one row; they are numbered from 0. Each later part first repeats, without training
-    on them, the ``CONTEXT_TURNS`` turns before it and the narrators' first and latest
-    ``CONTEXT_TURNS`` turns; ``n_turns`` does not count these.
+    on them, the ``context_turns`` turns before it and the narrators' first and latest
+    ``context_turns`` turns; ``n_turns`` does not count these.
     """
     rows = turns.select(
         F.col(conversation).alias("id"),
@@ -128,7 +130,7 @@ def perspectives(
         F.col(text).alias("text"),
     ).distinct()
     kind = dict(rows.dtypes)["id"]
-    parts = _parts(rows, narrators)
+    parts = _parts(rows, narrators, part_turns, context_turns)
     viewers = rows.filter(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*narrators)).select(
         F.col("id").alias("of"), F.col("speaker").alias("viewer")
     ).distinct()
@@ -140,7 +142,7 @@ def perspectives(
             turns = batch["turns"].to_pylist()
             talks = [[(t["speaker"], t["text"]) for t in own] for own in turns]
             context = [
-                sum(t["place"] < part * PART_TURNS for t in own)
+                sum(t["place"] < part * part_turns for t in own)
                 for part, own in zip(batch["part"].to_pylist(), turns)
             ]
             views = [render(t, v, narrators, n) for t, v, n in zip(talks, batch["viewer"].to_pylist(), context)]

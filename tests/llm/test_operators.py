@@ -107,11 +107,45 @@ def test_sketches_depend_on_the_words_alone():
     assert 0.3 < fingerprints.containment(alone, half) < 0.7
 
 
-def test_containment_of_short_texts_is_exact():
+@pytest.mark.parametrize("scale", [1, 2, 8])
+def test_sketches_equal_plain_sets_of_shingles(scale):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abc", k=rng.choice([0, 1, 4, 5, 9, 60, 400]))) for _ in range(60)] + [words(rng, 300)]
+    plain = [{tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if (w := t.split()) else set() for t in texts]
+    full = fingerprints.sketches(texts, scale=1)
+    number = {s: h for own, hashes in zip(plain, full) if len(own) == 1 for s, h in zip(own, hashes)}
+    assert [len(s) for s in plain] == [len(s) for s in full] and len(set(number.values())) == len(number)
+
+    def kept(hashes):
+        hashes = sorted(set(hashes))
+        return [h for h in hashes if h <= (2**64 - 1) // scale] or hashes[:1]
+
+    sketches = fingerprints.sketches(texts, scale=scale)
+    assert [s.tolist() for s in sketches] == [kept(s.tolist()) for s in full]
+    for a, b in zip(range(60), range(1, 61)):
+        both = fingerprints.containment(full[a], full[b])
+        want = len(plain[a] & plain[b]) / min(len(plain[a]), len(plain[b])) if plain[a] and plain[b] else plain[a] == plain[b]
+        assert both == want
+        merged = fingerprints.merged(sketches[a], sketches[b], scale).tolist()
+        assert merged == kept(full[a].tolist() + full[b].tolist())
+
+
+def test_half_of_the_hashes_estimate_containment():
+    rng = random.Random(7)
+    errors = []
+    for _ in range(300):
+        a, b = words(rng, rng.randint(20, 120)), words(rng, 120)
+        edited = a[: len(a) // 2] + " " + b
+        exact, near = (fingerprints.containment(*fingerprints.sketches([a, edited], scale=s)) for s in (1, 2))
+        errors.append(abs(exact - near))
+    assert np.mean(errors) < 0.08
+
+
+def test_containment_of_short_texts_is_exact_with_all_hashes():
     rng = random.Random(2)
     for n in range(5, 40):
         short, rest = words(rng, n), words(rng, 600)
-        own, inside, less = fingerprints.sketches([short, f"{rest} {short} {rest}", f"{short[:-5]} {rest}"])
+        own, inside, less = fingerprints.sketches([short, f"{rest} {short} {rest}", f"{short[:-5]} {rest}"], scale=1)
         assert len(own) == n - 4 and fingerprints.containment(own, inside) == 1
         assert fingerprints.containment(own, less) == (n - 5) / (n - 4)
 
@@ -227,13 +261,21 @@ def test_passages_equal_a_full_edit_search():
         assert [(i, e) for i, e, _ in found] == ([(1, edits)] if edits <= len(item) // 16 else [])
 
 
+def test_short_items_are_reported_as_whole_words_only(spark):
+    texts = ["Why is the SKY\n blue?", "why is the sky blues", "xwhy is the sky blue", "\u5929\u4e3a\u4ec0\u4e48\u662f\u84dd\u7684\u5440", ""]
+    bench = spark.createDataFrame([(1, "why is the sky blue"), (2, "\u5929\u4e3a\u4ec0\u4e48\u662f\u84dd\u7684"), (3, " ")], "item_id long, text string")
+    found = decontamination.leaked_passages(docs_frame(spark, texts), bench).collect()
+    assert {(r.doc_id, r.item, r.edits) for r in found} == {(0, 1, 0), (3, 2, 0)}
+    assert decontamination.without_leaks(docs_frame(spark, texts), bench).count() == len(texts)
+
+
 def test_only_leaked_documents_go(spark):
     rng = random.Random(7)
     items = [words(rng, 20), None, "", "the", words(rng, 20)]
     texts = [None, "", "the end", words(rng, 50) + " " + items[0].upper(), items[0][:40], words(rng, 4000) + items[4]]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.leaked_passages(docs_frame(spark, texts), bench).collect()
-    assert {(r.doc_id, r.item, r.edits) for r in found} == {(3, 0, 0), (5, 4, 0)}
+    assert {(r.doc_id, r.item, r.edits) for r in found} == {(2, 3, 0), (3, 0, 0), (5, 4, 0)}
     assert {r.doc_id for r in decontamination.without_leaks(docs_frame(spark, texts), bench).collect()} == {0, 1, 2, 4}
 
 
@@ -314,6 +356,15 @@ def test_perspectives_of_each_speaker(spark):
     assert ann.startswith("<|system|>\nBe kind<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\n")
 
 
+@pytest.mark.parametrize("part_turns,parts", [(10_000, 1), (50, 4)])
+def test_the_length_of_dialogue_parts_can_be_chosen(spark, part_turns, parts):
+    rows = [(4, i, "ab"[i % 2], str(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    out = perspectives.perspectives(df, part_turns=part_turns, context_turns=5).where("assistant = 'a'").collect()
+    assert sorted(r.n_turns for r in out) == [200 // parts] * parts
+    assert sum(len(r.trained) for r in out) == 100
+
+
 def test_later_parts_of_a_dialogue_have_context(spark):
     """Made-up turns, numbered in hundreds, with a narrator who speaks first and then now and then."""
     who = ["system" if i % 7 == 0 else "ab"[i % 2] for i in range(400)]

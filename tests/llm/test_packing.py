@@ -15,15 +15,14 @@ from carbonfold.llm import packing
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ENCODER = packing.encoder(FILE)
 TOKENIZER = Tokenizer.from_file(FILE)
-TOKENIZER.encode_special_tokens = True
 
 # Made-up texts: blanks of all kinds, long runs, scripts, and the spelling of a special token.
-ODD = ["", " ", "\n\n  a", "a\t b  c\r\n", "x" * 5000, "été 日本語 ١٢٣ ½²", "<|endoftext|> it's we'LL", "a\x1c b\x85c"]
+ODD = ["", " ", "\n\n  a", "a\t b  c\r\n", "x" * 5000, "été 日本語 ١٢٣ ½²", "see <|endoftext|> end, it's we'LL <|endoftext", "a\x1c b\x85c"]
 
 
 @pytest.mark.parametrize("text", ODD)
 def test_ids_equal_those_of_the_tokenizer_library(text):
-    assert ENCODER.encode_ordinary(text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert ENCODER.encode(text, allowed_special="all") == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=200, deadline=None)
