@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonfold.schemas import EMISSIONS_LOOSE_TEXT, EMISSIONS_MEASURES, EMISSIONS_TEXT
+from carbonfold.sources.csv_records import read_spanning_csv
+
+FIELD_OPTIONS = {"escape": '"', "emptyValue": "", "mode": "FAILFAST"}
 
 
 def file_layouts(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
@@ -37,16 +40,29 @@ def read_wide_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | Non
     """Read CSV files with a header; every field is text, missing columns come back NULL.
 
     Each file's columns are found by its own header, whatever their order. A
-    large file is read by many tasks, unless one of its fields holds a line
-    break: only a reader that starts at the top can tell where its lines end.
+    large file is read by many tasks, also where fields hold line breaks. Only a
+    file with such fields and a stray quote outside them is read from its top by one.
 
-    An unquoted empty field reads as NULL and a quoted empty field (``""``) as
-    empty text; the load treats both as missing in typed columns.
+    An empty field reads as NULL, quoted or not.
     """
-    layouts = [_read_layout(spark, files, columns, broken) for files, broken in file_layouts(spark, path)]
-    if not layouts:
+    parts = []
+    for files, broken in file_layouts(spark, path):
+        if broken:
+            tables, files = read_spanning_csv(spark, files, FIELD_OPTIONS | {"multiLine": "true"})
+            parts += [_fields(table, table.schema["row"].dataType.names, columns) for table in tables]
+        if files:
+            parts.append(_read_layout(spark, files, columns, broken))
+    if not parts:
         return _read_layout(spark, path, columns, False)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _fields(table: DataFrame, present: list[str], columns: tuple[str, ...] | None) -> DataFrame:
+    """The wanted columns of rows held as a struct, those that the file lacks as NULL."""
+    if columns is None:
+        return table.select("row.*")
+    fields = [(F.col("row")[c] if c in present else F.lit(None).cast("string")).alias(c) for c in columns]
+    return table.select(*fields, "source_file", "landed_at")
 
 
 def _read_layout(
@@ -57,9 +73,7 @@ def _read_layout(
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
+        .options(**FIELD_OPTIONS)
         .csv(path)
     )
     if columns is None:
