@@ -210,14 +210,15 @@ def emissions_by_source_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def fct_emissions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the fact, write it clustered by code and year, and read it back."""
     path = f"{new_workspace(spark, 'fct_emissions')}/fct_emissions"
-    clustered_table(Panel.from_tables(spark, base_dir).fct_emissions, path, ["country_code", "reference_year"])
+    fact = Panel.from_tables(spark, base_dir).fct_emissions
+    clustered_table(fact, path, ["country_code", "reference_year"], lookup=["emission_id"])
     return spark.read.parquet(path)
 
 
 def fct_trend_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the trend, write it clustered by code, and read it back."""
     path = f"{new_workspace(spark, 'fct_trend')}/fct_trend"
-    clustered_table(Panel.from_tables(spark, base_dir).fct_trend, path, ["country_code"])
+    clustered_table(Panel.from_tables(spark, base_dir).fct_trend, path, ["country_code"], lookup=["emission_id"])
     return spark.read.parquet(path)
 
 

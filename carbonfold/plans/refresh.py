@@ -14,6 +14,7 @@ as an uninterrupted run; ``until`` stops a run after a chosen step.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -69,10 +70,11 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
 
-def _writer(name: str):
+def table_writer(name: str) -> Callable[[DataFrame, str], None]:
+    """How the table ``name`` is written: clustered and open to lookups by id if it is such a mart."""
     cols = MART_CLUSTERING.get(name)
     if cols:
-        return lambda df, path: clustered_table(df, path, cols)
+        return lambda df, path: clustered_table(df, path, cols, lookup=["emission_id"])
     return write_table
 
 
@@ -81,7 +83,7 @@ def write_layer(spark: SparkSession, wh: Warehouse, layer: str, frames: dict[str
     out = {}
     for name, df in frames.items():
         root = wh.table_root(layer, name)
-        version = write_version(df, root, _writer(name))
+        version = write_version(df, root, table_writer(name))
         out[name] = (version, spark.read.parquet(f"{root}/{version}"))
     return out
 

@@ -19,10 +19,10 @@ from carbonfold.operators.windows import with_previous
 from carbonfold.plans import models
 from carbonfold.plans.loads import LoadRefused, load_indicators
 from carbonfold.plans.panel import run_clock
-from carbonfold.plans.refresh import MART_CLUSTERING, Warehouse
+from carbonfold.plans.refresh import Warehouse, table_writer
 from carbonfold.plans.schedule import last_due
 from carbonfold.session import latest_instant, materialize, new_workspace
-from carbonfold.sinks.writers import clustered_table, publish_version, read_current, write_table
+from carbonfold.sinks.writers import publish_version, read_current
 from carbonfold.sources.tables import read_indicators_landed, read_landing, read_pages
 
 
@@ -76,9 +76,8 @@ class FactUpdate:
 
 def publish_mart(spark: SparkSession, wh: Warehouse, name: str, mart: DataFrame) -> DataFrame:
     """Make ``mart`` the current version of the table ``name``, clustered as that mart is; read it back."""
-    root, keys = wh.table_root("marts", name), MART_CLUSTERING.get(name)
-    writer = (lambda df, path: clustered_table(df, path, keys)) if keys else write_table
-    publish_version(spark, mart, root, writer=writer)
+    root = wh.table_root("marts", name)
+    publish_version(spark, mart, root, writer=table_writer(name))
     return read_current(spark, root)
 
 

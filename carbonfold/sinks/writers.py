@@ -43,9 +43,13 @@ def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
     align(df, schema).write.mode("append").parquet(path)
 
 
-def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
+def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str], lookup: Sequence[str] = ()) -> None:
     """Write a mart sorted by its cluster keys, so Parquet min/max statistics skip files.
 
+    The ``lookup`` columns hold ids that are looked up one by one. Their values lie
+    anywhere in the sort order, so minima and maxima can't rule out a row group;
+    a Bloom filter in each does.
+
     Range partitioning spreads the keys evenly over tasks; each task writes
     its own sorted files. A hash of the whole row is the last range key, so the
     rows of one very frequent key can span several tasks, and a row that a
@@ -53,11 +57,14 @@ def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str]) -> None
     """
     cols = list(cluster_by)
     salted = df.withColumn("_row_hash", F.xxhash64(*df.columns))
+    filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in lookup}
     (
         salted.repartitionByRange(*cols, "_row_hash")
         .sortWithinPartitions(*cols)
         .drop("_row_hash")
         .write.mode("errorifexists")
+        .option("parquet.bloom.filter.adaptive.enabled", bool(lookup))
+        .options(**filters)
         .parquet(path)
     )
 

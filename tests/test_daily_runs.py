@@ -145,6 +145,25 @@ def test_clustered_tables_are_sorted_and_whole(spark, tmp_path):
     assert all(own == sorted(own) for own in keys.values())
 
 
+def test_a_lookup_by_id_skips_row_groups(spark, tmp_path):
+    ids = spark.range(40_000).select(F.col("id").alias("k"), F.md5(F.col("id").cast("string")).alias("emission_id"))
+    wanted = "4e732ced3463d06de0ca9a15b6153677"  # MD5 of "26"
+    read = {}
+    spark.conf.set("parquet.block.size", "65536")
+    try:
+        clustered_table(ids, str(tmp_path / "plain"), ["k"])
+        clustered_table(ids, str(tmp_path / "open"), ["k"], lookup=["emission_id"])
+    finally:
+        spark.conf.unset("parquet.block.size")
+    for name in ("plain", "open"):
+        found = spark.read.parquet(str(tmp_path / name)).where(F.col("emission_id") == wanted)
+        plan = found._jdf.queryExecution().executedPlan()
+        assert [row["k"] for row in found.collect()] == [26]
+        read[name] = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert read["plain"] == 40_000
+    assert read["open"] < 10_000
+
+
 def test_spikes_are_compared_with_the_years_next_to_them(spark):
     totals = [("A", 1990, 1.0), ("A", 1991, 900.0), ("A", 1993, 1.0), ("B", 1990, 2.0), ("B", 1995, 2000.0)]
     df = spark.createDataFrame(totals, "country_code string, reference_year bigint, co2_mt double")
