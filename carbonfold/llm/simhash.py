@@ -6,15 +6,18 @@ most ``max_bits`` bits. Equal fingerprints are joined first, so a group of
 copies costs one entry however large it is.
 
 The 64 bits are cut into ``max_bits + 1`` blocks. Two linked fingerprints agree
-in one block at least, so each fingerprint is sent to one subtrie per block,
-with that block as the root path. There the trie is joined with itself: pairs
-of nodes descend together, differing bits add up, and a pair is dropped once
-they exceed the budget. Only a spanning forest of the links leaves a task.
+in one block at least. The other bits are cut likewise, and one of those pieces
+agrees too. Each fingerprint is sent to one subtrie per block and piece, whose bits
+are the path to its root, so a block that very many fingerprints share is spread
+by their pieces. There the trie is joined with itself: pairs of nodes descend
+together, differing bits add up, and a pair is dropped once they exceed the
+budget. Only a spanning forest of the links leaves a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -131,46 +134,77 @@ def trie_links(values: np.ndarray, group: np.ndarray, free_bits: int, max_bits:
     return root
 
 
+@dataclass(frozen=True)
+class Cut:
+    """One block of a fingerprint, and one piece of its other bits, as ranges counted from the highest bit."""
+
+    block: tuple[int, int]
+    piece: tuple[int, int]  # counted from the end of the block, around the fingerprint
+
+    @staticmethod
+    def all(max_bits: int) -> list[Cut]:
+        """The cuts of which every two fingerprints within ``max_bits`` bits agree in one at least."""
+        blocks = _ranges(64, max_bits + 1)
+        return [Cut(block, piece) for block in blocks for piece in _ranges(64 - block[1] + block[0], max_bits + 1)]
+
+    @property
+    def other_bits(self) -> int:
+        return 64 - self.block[1] + self.block[0]
+
+    @property
+    def free_bits(self) -> int:
+        return self.other_bits - self.piece[1] + self.piece[0]
+
+    @property
+    def mask(self) -> int:
+        """The bits of the block and the piece, as a signed number."""
+        places = [*range(*self.block), *((self.block[1] + at) % 64 for at in range(*self.piece))]
+        bits = sum(1 << (63 - at) for at in places)
+        return bits - (1 << 64) if bits >> 63 else bits
+
+    def first(self, values: np.ndarray) -> np.ndarray:
+        """``values`` with their bits moved so that the block comes first and the piece second."""
+        turned = _turned(values, self.block[0], 64)
+        others = np.uint64((1 << self.other_bits) - 1)
+        return (turned & ~others) | _turned(turned & others, self.piece[0], self.other_bits)
+
+
+def _ranges(bits: int, parts: int) -> list[tuple[int, int]]:
+    return [(bits * k // parts, bits * (k + 1) // parts) for k in range(parts)]
+
+
+def _turned(values: np.ndarray, by: int, width: int) -> np.ndarray:
+    """The lowest ``width`` bits of ``values``, which has no others, turned left."""
+    if by == 0:
+        return values
+    return ((values << np.uint64(by)) | (values >> np.uint64(width - by))) & np.uint64((1 << width) - 1)
+
+
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints within ``max_bits`` bits."""
-    blocks = max_bits + 1
-    cuts = [64 * k // blocks for k in range(blocks + 1)]
-
-    def turned(k: int):
-        left = F.shiftleft("fingerprint", cuts[k])
-        return left if k == 0 else left.bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - cuts[k]))
-
-    # The block becomes the highest bits; the key is what all members of a subtrie share.
-    paths = F.array(
-        *(
-            F.struct(
-                F.lit(k).alias("block"),
-                F.shiftrightunsigned(turned(k), 64 - (cuts[k + 1] - cuts[k])).alias("path"),
-                turned(k).alias("value"),
-            )
-            for k in range(blocks)
-        )
-    )
+    cuts = Cut.all(max_bits)
+
+    def path(k: int, cut: Cut):
+        return F.struct(F.lit(k).cast("short").alias("cut"), F.col("fingerprint").bitwiseAND(cut.mask).alias("path"))
+
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [(b["block"].to_numpy(np.int64), b["value"].to_numpy(np.int64)) for b in batches]
+        rows = [(b["cut"].to_numpy(np.int16), b["fingerprint"].to_numpy(np.int64)) for b in batches]
         if not rows:
             return
-        block = np.concatenate([r[0] for r in rows])
-        value = np.concatenate([r[1] for r in rows]).view(np.uint64)
-        for k in range(blocks):
-            width = cuts[k + 1] - cuts[k]
-            own = np.sort(value[block == k])
-            root = trie_links(own, own >> np.uint64(64 - width), 64 - width, max_bits)
+        at, values = (np.concatenate(column) for column in zip(*rows))
+        for k, cut in enumerate(cuts):
+            mine = values[at == k]
+            moved = cut.first(mine.view(np.uint64))
+            order = np.argsort(moved)
+            mine, moved = mine[order], moved[order]
+            root = trie_links(moved, moved >> np.uint64(cut.free_bits), cut.free_bits, max_bits)
             linked = np.flatnonzero(root != np.arange(len(root)))
-            back = np.uint64(cuts[k])
-            pair = own[linked], own[root[linked]]
-            if k:
-                pair = tuple((x >> back) | (x << (np.uint64(64) - back)) for x in pair)
-            yield pd.DataFrame({"a": pair[0].view(np.int64), "b": pair[1].view(np.int64)})
-
-    subtries = prints.select("fingerprint").distinct().select(F.explode(paths).alias("p")).select("p.*")
-    return subtries.repartition("block", "path").mapInPandas(join, "a long, b long")
+            yield pd.DataFrame({"a": mine[linked], "b": mine[root[linked]]})
+
+    paths = F.array(*(path(k, cut) for k, cut in enumerate(cuts)))
+    subtries = prints.select("fingerprint").distinct().select("fingerprint", F.inline(paths))
+    return subtries.repartition("cut", "path").select("cut", "fingerprint").mapInPandas(join, "a long, b long")
 
 
 def near_duplicates(

@@ -83,6 +83,27 @@ def test_trie_join_of_random_values(dense):
     assert root.tolist() == linked([int(v) for v in values], 3)
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 3, 6])
+def test_links_of_fingerprints_that_share_a_block(spark, max_bits):
+    rng = random.Random(max_bits)
+    values = [(0xABCD << 48) | rng.getrandbits(48) for _ in range(150)]
+    for _ in range(150):  # neighbours at up to one bit more than the limit, anywhere in the fingerprint
+        value = rng.choice(values)
+        for bit in rng.sample(range(64), rng.randint(0, max_bits + 1)):
+            value ^= 1 << bit
+        values.append(value)
+    signed = [(v - (1 << 64) if v >> 63 else v,) for v in values]
+    edges = simhash.links(spark.createDataFrame(signed, "fingerprint long"), max_bits).collect()
+    root = {v: v for (v,) in signed}
+    for edge in edges:
+        assert ((edge.a ^ edge.b) % (1 << 64)).bit_count() > 0
+        old, new = root[edge.a], root[edge.b]
+        root = {v: new if r == old else r for v, r in root.items()}
+    expected = linked(values, max_bits)
+    assert len(set(root.values())) == len(set(expected))
+    assert len({(root[v], e) for (v,), e in zip(signed, expected)}) == len(set(expected))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(30)] + [(5, 5)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
