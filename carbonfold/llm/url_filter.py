@@ -116,7 +116,8 @@ def judge(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str =
     rows = rows.withColumn("rule", matching_rule(rules) if rules else F.lit(None).cast("string"))
     rows = spelling(rows.withColumn("by_rule", verdicts[F.col("rule")] if rules else F.lit(None).cast("string")))
 
-    known = bounded_sample(rows.filter("by_rule IS NOT NULL"), "url", settings.urls)
+    labelled = rows.filter("by_rule IS NOT NULL").dropDuplicates(["url"])  # a common URL counts once
+    known = bounded_sample(labelled, "url", settings.urls)
     known = saved(known.withColumn("label", (F.col("by_rule") == BLOCK).cast("double")).repartition(4))
     total, hits = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     out = ["id", "host", "path", "rule", "verdict", "blocked"]
