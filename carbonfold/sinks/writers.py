@@ -91,14 +91,12 @@ def version_name() -> str:
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder name of the current version of a versioned table, or None before the first."""
     try:
-        rows = spark.read.text(f"{root}/{POINTERS}/*").collect()
+        newest = spark.read.text(f"{root}/{POINTERS}/*").agg(F.max("value")).first()[0]
     except Exception as exc:  # a table that was never published has no pointers
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    if not rows:
-        return None
-    return max(r[0] for r in rows).split(" ", 1)[1]
+    return newest and newest.split(" ", 1)[1]
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
