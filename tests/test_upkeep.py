@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from carbonfold.plans import models
+from carbonfold.plans.loads import LoadRefused
 from carbonfold.plans.panel import Clock, Panel
 from carbonfold.plans.publish import publish_relations
 from carbonfold.plans.quarantine import refresh_with_quarantine
 from carbonfold.plans.refresh import Warehouse, published_tables
-from carbonfold.plans.schedule import due_times, last_due, successive_daily_runs
+from carbonfold.plans.schedule import LinesSoFar, due_times, last_due, successive_daily_runs
 from carbonfold.plans.updates import update_fact
 from carbonfold.sinks.writers import read_current
 from carbonfold.sources.csv import read_emissions_csv
@@ -83,6 +85,30 @@ def test_an_invalid_page_refuses_only_the_first_run_that_sees_it(spark, tmp_path
     assert published_tables(spark, wh)["fct_emissions"].count() == 4
 
 
+def test_each_run_types_only_the_lines_that_are_new_to_it(spark, tmp_path):
+    early, late = landed(landing_frame(spark, CLEAN), 0), landed(landing_frame(spark, CLEAN[:1]), 24)
+    days = [RUN + timedelta(days=d) for d in (1, 2, 3)]
+    bad = landed(landing_frame(spark, [("CCC", "1991", "1x", "5", "1", "9", "9", "9", "1", "1")]), 48)  # made up
+    lines = LinesSoFar(early.unionByName(late).unionByName(bad), str(tmp_path / "typed"))
+    for day, rows in zip(days, (3, 4)):
+        lines.load(str(tmp_path / "raw"), day)
+        raw = read_current(spark, str(tmp_path / "raw"))
+        seen = early if rows == 3 else early.unionByName(late)
+        assert raw.count() == rows and same(raw, models.emissions_rows(seen, day))
+    assert [spark.read.parquet(path).count() for path in lines.typed] == [3, 1]
+    for day in (days[2], days[2] + timedelta(days=1)):  # the malformed line refuses every load that sees it
+        with pytest.raises(LoadRefused, match="population"):
+            lines.load(str(tmp_path / "raw"), day)
+    assert read_current(spark, str(tmp_path / "raw")).count() == 4
+
+
+def test_indicators_are_loaded_even_if_the_emissions_are_refused(spark, tmp_path):
+    bad = ("CCC", "1991", "1x", "5", "1", "9", "9", "9", "1", "1")  # made up
+    lines, pages = landed(landing_frame(spark, [*CLEAN, bad]), 0), landed(one_page(spark, 1992), 0)
+    log = successive_daily_runs(spark, lines, indicator_frame(spark, INDICATORS), pages, Warehouse(str(tmp_path / "wh")))
+    assert [(r["failed_layer"], r["emissions_rows"], r["indicator_rows"]) for r in log.collect()] == [("raw", 0, 3)]
+
+
 def test_the_updated_fact_equals_a_rebuilt_one(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
     before = indicator_frame(spark, INDICATORS)
