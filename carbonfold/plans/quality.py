@@ -261,18 +261,19 @@ def landing_overlap(landing: DataFrame) -> DataFrame:
     """Per landed file: its lines, how many repeat the exact fields of a line in
     another file (the overlap between consecutive downloads), and its distinct lines.
 
-    Lines are compared on every field. Both steps are aggregates (lines per
-    file and content, then files per content) joined on the content, so a
-    line repeated very often collapses before any shuffle.
+    Lines are compared on every field, by a SHA-256 digest of them all, so the
+    wide text itself is never shuffled. Lines are first counted per file and
+    content, so a line repeated very often collapses before any shuffle.
     """
-    fields = [c for c in landing.columns if c not in LANDING_META]
-    content = F.struct(*fields).alias("_content")
+    fields = [F.col(c).cast("string") for c in landing.columns if c not in LANDING_META]
+    # With its length in front, no field can run into the next; NULL differs from empty text.
+    parts = [F.coalesce(F.concat(F.octet_length(f).cast("string"), F.lit(":"), f), F.lit("-")) for f in fields]
+    content = F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256)).alias("_content")
     per_file = landing.groupBy("source_file", content).agg(
         F.count(F.lit(1)).alias("_n"), F.max("landed_at").alias("_landed_at")
     )
-    spread = per_file.groupBy("_content").agg(F.count(F.lit(1)).alias("_files"))
-    joined = per_file.join(spread, "_content")
-    return joined.groupBy("source_file").agg(
+    spread = per_file.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("_content")))
+    return spread.groupBy("source_file").agg(
         F.max("_landed_at").alias("landed_at"),
         F.sum("_n").cast("long").alias("lines"),
         F.coalesce(F.sum(F.when(F.col("_files") > 1, F.col("_n"))), F.lit(0)).cast("long").alias(

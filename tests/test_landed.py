@@ -14,7 +14,7 @@ from carbonfold.operators.windows import with_previous
 from carbonfold.plans import panel, quality, questions
 from carbonfold.sources.pages import page_records, parse_pages
 from tests.test_daily_runs import CLEAN, INDICATORS
-from tests.test_golden import indicator_frame, landing_frame
+from tests.test_golden import RUN, indicator_frame, landing_frame
 from tests.test_ingest import page_row, pages_frame
 
 
@@ -70,6 +70,17 @@ def test_the_fact_joins_without_a_shuffle(spark, folder):
     assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
 
 
+def test_lines_of_several_files_are_found_without_shuffling_their_text(spark):
+    lines = [("f1", "a", "b"), ("f1", "a", "b"), ("f1", "ab", ""), ("f1", None, "x"), ("f2", "a", "b"), ("f2", "", "x"), ("f2", "a", "1:b")]
+    schema = "source_file string, line_no long, landed_at timestamp, wide string, other string"
+    landing = spark.createDataFrame([(f, i, RUN, a, b) for i, (f, a, b) in enumerate(lines)], schema)
+    report = quality.landing_overlap(landing)
+    got = {r.source_file: (r.lines, r.lines_in_other_files, r.distinct_lines) for r in report.collect()}
+    assert got == {"f1": (4, 2, 3), "f2": (3, 1, 3)}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "struct" not in plan
+
+
 def hot_rows(spark):
     """Invented rows: one group holds nearly all of them, a third with one value, some NULL."""
     rows = [("a", i, None if i % 11 == 0 else float(i % 3 and i % 50)) for i in range(4000)] + [("b", 1, 2.0), ("c", 1, None)]
