@@ -4,10 +4,9 @@ Examples and texts are TF-IDF vectors over all terms that examples share. A term
 whose examples are toxic unusually often, or unusually seldom, weighs more, so that
 texts are near each other for what tells the labels apart before what they are about.
 
-The nearest examples by exact cosine are found in an inverted index whose posting
-lists are cut into blocks with the largest weight of each. The blocks of highest
-possible similarity are scored first; then only blocks that could still beat the
-neighbours found are. Neighbours vote with their similarity, and the votes are
+The nearest examples by exact cosine are found in an inverted index. Terms that many
+examples hold have a full row of weights there instead of a posting list, which is
+faster to add up. Neighbours vote with their similarity, and the votes are
 calibrated on the examples themselves, each scored without its own vote.
 
 The labelled sample is bounded by ``Settings.examples``; document frequencies
@@ -39,12 +38,17 @@ class Settings:
     terms: int = 100_000
     least_examples: int = 5  # examples that must hold a term before their labels count
     neighbours: int = 15
-    block: int = 256
+    one_in: int = 8  # terms that more than one example in so many holds are frequent
+
+
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters of a text, lower-cased."""
+    return TERM.findall((text or "").lower())
 
 
 def terms_of(text: str | None) -> Counter:
     """How often a text holds each lower-cased run of letters."""
-    return Counter(TERM.findall((text or "").lower()))
+    return Counter(words_of(text))
 
 
 def frequencies(rows: DataFrame, known: dict[str, int] | None = None) -> DataFrame:
@@ -57,7 +61,7 @@ def frequencies(rows: DataFrame, known: dict[str, int] | None = None) -> DataFra
         all_texts, toxic = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                own = terms_of(text).keys()
+                own = set(words_of(text))
                 own = own if known is None else own & known.keys()
                 all_texts.update(own)
                 if label:
@@ -87,41 +91,36 @@ def _spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Neighbours:
-    """Exact nearest examples by cosine, from block-max posting lists."""
+    """Exact nearest examples by cosine: full rows of weights for frequent terms, posting lists for the others."""
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, block: int) -> None:
-        """Blocks hold ``block`` examples each; examples with the same heaviest terms are put side by side."""
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, one_in: int) -> None:
+        """A term that more than one example in ``one_in`` holds is frequent."""
         heaviest = [t[np.argsort(-w, kind="stable")[:3]].tolist() for t, w in vectors]
         self.order = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), np.int64)
-        self.block, self.blocks = block, -(-max(len(vectors), 1) // block)
         rows = np.repeat(np.arange(len(vectors)), [len(vectors[i][0]) for i in self.order])
         terms = np.concatenate([*(vectors[i][0] for i in self.order), np.zeros(0, np.int64)])
         weights = np.concatenate([*(vectors[i][1] for i in self.order), np.zeros(0)])
+        frequent = np.bincount(terms, minlength=n_terms) * one_in > len(vectors)
+        self.full_row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        full = frequent[terms]
+        self.full = np.zeros((frequent.sum(), len(vectors)))
+        self.full[self.full_row[terms[full]], rows[full]] = weights[full]
+        rows, terms, weights = rows[~full], terms[~full], weights[~full]
         by_term = np.lexsort((rows, terms))
         self.rows, self.weights = rows[by_term], weights[by_term]
-        # A cell is one term's part of one block: where it starts, its block and its largest weight.
-        cell = terms[by_term] * self.blocks + self.rows // block
-        self.cell_start = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.zeros(0, np.int64)
-        self.cell_block = cell[self.cell_start] % self.blocks
-        self.cell_most = np.maximum.reduceat(self.weights, self.cell_start) if len(cell) else np.zeros(0)
-        self.term_start = np.searchsorted(cell[self.cell_start], np.arange(n_terms + 1) * self.blocks)
-        self.cell_start = np.r_[self.cell_start, len(cell)]
+        self.term_start = np.searchsorted(terms[by_term], np.arange(n_terms + 1))
 
     def nearest(self, query: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples most similar to ``query`` (ties: in index order) and their similarities above 0."""
         terms, weights = query
-        cells, of = _spans(self.term_start[terms], self.term_start[terms + 1])
-        bound = np.bincount(self.cell_block[cells], weights[of] * self.cell_most[cells], self.blocks)
-        similar = np.zeros(self.blocks * self.block)
-        first = np.zeros(self.blocks, bool)
-        first[np.argsort(-bound, kind="stable")[: 1 + k // self.block * 2]] = True
-        least = 0.0
-        for chosen in (first, ~first):
-            chosen = chosen & (bound > 0) & (bound >= least - 1e-12)
-            own = chosen[self.cell_block[cells]]
-            postings, at = _spans(self.cell_start[cells[own]], self.cell_start[cells[own] + 1])
-            similar += np.bincount(self.rows[postings], weights[of[own][at]] * self.weights[postings], len(similar))
-            least = np.partition(similar, -k)[-k] if k < len(similar) else 0.0
+        row = self.full_row[terms]
+        full = row >= 0
+        postings, of = _spans(self.term_start[terms], self.term_start[terms + 1])
+        frequent = np.zeros(len(self.full))
+        frequent[row[full]] = weights[full]
+        similar = frequent @ self.full
+        similar += np.bincount(self.rows[postings], weights[of] * self.weights[postings], len(similar))
+        least = np.partition(similar, -k)[-k] if k < len(similar) else 0.0
         hit = np.flatnonzero((similar > 0) & (similar >= least - 1e-12))
         best = hit[np.lexsort((hit, -np.round(similar[hit], 12)))[:k]]
         return self.order[best], similar[best]
@@ -179,9 +178,8 @@ def fit(docs: DataFrame, examples: DataFrame, settings: Settings) -> ToxicityMod
     examples = saved(examples.groupBy("text").agg(F.min("id").alias("id"), F.max("label").alias("label")))
     shared = frequencies(examples).filter("n > 1").orderBy(F.desc("n"), "term").limit(settings.terms).collect()
     terms = {r.term: i for i, r in enumerate(shared)}
-    rows = sorted((r.id, float(r.label > 0), terms_of(r.text)) for r in examples.toLocalIterator())
-    labels = np.array([label for _, label, _ in rows])
-    prior = (labels.sum() + 0.5) / (len(rows) + 1)
+    toxic_examples, total = examples.agg(F.count_if(F.col("label") > 0), F.count("*")).first()
+    prior = (toxic_examples + 0.5) / (total + 1)
 
     held = np.zeros(len(terms))
     corpus = frequencies(docs.select("text", F.lit(0).alias("label")), terms)
@@ -192,8 +190,12 @@ def fit(docs: DataFrame, examples: DataFrame, settings: Settings) -> ToxicityMod
     telling = np.where(n >= settings.least_examples, np.maximum(errors, 1), 1)
     weights = (np.log((1 + docs.count()) / (1 + held)) + 1) * telling
 
-    vectors = [vector(counts, terms, weights) for _, _, counts in rows]
-    index = Neighbours(vectors, len(terms), settings.block)
+    # One example's text and terms are held at a time; only the vectors stay.
+    rows = [(r.id, float(r.label > 0), vector(terms_of(r.text), terms, weights)) for r in examples.toLocalIterator()]
+    rows.sort(key=lambda r: r[:2])
+    labels = np.array([label for _, label, _ in rows])
+    vectors = [v for _, _, v in rows]
+    index = Neighbours(vectors, len(terms), settings.one_in)
     flat = np.array([0.0, 1.0]), np.array([0.0, 1.0])
     model = ToxicityModel(terms, weights, index, labels, [i for i, _, _ in rows], flat, prior, settings.neighbours)
     votes = [(model.vote(v, i)[0], labels[i]) for i, v in enumerate(vectors) if len(v[0])]

@@ -196,6 +196,15 @@ def test_nearest_examples_equal_a_full_search(block):
         assert np.allclose(similar, best[best > 1e-12]) and np.allclose(dense[near] @ dense[i], similar)
 
 
+def test_frequent_terms_have_no_posting_lists():
+    everywhere, rare = 0, [1 + i // 2 for i in range(40)]
+    vectors = [(np.array([everywhere, r]), np.array([0.6, 0.8])) for r in rare]
+    neighbours = toxicity.Neighbours(vectors, 21, 8)
+    assert len(neighbours.rows) == 40  # one posting for each rare term of each example
+    near, similar = neighbours.nearest(vectors[4], 3)
+    assert set(near[:2]) == {4, 5} and np.allclose(similar, [1, 1, 0.36])
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(4)
     texts = [words(rng, 40) + (" dreadful fool" if i % 4 == 0 else "") for i in range(400)] + [None, "", "fool " * 9000]
