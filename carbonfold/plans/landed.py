@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from carbonfold.session import new_workspace
 from carbonfold.sinks.writers import bucketed_table
 
+# A task that joins two tables holds a bucket's few joined columns; one that writes sorts whole rows.
 ROWS_PER_BUCKET = 250_000
+ROWS_PER_TASK = 100_000
 
 # Catalog name of the table written for each state of a landed table.
 _written: dict[tuple, str] = {}
@@ -39,9 +41,10 @@ class FileState:
         part = table.select(F.pmod(own, F.lit(1 << 20)).alias("part"))
         return FileState(*part.agg(F.count("*"), F.coalesce(F.sum("part"), F.lit(0))).first())
 
-    def buckets(self, shuffle_partitions: int) -> int:
-        """Buckets of about ``ROWS_PER_BUCKET`` rows, at most one per shuffle partition."""
-        return max(1, min(shuffle_partitions, -(-self.rows // ROWS_PER_BUCKET)))
+    @property
+    def buckets(self) -> int:
+        """Buckets of about ``ROWS_PER_BUCKET`` rows: a larger table gets more of them, not larger ones."""
+        return max(1, -(-self.rows // ROWS_PER_BUCKET))
 
 
 def written_once(
@@ -57,6 +60,7 @@ def written_once(
     known = (spark.sparkContext.applicationId, name, state, buckets)
     if known not in _written:
         table = f"{name}_{uuid.uuid4().hex[:12]}"
-        bucketed_table(build(source), f"{new_workspace(spark, name)}/{name}", table, keys, buckets)
+        parts = max(1, -(-state.rows // (buckets * ROWS_PER_TASK)))
+        bucketed_table(build(source), f"{new_workspace(spark, name)}/{name}", table, keys, buckets, parts)
         _written[known] = table
     return spark.table(_written[known])

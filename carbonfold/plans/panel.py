@@ -154,7 +154,7 @@ class LandedPanel(Panel):
 
     @property
     def _buckets(self) -> int:
-        return self._landing[1].buckets(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return self._landing[1].buckets
 
     @cached_property
     def typed_lines(self) -> DataFrame:

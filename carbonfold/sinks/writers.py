@@ -69,14 +69,17 @@ def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str], lookup:
     )
 
 
-def bucketed_table(df: DataFrame, path: str, name: str, keys: Sequence[str], buckets: int) -> None:
+def bucketed_table(df: DataFrame, path: str, name: str, keys: Sequence[str], buckets: int, parts: int = 1) -> None:
     """Write ``df`` below ``path`` as the catalog table ``name``, hashed into buckets by ``keys``.
 
     Tables with as many buckets over the same keys join on them without a shuffle.
-    Rows are brought together by key first, for few files; a very frequent key is
-    split over several tasks, and so over several files of its bucket.
+    Each bucket is written by ``parts`` tasks, one file each, so that a task sorts
+    no more wide rows than its memory holds. A hash of the whole row deals them
+    over those tasks, which also splits a very frequent key.
     """
-    gathered = df.hint("rebalance", *keys)
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts)).cast("int")
+    gathered = df.repartitionById(buckets * parts, bucket * parts + part)
     gathered.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).format("parquet").saveAsTable(name)
 
 

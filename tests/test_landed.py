@@ -12,6 +12,8 @@ from carbonfold.operators.ranges import RANGE, in_ranges, previous_over_ranges
 from carbonfold.operators.ranking import rank_desc
 from carbonfold.operators.windows import with_previous
 from carbonfold.plans import panel, quality, questions
+from carbonfold.plans.landed import FileState
+from carbonfold.sinks.writers import bucketed_table
 from carbonfold.sources.pages import page_records, parse_pages
 from tests.test_daily_runs import CLEAN, INDICATORS
 from tests.test_golden import RUN, indicator_frame, landing_frame
@@ -70,6 +72,14 @@ def test_the_fact_joins_without_a_shuffle(spark, folder):
     assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
 
 
+def test_a_larger_table_is_written_by_more_tasks_not_larger_ones(spark, tmp_path):
+    assert FileState(100, 0).buckets == 1 and FileState(100_000_000, 0).buckets == 400
+    frequent = F.when(F.col("id") < 3000, 0).otherwise(F.col("id"))
+    bucketed_table(spark.range(6000).withColumn("k", frequent), f"{tmp_path}/t", "written_by_many", ["k"], 3, parts=4)
+    files = spark.table("written_by_many").groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 12 and max(r["count"] for r in files) < 1200 and sum(r["count"] for r in files) == 6000
+
+
 def test_lines_of_several_files_are_found_without_shuffling_their_text(spark):
     lines = [("f1", "a", "b"), ("f1", "a", "b"), ("f1", "ab", ""), ("f1", None, "x"), ("f2", "a", "b"), ("f2", "", "x"), ("f2", "a", "1:b")]
     schema = "source_file string, line_no long, landed_at timestamp, wide string, other string"
