@@ -254,15 +254,17 @@ def trend_rows(fact: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     (counted map-side), so an area whose rows are mostly copies of one key
     never gathers those copies into one task. Each distinct row is then
     expanded back into its copies: the first is compared with the row before
-    it, the others with an identical copy. Copies are expanded in
-    chunks of at most ``copy_chunk``, which are dealt over the tasks first.
+    it, the others with an identical copy. Only a row with more than
+    ``copy_chunk`` copies is sent to other tasks for that, in chunks of at most
+    that many. The id follows from area and year, so it is computed at the end
+    instead of being carried through every step.
     """
-    distinct = fact.select(*TREND_COLUMNS).groupBy(*TREND_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    carried = [c for c in TREND_COLUMNS if c != "emission_id"]
+    distinct = fact.select(*carried).groupBy(*carried).agg(F.count(F.lit(1)).alias("_copies"))
     order = (
         "reference_year",
         "co2_mt",
         "fossil_share",
-        "emission_id",
         "country_name",
         "gdp_per_capita_usd",
         "energy_profile",
@@ -275,7 +277,11 @@ def trend_rows(fact: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
         {"_previous_co2": "co2_mt", "_previous_share": "fossil_share", "_previous_year": "reference_year"},
     )
     last_chunk = ((F.col("_copies") - 1) / F.lit(copy_chunk)).cast("int")
-    chunks = prev.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk))).repartition("emission_id", "_chunk")
+    many = F.col("_copies") > copy_chunk
+    dealt = prev.where(many).withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
+    chunks = prev.where(~many).withColumn("_chunk", F.lit(0)).unionByName(
+        dealt.repartition("country_code", "reference_year", "_chunk")
+    )
     first = F.col("_chunk") * F.lit(copy_chunk) + 1
     size = F.least(F.lit(copy_chunk), F.col("_copies") - first + 1)
     copies = chunks.withColumn("_copy", F.explode(F.sequence(first, first + size - 1)))
@@ -284,7 +290,7 @@ def trend_rows(fact: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     prev_share = F.when(later, F.col("fossil_share")).otherwise(F.col("_previous_share"))
     prev_year = F.when(later, F.col("reference_year")).otherwise(F.col("_previous_year"))
     return copies.select(
-        "emission_id",
+        surrogate_key("country_code", "reference_year").alias("emission_id"),
         "country_code",
         "country_name",
         "reference_year",

@@ -152,3 +152,18 @@ def test_trend_copies_expand_in_chunks(spark):
     assert counts[(1994, 3.0)] == 1 and counts[(1990, None)] == 1
     pct = {r["reference_year"]: r["co2_yoy_change_pct"] for r in small.where("co2_yoy_change_mt <> 0 OR reference_year = 1994").collect()}
     assert pct[1994] is None  # previous total is 0
+
+
+def test_the_trend_shuffles_only_rows_with_many_copies_for_their_expansion(spark):
+    from carbonfold.plans.models import TREND_COLUMNS, trend_rows
+
+    # Invented fact rows of one area.
+    rows = [("k", "AAA", "A", 1990 + i, float(i), 0.5, 1.0, "x", RUN) for i in range(5)]
+    types = ["string", "string", "string", "bigint", "double", "double", "double", "string", "timestamp"]
+    fact = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(TREND_COLUMNS, types, strict=True)))
+    trend = trend_rows(fact)
+    plan = trend._jdf.queryExecution().optimizedPlan().toString()
+    (dealt,) = [part for part in plan.split("RepartitionByExpression")[1:]]
+    assert "_copies" in dealt and "> 100000" in dealt
+    ids = {r.emission_id for r in trend.collect()}
+    assert ids == {hashlib.md5(f"AAA-{1990 + i}".encode()).hexdigest() for i in range(5)}
