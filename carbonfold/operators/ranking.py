@@ -43,10 +43,10 @@ def rank_desc(df: DataFrame, group: str, orderings: Sequence[tuple[str | Column,
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     above = count_before(counts, ["_of", "_group"], F.col("_value").desc_nulls_last(), "_n", "_above")
-    out = df.withColumns({f"_{name}_value": v for name, v in values.items()})
-    for name in values:
+    out = df
+    for name, value in values.items():  # each value is computed in its own join, so the other joins don't carry it
         ranks = above.where(F.col("_of") == name).select("_group", "_value", (F.col("_above") + 1).alias(name))
-        same = F.col(group).eqNullSafe(F.col("_group")) & F.col(f"_{name}_value").eqNullSafe(F.col("_value"))
+        same = F.col(group).eqNullSafe(F.col("_group")) & value.eqNullSafe(F.col("_value"))
         out = out.join(ranks, same, "left").drop("_group", "_value")
     return out.select(*df.columns, *values)
 
