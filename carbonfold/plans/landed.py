@@ -59,8 +59,17 @@ def written_once(
     spark = source.sparkSession
     known = (spark.sparkContext.applicationId, name, state, buckets)
     if known not in _written:
-        table = f"{name}_{uuid.uuid4().hex[:12]}"
-        parts = max(1, -(-state.rows // (buckets * ROWS_PER_TASK)))
-        bucketed_table(build(source), f"{new_workspace(spark, name)}/{name}", table, keys, buckets, parts)
-        _written[known] = table
+        _written[known] = _write(build(source), name, keys, buckets, state.rows)
     return spark.table(_written[known])
+
+
+def _write(df: DataFrame, name: str, keys: Sequence[str], buckets: int, rows: int) -> str:
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    parts = max(1, -(-rows // (buckets * ROWS_PER_TASK)))
+    bucketed_table(df, f"{new_workspace(df.sparkSession, name)}/{name}", table, keys, buckets, parts)
+    return table
+
+
+def bucketed(df: DataFrame, name: str, keys: Sequence[str], rows: int) -> DataFrame:
+    """``df`` saved as a table with the buckets of a landed table of ``rows`` rows."""
+    return df.sparkSession.table(_write(df, name, keys, FileState(rows, 0).buckets, rows))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonfold.functions import (
@@ -229,6 +229,23 @@ def fct_emissions(profile: DataFrame, by_source: DataFrame, run_ts: datetime) ->
     )
 
 
+def fact_derived() -> dict[str, Column]:
+    """The fact's columns that follow from its others."""
+    fossil = fossil_total("coal_co2_mt", "oil_co2_mt", "gas_co2_mt")
+    return {
+        "emission_id": surrogate_key("country_code", "reference_year"),
+        "gdp_per_capita_usd": F.when(F.col("population") > 0, safe_divide("gdp_usd", "population")),
+        "fossil_co2_mt": fossil,
+        "fossil_share": safe_divide(fossil, "co2_mt"),
+        **{f"{fuel}_share": safe_divide(f"{fuel}_co2_mt", "co2_mt") for fuel in ("coal", "oil", "gas")},
+    }
+
+
+def trend_derived() -> dict[str, Column]:
+    """The trend's columns that follow from its others."""
+    return {"emission_id": surrogate_key("country_code", "reference_year")}
+
+
 # Largest number of copies of one row that a single task expands.
 COPY_CHUNK = 100_000
 

@@ -211,14 +211,15 @@ def fct_emissions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the fact, write it clustered by code and year, and read it back."""
     path = f"{new_workspace(spark, 'fct_emissions')}/fct_emissions"
     fact = Panel.from_tables(spark, base_dir).fct_emissions
-    clustered_table(fact, path, ["country_code", "reference_year"], lookup=["emission_id"])
+    clustered_table(fact, path, PANEL_KEY, lookup=["emission_id"], derived=models.fact_derived())
     return spark.read.parquet(path)
 
 
 def fct_trend_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the trend, write it clustered by code, and read it back."""
     path = f"{new_workspace(spark, 'fct_trend')}/fct_trend"
-    clustered_table(Panel.from_tables(spark, base_dir).fct_trend, path, ["country_code"], lookup=["emission_id"])
+    trend = Panel.from_tables(spark, base_dir).fct_trend
+    clustered_table(trend, path, ["country_code"], lookup=["emission_id"], derived=models.trend_derived())
     return spark.read.parquet(path)
 
 

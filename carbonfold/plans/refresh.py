@@ -73,9 +73,10 @@ class Warehouse:
 def table_writer(name: str) -> Callable[[DataFrame, str], None]:
     """How the table ``name`` is written: clustered and open to lookups by id if it is such a mart."""
     cols = MART_CLUSTERING.get(name)
-    if cols:
-        return lambda df, path: clustered_table(df, path, cols, lookup=["emission_id"])
-    return write_table
+    if not cols:
+        return write_table
+    derived = models.fact_derived() if name == "fct_emissions" else models.trend_derived()
+    return lambda df, path: clustered_table(df, path, cols, lookup=["emission_id"], derived=derived)
 
 
 def write_layer(spark: SparkSession, wh: Warehouse, layer: str, frames: dict[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:

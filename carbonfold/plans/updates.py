@@ -1,8 +1,9 @@
 """Bring the published marts up to date with what landed since the last run.
 
-Only what late lines or changed indicators touch is built again: the fact rows of
-the keys they name, the trend and the dimension of those keys' areas, and the
-ranking of their years. The rest is copied as published.
+Only what late lines or changed indicators touch changes: the fact rows of the keys
+they name, the trend and the dimension of those keys' areas, and the ranking of
+their years. The rest stays as published. Lines and indicators are saved in the same
+buckets of area and year, so telling touched keys from others shuffles neither.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonfold.operators.joins import PANEL_KEY
-from carbonfold.operators.windows import with_previous
 from carbonfold.plans import models
+from carbonfold.plans.landed import bucketed
 from carbonfold.plans.loads import LoadRefused, load_indicators
 from carbonfold.plans.panel import run_clock
 from carbonfold.plans.refresh import Warehouse, table_writer
@@ -68,7 +70,8 @@ class FactUpdate:
 
     published: DataFrame
     updated: DataFrame
-    rebuilt: DataFrame  # the updated rows of the touched keys
+    replaced: DataFrame  # the published rows of the touched keys
+    rebuilt: DataFrame  # their updated rows
     touched: DataFrame
     profile_before: DataFrame
     profile_after: DataFrame
@@ -94,26 +97,29 @@ def publish_updated_fact(
 
     ``before`` and ``after`` are the raw indicators at the last run and now.
     """
+    rows = landing.count()
+    typed = bucketed(models.typed_lines(landing, ["landed_at"]), "typed_emissions", ["iso_code", "year"], rows)
+    lines = models.stamped(typed, run_ts)
     late = F.col("landed_at") >= F.lit(last_run)
-    old_lines = materialize(models.emissions_rows(landing.where(~late), last_run))
-    new_lines = materialize(models.emissions_rows(landing.where(late), run_ts))
-    stg_old, stg_new = models.stg_emissions(old_lines), models.stg_emissions(new_lines)
-    stg_before, stg_after = models.stg_indicators(before), models.stg_indicators(after)
+    staged, stg_old, stg_new = (models.stg_emissions(df) for df in (lines, lines.where(~late), lines.where(late)))
+    stg_before, stg_after = (
+        bucketed(models.stg_indicators(df), "staged_indicators", PANEL_KEY, rows) for df in (before, after)
+    )
     published = publish_mart(spark, wh, "fct_emissions", _fact(stg_old, stg_before, last_run))
 
-    touched = materialize(touched_keys(stg_new, stg_before, stg_after))
-    staged = stg_old.unionByName(stg_new)
+    touched = bucketed(touched_keys(stg_new, stg_before, stg_after), "touched_keys", PANEL_KEY, rows)
+    replaced = _fact(stg_old.join(touched, PANEL_KEY, "left_semi"), stg_before, last_run)
     rebuilt = materialize(_fact(staged.join(touched, PANEL_KEY, "left_semi"), stg_after, run_ts))
-    rest = published.join(touched, PANEL_KEY, "left_anti").select(*published.columns)
+    rest = _fact(stg_old.join(touched, PANEL_KEY, "left_anti"), stg_before, last_run)
     updated = publish_mart(spark, wh, "fct_emissions", rest.unionByName(rebuilt))
     profiles = models.country_profile(stg_old, stg_before), models.country_profile(staged, stg_after)
-    return FactUpdate(published, updated, rebuilt, touched, *profiles)
+    return FactUpdate(published, updated, replaced, rebuilt, touched, *profiles)
 
 
 def update_fact(*args) -> DataFrame:
     """Publish the updated fact, see ``publish_updated_fact``; every key added or changed."""
     update = publish_updated_fact(*args)
-    return fact_changes(update.published.join(update.touched, PANEL_KEY, "left_semi"), update.rebuilt)
+    return fact_changes(update.replaced, update.rebuilt)
 
 
 def rebuilt_where(
@@ -123,29 +129,35 @@ def rebuilt_where(
     return published.join(touched, key, "left_anti").select(*published.columns).unionByName(rebuild(touched))
 
 
-def ranked_figures(ranking: DataFrame) -> DataFrame:
-    """Rank, change since the previous fact year and profile of each area and year; copies count once."""
-    keys = ranking.groupBy(*PANEL_KEY).agg(
-        F.min("co2_rank").alias("rank"), F.max("co2_mt").alias("_co2"), F.max("energy_profile").alias("profile")
+def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every area and year of the ranking ``new`` that ``old`` lacks or whose figures differ, with both.
+
+    The figures are the rank, the change since the previous fact year and the profile; copies count once.
+    """
+    sides = {"old": old, "new": new}
+    rows = reduce(
+        DataFrame.unionByName,
+        [df.select(*PANEL_KEY, "co2_rank", "co2_mt", "energy_profile", F.lit(s).alias("_side")) for s, df in sides.items()],
     )
-    years = with_previous(keys, "country_code", ["reference_year"], {"_before": "_co2"})
-    return years.select(*PANEL_KEY, "rank", (F.col("_co2") - F.col("_before")).alias("yoy_mt"), "profile")
 
+    def of(side: str, column: str) -> Column:
+        return F.when(F.col("_side") == side, F.col(column))
 
-def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every area and year of the ranking ``new`` that ``old`` lacks or whose figures differ, with both."""
-    figures = ("rank", "yoy_mt", "profile")
-    before, after = (
-        ranked_figures(df).select(
-            *PANEL_KEY, F.lit(True).alias(f"in_{side}"), *[F.col(c).alias(f"{side}_{c}") for c in figures]
-        )
-        for side, df in (("old", old), ("new", new))
+    keys = rows.groupBy(*PANEL_KEY).agg(
+        *[F.max(F.col("_side") == s).alias(f"in_{s}") for s in sides],
+        *[F.min(of(s, "co2_rank")).alias(f"{s}_rank") for s in sides],
+        *[F.max(of(s, "co2_mt")).alias(f"{s}_co2") for s in sides],
+        *[F.max(of(s, "energy_profile")).alias(f"{s}_profile") for s in sides],
     )
-    both = after.join(before, PANEL_KEY, "left")
-    same = F.col("in_old").isNotNull()
+    earlier = Window.partitionBy("country_code").orderBy("reference_year").rowsBetween(Window.unboundedPreceding, -1)
+    for s in sides:
+        total = F.when(F.col(f"in_{s}"), F.struct(F.col(f"{s}_co2").alias("co2")))
+        keys = keys.withColumn(f"{s}_yoy_mt", F.col(f"{s}_co2") - F.last(total, ignorenulls=True).over(earlier)["co2"])
+    figures = ("rank", "yoy_mt", "profile")
+    same = F.col("in_old")
     for c in figures:
         same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
-    return both.where(~same).select(
+    return keys.where(F.col("in_new") & ~same).select(
         *PANEL_KEY,
         F.when(F.col("in_old"), "changed").otherwise("added").alias("change"),
         *[f"{side}_{c}" for c in figures for side in ("old", "new")],

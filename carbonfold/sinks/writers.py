@@ -12,15 +12,18 @@ versions stay until an operator removes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINTERS = "_pointers"
 
+# Tables are read far more often than written; ids and measures take a third less room than with Snappy.
+COMPRESSION = "zstd"
+
 
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in order, casting, and fill absent ones with NULL."""
@@ -35,15 +38,21 @@ def align(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write a new table folder; fails if the folder already exists."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
 
 
 def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Add the rows, aligned to the schema, as new files of the table folder."""
-    align(df, schema).write.mode("append").parquet(path)
+    align(df, schema).write.mode("append").parquet(path, compression=COMPRESSION)
 
 
-def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str], lookup: Sequence[str] = ()) -> None:
+def clustered_table(
+    df: DataFrame,
+    path: str,
+    cluster_by: Sequence[str],
+    lookup: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
+) -> None:
     """Write a mart sorted by its cluster keys, so Parquet min/max statistics skip files.
 
     The ``lookup`` columns hold ids that are looked up one by one. Their values lie
@@ -53,19 +62,21 @@ def clustered_table(df: DataFrame, path: str, cluster_by: Sequence[str], lookup:
     Range partitioning spreads the keys evenly over tasks; each task writes
     its own sorted files. A hash of the whole row is the last range key, so the
     rows of one very frequent key can span several tasks, and a row that a
-    retried task sends again goes to the same one.
+    retried task sends again goes to the same one. The ``derived`` columns
+    follow from the others, so they are left behind and computed again by the
+    tasks that write.
     """
     cols = list(cluster_by)
-    salted = df.withColumn("_row_hash", F.xxhash64(*df.columns))
+    derived = dict(derived or {})
+    sent = df.drop(*derived)
+    placed = sent.repartitionByRange(*cols, F.xxhash64(*sent.columns)).withColumns(derived).select(*df.columns)
     filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in lookup}
     (
-        salted.repartitionByRange(*cols, "_row_hash")
-        .sortWithinPartitions(*cols)
-        .drop("_row_hash")
+        placed.sortWithinPartitions(*cols)
         .write.mode("errorifexists")
         .option("parquet.bloom.filter.adaptive.enabled", bool(lookup))
         .options(**filters)
-        .parquet(path)
+        .parquet(path, compression=COMPRESSION)
     )
 
 
@@ -80,7 +91,8 @@ def bucketed_table(df: DataFrame, path: str, name: str, keys: Sequence[str], buc
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
     part = F.pmod(F.xxhash64(*df.columns), F.lit(parts)).cast("int")
     gathered = df.repartitionById(buckets * parts, bucket * parts + part)
-    gathered.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).format("parquet").saveAsTable(name)
+    written = gathered.write.bucketBy(buckets, *keys).sortBy(*keys).option("compression", COMPRESSION)
+    written.option("path", path).format("parquet").saveAsTable(name)
 
 
 def _stamp() -> str:

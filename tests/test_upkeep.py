@@ -14,7 +14,7 @@ from carbonfold.plans.publish import publish_relations
 from carbonfold.plans.quarantine import refresh_with_quarantine
 from carbonfold.plans.refresh import Warehouse, published_tables
 from carbonfold.plans.schedule import LinesSoFar, due_times, last_due, successive_daily_runs
-from carbonfold.plans.updates import update_fact
+from carbonfold.plans.updates import publish_updated_fact, update_fact
 from carbonfold.sinks.writers import read_current
 from carbonfold.sources.csv import read_emissions_csv
 from tests.test_daily_runs import CLEAN, INDICATORS, one_page
@@ -149,3 +149,16 @@ def test_dirty_rows_are_held_back_and_the_rest_is_published(spark, tmp_path):
     rows = {(r["country_code"], r["co2_mt"]): r["reason"] for r in aside["stg_emissions"].collect()}
     assert set(rows) == {("BBB", 1.0), ("CCC", 5.0), ("CCC", 6.0)}
     assert rows["CCC", 5.0] == "stg_emissions has different rows"
+
+
+def test_an_updated_fact_reads_no_published_rows_back_to_tell_touched_keys(spark, tmp_path):
+    seed, later = indicator_frame(spark, INDICATORS), RUN + timedelta(hours=2)
+    lines = landed(landing_frame(spark, CLEAN), -1).unionByName(landed(landing_frame(spark, LATE), 1))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        update = publish_updated_fact(spark, lines, seed, seed, Warehouse(str(tmp_path / "wh")), RUN, later)
+        plan = update.replaced._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
