@@ -1,8 +1,8 @@
 """Order-dependent steps over groups of any size, without a window over a whole group.
 
 Rows are put into ranges of their order, one per task. A step then works within
-each range, and a small table with one row per group and range carries what the
-ranges before a range add: a running count, or the last row.
+each range, and a small table with one row per range carries what the range
+before it hands on: its last row.
 """
 
 from __future__ import annotations
@@ -25,30 +25,20 @@ def in_ranges(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> D
     return materialize(df.repartitionByRange(*group, *order).withColumn(RANGE, F.spark_partition_id()))
 
 
-def count_before(df: DataFrame, group: Sequence[str], order: Column, weight: str, name: str) -> DataFrame:
-    """Add the sum of ``weight`` over the rows of the group that come earlier.
-
-    No two rows of a group may have the same place in ``order``.
-    """
-    ranged = in_ranges(df, group, [order])
-    inside = Window.partitionBy(*group, RANGE).orderBy(order)
-    across = Window.partitionBy(*group).orderBy(RANGE)
-    totals = ranged.groupBy(*group, RANGE).agg(F.sum(weight).alias("_total"))
-    earlier = totals.select(*group, RANGE, (F.sum("_total").over(across) - F.col("_total")).alias("_earlier"))
-    within = ranged.withColumn("_within", F.sum(weight).over(inside) - F.col(weight))
-    return within.join(earlier, [*group, RANGE]).select(*df.columns, (F.col("_earlier") + F.col("_within")).alias(name))
-
-
 def previous_over_ranges(df: DataFrame, group: str, order: Sequence[str], columns: dict[str, str]) -> DataFrame:
     """Add values of the group's previous row: ``{new_name: source_column}``, NULL for the first row.
 
     Rows are ordered by the ``order`` columns, each ascending with NULL first.
     """
-    ranged = in_ranges(df, [group], [F.col(c).asc_nulls_first() for c in order])
-    row = F.struct(*order, *[c for c in dict.fromkeys(columns.values()) if c not in order])
-    inside = Window.partitionBy(group, RANGE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    lasts = ranged.groupBy(group, RANGE).agg(F.max(row).alias("_last"))
-    handed = lasts.select(group, RANGE, F.lag("_last").over(Window.partitionBy(group).orderBy(RANGE)).alias("_handed"))
-    own = ranged.withColumn("_own", F.lag(row).over(inside)).join(handed, [group, RANGE])
+    sequence = [F.col(c).asc_nulls_first() for c in (group, *order)]
+    ranged = in_ranges(df, [], sequence)
+    row = F.struct(group, *order, *[c for c in dict.fromkeys(columns.values()) if c not in order])
+    # One row per range: the row before a range's first one is the last of the range before.
+    lasts = ranged.groupBy(RANGE).agg(F.max(row).alias("_last"))
+    handed = lasts.select(RANGE, F.lag("_last").over(Window.orderBy(RANGE)).alias("_handed"))
+    own = ranged.withColumn("_own", F.lag(row).over(Window.partitionBy(RANGE).orderBy(*sequence)))
     previous = F.coalesce("_own", "_handed")
-    return own.select(*df.columns, *[previous[source].alias(new) for new, source in columns.items()])
+    same = previous[group].eqNullSafe(F.col(group))
+    return own.join(F.broadcast(handed), RANGE).select(
+        *df.columns, *[F.when(same, previous[source]).alias(new) for new, source in columns.items()]
+    )

@@ -4,10 +4,10 @@
 its group with a strictly greater value, so ties share a rank and leave a gap,
 and NULL values all take 1 plus the number of non-NULL values.
 
-One exact method for groups of every size: count rows per distinct value (a
-map-side combined aggregate, so a value repeated a billion times becomes one
-row), count the rows above each value over ranges of values, and join the ranks
-back by value, in equi-joins that adaptive execution can split when a value is hot.
+One exact method for groups of every size: quantiles of each group cut its values
+into bins, a small table of bin sizes tells how many rows lie in the bins above,
+and a window over a single bin adds the rest. Values that fill a bin of their own
+are ties, so their rows can be spread over many tasks.
 
 Top-k questions need no full ranking: a ``rank()`` window followed by
 ``rank <= k`` is planned with a group limit before the shuffle, which keeps at
@@ -21,9 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonfold.operators.ranges import count_before
 from carbonfold.session import materialize
 
+# Quantiles that cut a group's values into bins, and the tasks that share the rows of a value filling one.
+QUANTILES = [i / 32 for i in range(1, 32)]
+TIE_SHARES = 32
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,22 +35,41 @@ def _as_col(c: str | Column) -> Column:
 def rank_desc(df: DataFrame, group: str, orderings: Sequence[tuple[str | Column, str]]) -> DataFrame:
     """Add one long rank column per ``(value, name)`` ordering, highest value first.
 
-    All orderings are counted together. ``df`` is read once for the counts and
-    once for the result, so save it first if it is costly to build.
+    ``df`` is read for the quantiles, for the sizes of the bins and for the result,
+    so save it first if it is costly to build. Its rows are shuffled once per ordering.
     """
     values = {name: _as_col(value).cast("double") for value, name in orderings}
-    each = F.explode(F.array(*[F.struct(F.lit(n).alias("_of"), v.alias("_value")) for n, v in values.items()]))
-    counts = (
-        df.select(F.col(group).alias("_group"), each.alias("_o"))
-        .groupBy("_o._of", "_group", "_o._value")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    # Saved, because quantiles are estimates and would differ the next time. One row per group.
+    cuts = materialize(
+        df.groupBy(F.col(group).alias("_group")).agg(
+            *[F.array_distinct(F.percentile_approx(v, QUANTILES, 200)).alias(f"_cuts_{n}") for n, v in values.items()]
+        )
     )
-    above = count_before(counts, ["_of", "_group"], F.col("_value").desc_nulls_last(), "_n", "_above")
-    out = df
-    for name, value in values.items():  # each value is computed in its own join, so the other joins don't carry it
-        ranks = above.where(F.col("_of") == name).select("_group", "_value", (F.col("_above") + 1).alias(name))
-        same = F.col(group).eqNullSafe(F.col("_group")) & value.eqNullSafe(F.col("_value"))
-        out = out.join(ranks, same, "left").drop("_group", "_value")
+
+    def bin_of(name: str) -> Column:
+        """Number of the value's bin from the top: even between two cuts, odd on a cut, NULL values last."""
+        value, own = values[name], F.col(f"_cuts_{name}")
+        above = F.size(F.filter(own, lambda cut: cut > value))
+        return F.when(value.isNull(), 2 * len(QUANTILES) + 1).otherwise(2 * above + F.array_contains(own, value).cast("int"))
+
+    def with_cuts(rows: DataFrame, *names: str) -> DataFrame:
+        own = F.broadcast(cuts.select("_group", *[f"_cuts_{n}" for n in names]))
+        return rows.join(own, F.col(group).eqNullSafe(F.col("_group")))
+
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("of"), bin_of(n).alias("bin")) for n in values]))
+    sizes = with_cuts(df, *values).select("_group", each.alias("_b")).groupBy("_group", "_b").count()
+    higher = Window.partitionBy("_group", "_b.of").orderBy("_b.bin")
+    above = materialize(sizes.select("_group", "_b.*", (F.sum("count").over(higher) - F.col("count")).alias("_above")))
+
+    # Ties are shared out by where they were read, which also stays the same if a task is repeated.
+    out = df.withColumn("_share", F.pmod(F.spark_partition_id(), F.lit(TIE_SHARES)))
+    for name, value in values.items():
+        binned = with_cuts(out, name).select(*out.columns, bin_of(name).alias("_bin"))
+        inside = Window.partitionBy(group, "_bin", F.when(F.col("_bin") % 2 == 1, F.col("_share")))
+        ranked = binned.withColumn(name, F.rank().over(inside.orderBy(value.desc_nulls_last())))
+        before = F.broadcast(above.where(F.col("of") == name).select("_group", "bin", "_above"))
+        same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bin") == F.col("bin"))
+        out = ranked.join(before, same).select(*out.columns, (F.col(name) + F.col("_above")).alias(name))
     return out.select(*df.columns, *values)
 
 

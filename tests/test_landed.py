@@ -13,7 +13,7 @@ from carbonfold.operators.ranking import rank_desc
 from carbonfold.operators.windows import with_previous
 from carbonfold.plans import panel, quality, questions
 from carbonfold.plans.landed import FileState
-from carbonfold.sinks.writers import bucketed_table
+from carbonfold.sinks.writers import bucketed_table, clustered_table
 from carbonfold.sources.pages import page_records, parse_pages
 from tests.test_daily_runs import CLEAN, INDICATORS
 from tests.test_golden import RUN, indicator_frame, landing_frame
@@ -140,3 +140,17 @@ def test_a_body_is_one_whole_json_value(spark):
     pages = pages_frame(spark, [page_row(i, 1, "EG.FEC.RNEW.ZS", b) for i, b in enumerate(bodies)])
     assert [r._invalid for r in parse_pages(pages).select("body", "_invalid").collect()] == [False, False] + [True] * 7
     assert page_records(pages).count() == 2
+
+
+def test_a_ranking_moves_its_rows_once_per_value(spark):
+    df = spark.range(300).selectExpr("id % 3 as g", "double(id % 7) as v", "double(id) as w", "uuid() as wide").checkpoint()
+    plan = physical(rank_desc(df, "g", [("v", "rv"), ("w", "rw")]))
+    assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" not in plan
+
+
+def test_columns_that_follow_from_others_are_computed_after_the_shuffle(spark, tmp_path):
+    df = spark.range(100).selectExpr("id % 10 as k", "id", "id * 2 as twice")
+    derived = {"twice": F.when(F.spark_partition_id() >= 0, F.col("id") * 2 + 1)}  # told apart by the 1
+    clustered_table(df, str(tmp_path / "t"), ["k"], derived=derived)
+    table = spark.read.parquet(str(tmp_path / "t"))
+    assert table.columns == df.columns and table.where("twice = id * 2 + 1").count() == 100
