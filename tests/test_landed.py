@@ -13,6 +13,8 @@ from carbonfold.operators.ranking import rank_desc
 from carbonfold.operators.windows import with_previous
 from carbonfold.plans import panel, quality, questions
 from carbonfold.plans.landed import FileState
+from carbonfold.plans.publish import publish_panel
+from carbonfold.plans.refresh import Warehouse
 from carbonfold.sinks.writers import bucketed_table, clustered_table
 from carbonfold.sources.pages import page_records, parse_pages
 from tests.test_daily_runs import CLEAN, INDICATORS
@@ -154,3 +156,11 @@ def test_columns_that_follow_from_others_are_computed_after_the_shuffle(spark, t
     clustered_table(df, str(tmp_path / "t"), ["k"], derived=derived)
     table = spark.read.parquet(str(tmp_path / "t"))
     assert table.columns == df.columns and table.where("twice = id * 2 + 1").count() == 100
+
+
+def test_relations_are_published_from_the_tables_that_join_without_a_shuffle(spark, folder, tmp_path):
+    layers = panel.Panel.from_tables(spark, folder(CLEAN))
+    counts = {r.relation: r.row_count for r in publish_panel(spark, layers, Warehouse(f"{tmp_path}/wh", "landed")).collect()}
+    assert len(counts) == 8 and counts["fct_emissions"] == counts["fct_trend"] == counts["fct_ranking"] == len(CLEAN)
+    assert all("/wh/marts/fct_emissions/" in f for f in layers.fct_emissions.inputFiles())
+    assert not any("/wh/" in f for f in layers.country_profile.inputFiles() + layers.emissions_by_source.inputFiles())
