@@ -38,15 +38,12 @@ def strict_double(c: Column | str, field: str) -> Column:
     """Parse number text to a double; missing tokens give NULL, anything else fails the job.
 
     The failure is raised inside the task, so an action over malformed input
-    stops before any output is committed.
+    stops before any output is committed. Most fields hold numbers, and no missing
+    token reads as one, so that is tried first.
     """
     c = _col(c)
-    return (
-        F.when(is_missing_token(c), F.lit(None).cast("double"))
-        .when(is_number_text(c), c.cast("double"))
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"malformed number in field {field}: "), c)).cast("double")
-        )
+    return F.when(is_number_text(c), c.cast("double")).when(
+        ~is_missing_token(c), F.raise_error(F.concat(F.lit(f"malformed number in field {field}: "), c)).cast("double")
     )
 
 

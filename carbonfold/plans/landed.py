@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonfold.session import new_workspace
-from carbonfold.sinks.writers import bucketed_table
+from carbonfold.session import new_workspace, wide_rows_compiled
+from carbonfold.sinks.writers import bucketed_table, save_in_buckets
 
 # A task that joins two tables holds a bucket's few joined columns; one that writes sorts whole rows.
 ROWS_PER_BUCKET = 250_000
@@ -66,10 +66,21 @@ def written_once(
 def _write(df: DataFrame, name: str, keys: Sequence[str], buckets: int, rows: int) -> str:
     table = f"{name}_{uuid.uuid4().hex[:12]}"
     parts = max(1, -(-rows // (buckets * ROWS_PER_TASK)))
-    bucketed_table(df, f"{new_workspace(df.sparkSession, name)}/{name}", table, keys, buckets, parts)
+    with wide_rows_compiled(df.sparkSession):
+        bucketed_table(df, f"{new_workspace(df.sparkSession, name)}/{name}", table, keys, buckets, parts)
     return table
 
 
+def bucketed_in_place(df: DataFrame, path: str, keys: Sequence[str], rows: int) -> DataFrame:
+    """Save ``df`` at ``path`` in the buckets of a landed table of ``rows`` rows.
+
+    For rows that come from tables with these buckets and still lie in them: none is shuffled.
+    """
+    table = f"bucketed_{uuid.uuid4().hex[:12]}"
+    save_in_buckets(df, path, table, keys, FileState(rows, 0).buckets)
+    return df.sparkSession.table(table)
+
+
 def bucketed(df: DataFrame, name: str, keys: Sequence[str], rows: int) -> DataFrame:
     """``df`` saved as a table with the buckets of a landed table of ``rows`` rows."""
     return df.sparkSession.table(_write(df, name, keys, FileState(rows, 0).buckets, rows))

@@ -69,6 +69,11 @@ def failing_fields() -> Column:
     )
 
 
+def is_clean_line() -> Column:
+    """True for a landed line without failing fields; cheaper than listing them."""
+    return reduce(Column.__and__, [is_number_text(c) | is_missing_token(c) for c in EMISSIONS_CHECKED_FIELDS])
+
+
 def emissions_field_rejects(landing: DataFrame) -> DataFrame:
     """Every checked field of a landed line whose text is neither a number nor a missing token.
 

@@ -92,6 +92,13 @@ class Panel:
         """
         return LandedPanel(spark, base_dir, clock)
 
+    @staticmethod
+    def from_staged(stg_emissions: DataFrame, stg_indicators: DataFrame, clock: Clock) -> Panel:
+        """Layers over staged tables."""
+        panel = Panel(stg_emissions, stg_indicators, clock)
+        panel.__dict__.update(stg_emissions=stg_emissions, stg_indicators=stg_indicators)
+        return panel
+
     def materialize_fact(self) -> Panel:
         """Materialize the fact once in the shared checkpoint folder for jobs that read it
         several times (trend, ranking and reports over both); returns the panel."""

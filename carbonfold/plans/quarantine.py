@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonfold.functions import surrogate_key
 from carbonfold.operators.joins import PANEL_KEY
 from carbonfold.plans import models
-from carbonfold.plans.loads import failing_fields
+from carbonfold.plans.landed import bucketed, bucketed_in_place
+from carbonfold.plans.loads import failing_fields, is_clean_line
 from carbonfold.plans.panel import Clock, Panel, run_clock
-from carbonfold.plans.quality import range_failing_rows
-from carbonfold.plans.refresh import ChecksFailed, Warehouse, check_and_publish, refresh_layers, write_layer
-from carbonfold.session import materialize, new_workspace
-from carbonfold.sinks.writers import publish_version, read_current
+from carbonfold.plans.quality import intermediate_relations, range_failing_rows
+from carbonfold.plans.refresh import ChecksFailed, Warehouse, build_layer, check_and_publish
+from carbonfold.session import new_workspace, wide_rows_compiled
+from carbonfold.sinks.writers import publish_version, read_current, version_name
 from carbonfold.sources.tables import read_indicators_landed, read_landing
 
 
@@ -36,7 +38,7 @@ def keys_held_back(panel: Panel) -> DataFrame:
 def lines_set_aside(landing: DataFrame) -> DataFrame:
     """The whole landed lines with malformed fields, each with those fields as its reason."""
     named = F.transform(failing_fields(), lambda f: F.concat(f["field"], F.lit(" is "), f["value"]))
-    return landing.withColumn("reason", F.array_join(named, "; ")).where("reason <> ''")
+    return landing.where(~is_clean_line()).withColumn("reason", F.array_join(named, "; "))
 
 
 def rows_set_aside(staged: DataFrame, held: DataFrame) -> DataFrame:
@@ -52,32 +54,40 @@ def refresh_with_quarantine(
 
     What is set aside is written to the warehouse's ``quarantine`` tables.
     """
-    publish_version(spark, lines_set_aside(landing), wh.table_root("quarantine", "emissions_lines"))
-    clean = landing.where(F.size(failing_fields()) == 0)
-    panel = Panel(materialize(models.emissions_rows(clean, clock.run_ts)), raw_indicators, clock)
-    held_root = wh.table_root("quarantine", "keys")
-    publish_version(spark, keys_held_back(panel), held_root)
-    reasons = read_current(spark, held_root)
-    held = reasons.select(*PANEL_KEY).distinct()
-
-    staging = {
-        "stg_emissions": panel.stg_emissions.distinct(),
-        "stg_indicators": panel.stg_indicators,
+    rows = landing.count()
+    with wide_rows_compiled(spark):
+        publish_version(spark, lines_set_aside(landing), wh.table_root("quarantine", "emissions_lines"))
+    typed = models.emissions_rows(landing.where(is_clean_line()), clock.run_ts)
+    staged = {
+        "stg_emissions": bucketed(models.stg_emissions(typed), "staged_emissions", PANEL_KEY, rows),
+        "stg_indicators": bucketed(models.stg_indicators(raw_indicators), "staged_indicators", PANEL_KEY, rows),
     }
-    for name, df in staging.items():
-        publish_version(spark, rows_set_aside(df, reasons), wh.table_root("quarantine", name))
-    kept = {name: df.join(held, PANEL_KEY, "left_anti").select(*df.columns) for name, df in staging.items()}
-    report, passed = check_and_publish(spark, wh, "staging", write_layer(spark, wh, "staging", kept))
+    held_root = wh.table_root("quarantine", "keys")
+    publish_version(spark, keys_held_back(Panel.from_staged(**staged, clock=clock)), held_root)
+    held = bucketed(read_current(spark, held_root), "keys_held_back", PANEL_KEY, rows)
+
+    kept, written = {}, {}
+    for name, df in staged.items():
+        publish_version(spark, rows_set_aside(df, held).distinct(), wh.table_root("quarantine", name))
+        version, root = version_name(), wh.table_root("staging", name)
+        rest = df.join(held, PANEL_KEY, "left_anti").select(*df.columns).distinct()
+        kept[name] = bucketed_in_place(rest, f"{root}/{version}", PANEL_KEY, rows)
+        written[name] = version, kept[name]
+    report, passed = check_and_publish(spark, wh, "staging", written)
+    # Later layers are built from the staged tables too, which join without a shuffle.
+    panel = Panel.from_staged(**kept, clock=clock)
     if passed:
-        report, passed = refresh_layers(spark, wh, clock, layers=("intermediate", "marts"))
+        report, passed = build_layer(spark, wh, "intermediate", kept, clock)
+    if passed:
+        report, passed = build_layer(spark, wh, "marts", intermediate_relations(panel), clock)
     if not passed:
         raise ChecksFailed("; ".join(f"{r[1]}.{r[2]} {r[3]}: {r[4]}" for r in report if r[5] == "fail"))
-    fact, ranking, trend = (
-        read_current(spark, wh.table_root("marts", name)) for name in ("fct_emissions", "fct_ranking", "fct_trend")
-    )
+    # Each key has one row now, and the trend holds every row of the fact.
+    trend, ranking = (read_current(spark, wh.table_root("marts", name)) for name in ("fct_trend", "fct_ranking"))
     return (
-        fact.join(ranking.select(*PANEL_KEY, "co2_rank"), PANEL_KEY, "left")
-        .join(trend.select("emission_id", "co2_yoy_change_mt"), "emission_id", "left")
+        trend.drop("emission_id")
+        .join(ranking.select(*PANEL_KEY, "co2_rank"), PANEL_KEY, "left")
+        .withColumn("emission_id", surrogate_key(*PANEL_KEY))
         .select(
             "emission_id", *PANEL_KEY, "co2_mt", "fossil_share", "energy_profile", "co2_rank", "co2_yoy_change_mt"
         )

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,22 @@ def apply_session_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+@contextmanager
+def wide_rows_compiled(spark: SparkSession) -> Iterator[None]:
+    """Let actions inside run expressions over many columns as compiled code.
+
+    The JVM only interprets methods of more than 8000 bytes, which the code of one
+    stage over many typed columns exceeds. With this limit Spark splits it up instead.
+    """
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(limit, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

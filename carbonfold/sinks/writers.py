@@ -90,8 +90,12 @@ def bucketed_table(df: DataFrame, path: str, name: str, keys: Sequence[str], buc
     """
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
     part = F.pmod(F.xxhash64(*df.columns), F.lit(parts)).cast("int")
-    gathered = df.repartitionById(buckets * parts, bucket * parts + part)
-    written = gathered.write.bucketBy(buckets, *keys).sortBy(*keys).option("compression", COMPRESSION)
+    save_in_buckets(df.repartitionById(buckets * parts, bucket * parts + part), path, name, keys, buckets)
+
+
+def save_in_buckets(df: DataFrame, path: str, name: str, keys: Sequence[str], buckets: int) -> None:
+    """Write ``df`` below ``path`` as the bucketed catalog table ``name``, each row by the task that holds it."""
+    written = df.write.bucketBy(buckets, *keys).sortBy(*keys).option("compression", COMPRESSION)
     written.option("path", path).format("parquet").saveAsTable(name)
 
 

@@ -12,7 +12,7 @@ from carbonfold.operators.ranges import RANGE, in_ranges, previous_over_ranges
 from carbonfold.operators.ranking import rank_desc
 from carbonfold.operators.windows import with_previous
 from carbonfold.plans import panel, quality, questions
-from carbonfold.plans.landed import FileState
+from carbonfold.plans.landed import FileState, bucketed, bucketed_in_place
 from carbonfold.plans.publish import publish_panel
 from carbonfold.plans.refresh import Warehouse
 from carbonfold.sinks.writers import bucketed_table, clustered_table
@@ -164,3 +164,19 @@ def test_relations_are_published_from_the_tables_that_join_without_a_shuffle(spa
     assert len(counts) == 8 and counts["fct_emissions"] == counts["fct_trend"] == counts["fct_ranking"] == len(CLEAN)
     assert all("/wh/marts/fct_emissions/" in f for f in layers.fct_emissions.inputFiles())
     assert not any("/wh/" in f for f in layers.country_profile.inputFiles() + layers.emissions_by_source.inputFiles())
+
+
+def test_what_is_kept_of_a_bucketed_table_is_saved_and_joined_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id % 20 as k", "id % 20 * 2 as v")
+    staged, held = bucketed(rows, "staged", ["k"], 600_000), bucketed(spark.range(5).toDF("k"), "held", ["k"], 600_000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rest = staged.join(held, "k", "left_anti").distinct()
+        kept = bucketed_in_place(rest, f"{tmp_path}/kept", ["k"], 600_000)
+        plans = physical(rest) + physical(kept.join(staged, "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans.count("SortMergeJoin") == 2 and "Exchange" not in plans
+    assert sorted(kept.collect()) == [(k, 2 * k) for k in range(5, 20)]
+    assert spark.read.parquet(f"{tmp_path}/kept").count() == 15
