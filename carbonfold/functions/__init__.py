@@ -1,6 +1,7 @@
 """Column expressions: native Spark expressions that stay inside whole-stage codegen."""
 
 from carbonfold.functions.columns import (
+    are_numbers_or_missing,
     energy_profile,
     fossil_total,
     is_missing_token,
@@ -20,6 +21,7 @@ from carbonfold.functions.stats import (
 )
 
 __all__ = [
+    "are_numbers_or_missing",
     "energy_profile",
     "fossil_total",
     "is_missing_token",

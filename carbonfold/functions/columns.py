@@ -6,6 +6,8 @@ fold, reorder and code-generate it; none needs a Python UDF.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def is_number_text(c: Column | str) -> Column:
     return _col(c).rlike(NUMBER_PATTERN.removesuffix("$") + r"\z")
 
 
+def are_numbers_or_missing(*fields: str) -> Column:
+    """True when every field is number text or a missing token, told by one match over them all.
+
+    Each field adds one separator, so a field that holds one itself makes too many and does not pass.
+    """
+    number = NUMBER_PATTERN.removeprefix("^").removesuffix("$")
+    token = "|".join(re.escape(t) for t in MISSING_TOKENS if t)
+    joined = F.concat_ws("\x1f", *[F.coalesce(F.col(c), F.lit("")) for c in fields], F.lit(""))
+    return joined.rlike(rf"^(?:(?:{number}|{token})?\x1f){{{len(fields)}}}\z")
+
+
 def strict_double(c: Column | str, field: str) -> Column:
     """Parse number text to a double; missing tokens give NULL, anything else fails the job.
 

@@ -91,11 +91,11 @@ def year_floor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def positive_population(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.positive_population(_panel(spark, base_dir).stg_emissions)
+    return filters.positive_population(_panel(spark, base_dir).stg_emissions_once)
 
 
 def reported_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filters.reported_emissions(_panel(spark, base_dir).stg_emissions)
+    return filters.reported_emissions(_panel(spark, base_dir).stg_emissions_once)
 
 
 def incremental_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def rank_by_fossil_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_shares(spark: SparkSession, base_dir: str) -> DataFrame:
-    stg = _panel(spark, base_dir).stg_emissions
+    stg = _panel(spark, base_dir).stg_emissions_once
     return filters.reported_emissions(stg).select(
         *KEY,
         *[
@@ -173,18 +173,18 @@ def source_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fossil_total_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    stg = _panel(spark, base_dir).stg_emissions
+    stg = _panel(spark, base_dir).stg_emissions_once
     return stg.select(*KEY, fossil_total("coal_co2_mt", "oil_co2_mt", "gas_co2_mt").alias("fossil_co2_mt"))
 
 
 def fossil_share_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    stg = filters.reported_emissions(_panel(spark, base_dir).stg_emissions)
+    stg = filters.reported_emissions(_panel(spark, base_dir).stg_emissions_once)
     fossil = fossil_total("coal_co2_mt", "oil_co2_mt", "gas_co2_mt")
     return stg.select(*KEY, safe_divide(fossil, F.col("co2_mt")).alias("fossil_share"))
 
 
 def trade_gap_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    stg = filters.reported_emissions(_panel(spark, base_dir).stg_emissions)
+    stg = filters.reported_emissions(_panel(spark, base_dir).stg_emissions_once)
     return stg.select(*KEY, trade_gap("consumption_co2_mt", "co2_mt").alias("emissions_trade_gap_mt"))
 
 
@@ -198,7 +198,7 @@ def energy_profile_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def surrogate_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    stg = _panel(spark, base_dir).stg_emissions
+    stg = _panel(spark, base_dir).stg_emissions_once
     return stg.select(*KEY, surrogate_key("country_code", "reference_year").alias("emission_id"))
 
 

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonfold.session import new_workspace, wide_rows_compiled
@@ -47,6 +47,11 @@ class FileState:
         return max(1, -(-self.rows // ROWS_PER_BUCKET))
 
 
+def is_written(spark: SparkSession, state: FileState, name: str, buckets: int) -> bool:
+    """Whether ``written_once`` has this table already."""
+    return (spark.sparkContext.applicationId, name, state, buckets) in _written
+
+
 def written_once(
     source: DataFrame,
     state: FileState,

@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonfold.functions import (
+    are_numbers_or_missing,
     energy_profile,
     fossil_total,
     is_missing_token,
+    is_number_text,
     safe_divide,
     strict_double,
     strict_whole_number,
@@ -106,6 +108,23 @@ def typed_lines(landing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def refusing_malformed(landing: DataFrame) -> DataFrame:
+    """The landed lines with an area code; one with a malformed typed field fails the job.
+
+    Typing alone tells that only for the columns that a job reads.
+    """
+
+    def refused(f: Column) -> Column:
+        message = F.concat(F.lit("malformed number in field "), f["field"], F.lit(": "), f["value"])
+        return is_number_text(f["value"]) | is_missing_token(f["value"]) | F.raise_error(message).cast("boolean")
+
+    fields = ("year",) + EMISSIONS_MEASURES
+    named = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in fields])
+    whole_year = is_missing_token("year") | strict_whole_number("year", "year").isNotNull()
+    plain = are_numbers_or_missing(*fields) & F.coalesce(F.col("year").rlike("^[0-9]*$"), F.lit(True))
+    return drop_missing_code(landing, "iso_code").where(plain | (F.forall(named, refused) & whole_year))
+
+
 def stamped(typed: DataFrame, run_ts: datetime) -> DataFrame:
     """Typed lines with the time of their load."""
     return typed.withColumn("_ingested_at", F.lit(run_ts).cast("timestamp"))

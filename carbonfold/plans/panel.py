@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonfold.operators.joins import PANEL_KEY
 from carbonfold.plans import models
-from carbonfold.plans.landed import FileState, written_once
+from carbonfold.plans.landed import FileState, is_written, written_once
 from carbonfold.schemas import LANDING_META
 from carbonfold.session import latest_instant, materialize, new_workspace
 from carbonfold.sinks.writers import clustered_table
@@ -181,6 +181,18 @@ class LandedPanel(Panel):
     def raw_emissions(self) -> DataFrame:
         return models.stamped(self.typed_lines.drop(*LANDING_META), self.clock.run_ts)
 
+    @property
+    def stg_emissions_once(self) -> DataFrame:
+        """The staged emissions for a job that reads them a single time.
+
+        Such a job types the columns it needs as it reads the landing, which costs less than
+        to save the typed lines first. If they are saved already, they are read from there.
+        """
+        landing, state = self._landing
+        if is_written(self.spark, state, "typed_emissions", self._buckets):
+            return self.stg_emissions
+        return models.stg_emissions(models.emissions_rows(models.refusing_malformed(landing), self.clock.run_ts))
+
     @cached_property
     def raw_indicators(self) -> DataFrame:
         return read_indicators_landed(self.spark, self.base_dir)

@@ -7,11 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from carbonfold.functions import are_numbers_or_missing, is_missing_token, is_number_text
 from carbonfold.operators.filters import incremental_window
 from carbonfold.operators.ranges import RANGE, in_ranges, previous_over_ranges
 from carbonfold.operators.ranking import rank_desc
 from carbonfold.operators.windows import with_previous
-from carbonfold.plans import panel, quality, questions
+from carbonfold.plans import catalog, panel, quality, questions
 from carbonfold.plans.landed import FileState, bucketed, bucketed_in_place
 from carbonfold.plans.publish import publish_panel
 from carbonfold.plans.refresh import Warehouse
@@ -180,3 +181,26 @@ def test_what_is_kept_of_a_bucketed_table_is_saved_and_joined_without_a_shuffle(
     assert plans.count("SortMergeJoin") == 2 and "Exchange" not in plans
     assert sorted(kept.collect()) == [(k, 2 * k) for k in range(5, 20)]
     assert spark.read.parquet(f"{tmp_path}/kept").count() == 15
+
+
+def test_a_job_that_reads_the_lines_once_saves_none_of_them(spark, folder):
+    base = folder(CLEAN)
+    gaps = catalog.trade_gap_rows(spark, base)
+    assert all("/co2_landing.parquet/" in f for f in gaps.inputFiles()) and gaps.count() == len(CLEAN)
+    saved = panel.stg_emissions_table(spark, base)
+    again = catalog.trade_gap_rows(spark, base)
+    assert again.inputFiles() == saved.inputFiles() and sorted(again.collect()) == sorted(gaps.collect())
+
+
+@pytest.mark.parametrize("gdp,year,message", [("12x", "1992", "number in field gdp: 12x"), ("1\x1f2", "1992", "number in field gdp"), ("5", "1992.5", "not a whole number"), ("5", "1925e-1", "not a whole number")])
+def test_a_malformed_field_that_a_job_does_not_read_fails_it_too(spark, folder, gdp, year, message):
+    base = folder([*CLEAN, ("AAA", year, "100", gdp, "100", "50", "25", "25", "1", "120")])  # made up
+    with pytest.raises(Exception, match=message):
+        catalog.trade_gap_rows(spark, base).collect()
+
+
+def test_all_fields_are_tested_in_one_match(spark):
+    texts = ["1", "-1.5e3", ".5", "5.", "NaN", "", None, "<NA>", " 1", "1 ", "1f", "0x1p3", "Infinity", "1\n", "NAN", "1\x1f", "\x1f", "1,5", "+"]
+    df = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    each = (is_number_text("a") | is_missing_token("a")) & (is_number_text("b") | is_missing_token("b"))
+    assert df.where(are_numbers_or_missing("a", "b") != each).isEmpty() and df.where(each).count() == 64
