@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carbonfold.functions import is_missing_token, is_number_text
+from carbonfold.functions import are_numbers_or_missing, is_missing_token, is_number_text
 from carbonfold.operators.filters import drop_missing_code, keep_iso3_codes
 from carbonfold.plans import models
 from carbonfold.schemas import (
@@ -71,7 +71,7 @@ def failing_fields() -> Column:
 
 def is_clean_line() -> Column:
     """True for a landed line without failing fields; cheaper than listing them."""
-    return reduce(Column.__and__, [is_number_text(c) | is_missing_token(c) for c in EMISSIONS_CHECKED_FIELDS])
+    return are_numbers_or_missing(*EMISSIONS_CHECKED_FIELDS)
 
 
 def emissions_field_rejects(landing: DataFrame) -> DataFrame:

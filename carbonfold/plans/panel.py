@@ -181,17 +181,24 @@ class LandedPanel(Panel):
     def raw_emissions(self) -> DataFrame:
         return models.stamped(self.typed_lines.drop(*LANDING_META), self.clock.run_ts)
 
+    @cached_property
+    def stg_emissions(self) -> DataFrame:
+        """Staging reads under half of what a typed landing holds, so only that is saved for it."""
+        lines = written_once(*self._landing, "staged_lines", ["iso_code", "year"], self._buckets, models.lines_to_stage)
+        return models.stg_emissions(models.stamped(lines, self.clock.run_ts))
+
     @property
     def stg_emissions_once(self) -> DataFrame:
         """The staged emissions for a job that reads them a single time.
 
         Such a job types the columns it needs as it reads the landing, which costs less than
-        to save the typed lines first. If they are saved already, they are read from there.
+        to save them first. If they are saved already, they are read from there.
         """
         landing, state = self._landing
-        if is_written(self.spark, state, "typed_emissions", self._buckets):
+        if is_written(self.spark, state, "staged_lines", self._buckets):
             return self.stg_emissions
-        return models.stg_emissions(models.emissions_rows(models.refusing_malformed(landing), self.clock.run_ts))
+        typed = models.typed_lines(models.refusing_malformed(landing), tested=True)
+        return models.stg_emissions(models.stamped(typed, self.clock.run_ts))
 
     @cached_property
     def raw_indicators(self) -> DataFrame:

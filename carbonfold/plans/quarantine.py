@@ -57,7 +57,7 @@ def refresh_with_quarantine(
     rows = landing.count()
     with wide_rows_compiled(spark):
         publish_version(spark, lines_set_aside(landing), wh.table_root("quarantine", "emissions_lines"))
-    typed = models.emissions_rows(landing.where(is_clean_line()), clock.run_ts)
+    typed = models.stamped(models.typed_lines(landing.where(is_clean_line()), tested=True), clock.run_ts)
     staged = {
         "stg_emissions": bucketed(models.stg_emissions(typed), "staged_emissions", PANEL_KEY, rows),
         "stg_indicators": bucketed(models.stg_indicators(raw_indicators), "staged_indicators", PANEL_KEY, rows),

@@ -204,3 +204,9 @@ def test_all_fields_are_tested_in_one_match(spark):
     df = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
     each = (is_number_text("a") | is_missing_token("a")) & (is_number_text("b") | is_missing_token("b"))
     assert df.where(are_numbers_or_missing("a", "b") != each).isEmpty() and df.where(each).count() == 64
+
+
+def test_only_what_staging_reads_is_saved_for_it(spark, folder):
+    base = folder([*CLEAN, ("AAA", "1950", "100", "5", "100", "50", "25", "25", "1", "120")])
+    saved = spark.read.parquet(*panel.stg_emissions_table(spark, base).inputFiles())
+    assert saved.count() == len(CLEAN) and "cement_co2" not in saved.columns
